@@ -164,3 +164,138 @@ class Fleet:
             labels=RULE_LABELS,
         )
         return self._stage(table)
+
+    # ---- scenarios and floor plans --------------------------------------------
+    @cached_property
+    def parsed_configs(self) -> DataFrame:
+        from trackfold.sources import scenarios as sc
+
+        return self._stage(sc.parse_configs(self.raw("scenario_configs"), self.settings.root))
+
+    @cached_property
+    def scenarios(self) -> DataFrame:
+        from trackfold.sources import scenarios as sc
+
+        return sc.read_scenarios(self.parsed_configs)
+
+    @cached_property
+    def obstacles(self) -> DataFrame:
+        from trackfold.sources import scenarios as sc
+
+        return sc.extract_obstacles(self.parsed_configs)
+
+    @cached_property
+    def obstacle_counts(self) -> DataFrame:
+        from trackfold.sources import scenarios as sc
+
+        return sc.obstacle_summary(self.scenarios, self.obstacles)
+
+    @cached_property
+    def spaces(self) -> DataFrame:
+        from trackfold.sources import floor_plans as fp
+
+        return fp.read_floor_plans(self.raw("floor_plans"))
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        from trackfold.sources import floor_plans as fp
+
+        return fp.floor_plan_edges(self.spaces)
+
+    @cached_property
+    def run_maps(self) -> DataFrame:
+        from trackfold.operators import spatial
+
+        return spatial.assign_maps(self.runs, self.raw("floor_plans"), self.raw("map_aliases"))
+
+    @cached_property
+    def map_summary(self) -> DataFrame:
+        from trackfold.operators import spatial
+
+        return spatial.map_summary(self.spaces, self.settings)
+
+    @cached_property
+    def trimmed_valid(self) -> DataFrame:
+        return self.samples.select(*K, "t", "gt_x", "gt_y")
+
+    @cached_property
+    def points(self) -> DataFrame:
+        """Probe points of every kind: log and goal for valid runs, scenario kinds for every config."""
+        from trackfold.operators import spatial
+
+        return spatial.probe_points(
+            self.scenarios, self.trimmed_valid, kinds=("log", "goal", "scenario", "scenario_goal")
+        )
+
+    @cached_property
+    def measures(self) -> DataFrame:
+        """Every distance of every probe point, one row per run and kind, materialised once."""
+        from trackfold.operators import spatial
+
+        s = self.settings
+        pk = ["scenario", "run_id", "kind"]
+        wall = spatial.nearest_wall(self.points, self.run_maps, self.edges, s)
+        door = spatial.nearest_door(self.points, self.run_maps, self.spaces, s)
+        room = spatial.containing_room(self.points, self.run_maps, self.spaces, self.edges, s)
+        obst = spatial.nearest_obstacle(self.points, self.obstacles, s)
+        return self._stage(wall.join(door, pk, "left").join(room, pk, "left").join(obst, pk, "left"))
+
+    def routes(self, goal_kind: str) -> DataFrame:
+        """Start-to-goal segment of each run, the goal taken from the given point kind."""
+        goal = self.points.filter(F.col("kind") == goal_kind).select(*K, F.col("px").alias("gx"), F.col("py").alias("gy"))
+        return self.scenarios.select(*K, F.col("start_x").alias("sx"), F.col("start_y").alias("sy")).join(goal, K)
+
+    def crossings(self, goal_kind: str) -> DataFrame:
+        from trackfold.operators import spatial
+
+        return spatial.route_crosses_door(self.routes(goal_kind), self.run_maps, self.spaces)
+
+    @cached_property
+    def log_features(self) -> DataFrame:
+        from trackfold.operators import spatial
+
+        rows = self.scenarios.select(*K).join(self.valid_runs, K, "left_semi")
+        return self._stage(
+            spatial.context_features(rows, "log", "goal", self.measures, self.run_maps, self.map_summary,
+                                     self.scenarios, self.obstacle_counts, self.crossings("goal"), self.settings)
+        )
+
+    @cached_property
+    def scenario_features(self) -> DataFrame:
+        from trackfold.operators import spatial
+
+        rows = self.scenarios.select(*K)
+        return self._stage(
+            spatial.context_features(rows, "scenario", "scenario_goal", self.measures, self.run_maps,
+                                     self.map_summary, self.scenarios, self.obstacle_counts,
+                                     self.crossings("scenario_goal"), self.settings)
+        )
+
+    # ---- early warning -------------------------------------------------------
+    @cached_property
+    def early_window(self) -> DataFrame:
+        from trackfold.operators import early
+
+        s = self.settings
+        return early.early_window(self.samples, s.early_fraction, s.early_min_samples)
+
+    @cached_property
+    def early_features(self) -> DataFrame:
+        from trackfold.operators import early
+
+        w = self.early_window
+        table = early.early_features(
+            early.early_statistics(w),
+            early.early_trends(w),
+            early.early_dynamics(w, self.settings.zero_dt, self.settings.stuck_speed),
+            early.early_uncertainty(w, self.localizer, self.covariances),
+            self.labels,
+        )
+        return self._stage(table)
+
+    # ---- reports -------------------------------------------------------------
+    @cached_property
+    def summary(self) -> DataFrame:
+        from trackfold.operators import reports
+
+        return reports.run_summary(self.valid_runs, self.categories, self.outcomes, self.run_metrics, self.labels)

@@ -206,3 +206,231 @@ def runs_stuck_or_lost(spark: SparkSession, data_dir: str, settings: Settings |
         .join(sizes, K)
         .select(*K, "stuck", "position_error_spike", "mean_pos_error", "max_pos_error", "n_samples")
     )
+
+
+# ---- quality and reports ---------------------------------------------------------
+def pose_quality_report(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Defect counts of every run's pose log."""
+    fleet = _fleet(spark, data_dir, settings)
+    s = fleet.settings
+    report = poses_src.pose_quality_report(fleet.raw("poses"), s.root, s.truth_frame, s.est_frame)
+    return report.join(fleet.runs.select(*K), K, "left_semi")
+
+
+def fleet_error_percentiles(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Approximate position-error percentiles per scenario category and overall."""
+    from trackfold.operators import reports
+
+    fleet = _fleet(spark, data_dir, settings)
+    return reports.fleet_error_percentiles(fleet.samples, fleet.categories)
+
+
+def run_summary(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """One summary row per valid run: category, outcome, metrics, labels."""
+    return _fleet(spark, data_dir, settings).summary
+
+
+def dataset_overview(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Run counts overall, by outcome and by category."""
+    from trackfold.operators import reports
+
+    f = _fleet(spark, data_dir, settings)
+    return reports.dataset_overview(f.runs, f.localizer, f.validity, f.outcomes, f.categories)
+
+
+def anomalies_by_category(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Zero-filled label counts per scenario category."""
+    from trackfold.operators import reports
+
+    f = _fleet(spark, data_dir, settings)
+    return reports.anomalies_by_category(f.labels, f.categories)
+
+
+def metric_histograms(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Equal-width histograms of eight metrics for successful and failed runs."""
+    from trackfold.operators import reports
+
+    f = _fleet(spark, data_dir, settings)
+    return reports.metric_histograms(f.summary, f.settings.bins)
+
+
+def label_correlation(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Pearson correlation between every pair of anomaly labels."""
+    from trackfold.operators import reports
+
+    return reports.label_correlation(_fleet(spark, data_dir, settings).labels)
+
+
+def label_cooccurrence(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Jaccard co-occurrence of label pairs over runs with an opening window."""
+    from trackfold.operators import reports
+
+    f = _fleet(spark, data_dir, settings)
+    runs = f.early_window.select(*K).distinct()
+    return reports.label_cooccurrence(f.labels.join(runs, K, "left_semi"))
+
+
+def sample_trajectories(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Trajectories of the first two successful and first two failed valid runs."""
+    from trackfold.operators import reports
+
+    f = _fleet(spark, data_dir, settings)
+    return reports.sample_trajectories(f.samples, f.valid_outcomes)
+
+
+def success_rates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Success rate per scenario category and overall."""
+    from trackfold.operators import reports
+
+    f = _fleet(spark, data_dir, settings)
+    return reports.success_rates(f.valid_runs, f.categories, f.outcomes)
+
+
+# ---- scenarios, floor plans and spatial context -------------------------------------
+def read_scenarios(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Start pose, goals, noise, drop rate and map file of every parsed config."""
+    return _fleet(spark, data_dir, settings).scenarios
+
+
+def extract_obstacles(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Static obstacles of every run's scenario with position and size."""
+    return _fleet(spark, data_dir, settings).obstacles
+
+
+def obstacle_summary(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Obstacle count and footprint area per run with a config."""
+    return _fleet(spark, data_dir, settings).obstacle_counts
+
+
+def read_floor_plans(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """One row per floor-plan space with polygon, door and area."""
+    return _fleet(spark, data_dir, settings).spaces
+
+
+def floor_plan_edges(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Every wall edge of every valid room polygon."""
+    return _fleet(spark, data_dir, settings).edges
+
+
+def assign_maps(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Floor plan of every run by ordered alias rules."""
+    return _fleet(spark, data_dir, settings).run_maps
+
+
+def map_summary(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Corridor width and narrowest door of every map."""
+    return _fleet(spark, data_dir, settings).map_summary
+
+
+def _valid_measures(f: Fleet) -> DataFrame:
+    return f.measures.filter(F.col("kind").isin("log", "scenario", "goal")).join(f.valid_runs, K, "left_semi")
+
+
+def nearest_wall(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Distance from each valid run's probe points to the nearest wall."""
+    return _valid_measures(_fleet(spark, data_dir, settings)).select(*K, "kind", "px", "py", "wall_distance")
+
+
+def nearest_door(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Nearest door centre of each valid run's probe points, its room and local width."""
+    return _valid_measures(_fleet(spark, data_dir, settings)).select(
+        *K, "kind", "door_distance", "door_space", "local_door_width"
+    )
+
+
+def containing_room(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Room containing each valid run's probe points and its area."""
+    return _valid_measures(_fleet(spark, data_dir, settings)).select(*K, "kind", "room", "room_area")
+
+
+def nearest_obstacle(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Distance from each valid run's probe points to the nearest obstacle."""
+    return _valid_measures(_fleet(spark, data_dir, settings)).select(
+        *K, "kind", "obstacle_distance", "obstacle_clearance_ratio"
+    )
+
+
+def route_crosses_door(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Whether the straight route from start to last goal passes a doorway."""
+    return _fleet(spark, data_dir, settings).crossings("scenario_goal")
+
+
+def passes_near_obstacle(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Valid runs whose true trajectory came close to a static obstacle."""
+    from trackfold.operators import spatial
+
+    f = _fleet(spark, data_dir, settings)
+    return spatial.passes_near_obstacle(f.trimmed_valid, f.obstacles, f.settings.pass_near_distance)
+
+
+def log_features(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The 27 context features of every valid run at its mean true position."""
+    return _fleet(spark, data_dir, settings).log_features
+
+
+def scenario_features(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The 27 context features of every planned scenario, before any run."""
+    return _fleet(spark, data_dir, settings).scenario_features
+
+
+# ---- early warning ---------------------------------------------------------------
+def early_window(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The opening share of every valid run's samples."""
+    return _fleet(spark, data_dir, settings).early_window
+
+
+def early_statistics(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Sixteen summaries of each run's opening window."""
+    from trackfold.operators import early
+
+    return early.early_statistics(_fleet(spark, data_dir, settings).early_window)
+
+
+def early_trends(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Drift of error and speed in each run's opening window."""
+    from trackfold.operators import early
+
+    return early.early_trends(_fleet(spark, data_dir, settings).early_window)
+
+
+def early_dynamics(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Acceleration, jerk, stopping and oscillation in each run's opening window."""
+    from trackfold.operators import early
+
+    f = _fleet(spark, data_dir, settings)
+    return early.early_dynamics(f.early_window, f.settings.zero_dt, f.settings.stuck_speed)
+
+
+def early_uncertainty(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Localizer uncertainty during each run's opening window."""
+    from trackfold.operators import early
+
+    f = _fleet(spark, data_dir, settings)
+    return early.early_uncertainty(f.early_window, f.localizer, f.covariances)
+
+
+def early_features(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The 28 early-warning features with 0/1 label columns."""
+    return _fleet(spark, data_dir, settings).early_features
+
+
+def feature_label_correlation(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Pearson r and p-value of every early feature against every label."""
+    from trackfold.operators import early
+
+    f = _fleet(spark, data_dir, settings)
+    return early.feature_label_correlation(f.early_features, f.settings.min_correlation_pairs)
+
+
+def top_correlations(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The five early features most linked to each label."""
+    from trackfold.operators import early
+
+    return early.top_correlations(feature_label_correlation(spark, data_dir, settings))
+
+
+def feature_rank_quality(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """ROC-AUC and average precision of every early feature as a risk score per label."""
+    from trackfold.operators import early
+
+    return early.feature_rank_quality(_fleet(spark, data_dir, settings).early_features)

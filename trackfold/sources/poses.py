@@ -74,3 +74,53 @@ def write_pose_tables(poses_raw: DataFrame, root: str, out_dir: str, mode: str =
     read_poses(poses_raw, root).write.mode(mode).partitionBy("scenario").parquet(f"{out}/poses")
     quarantined_poses(poses_raw, root).write.mode(mode).parquet(f"{out}/poses_quarantine")
     quarantine_counts(poses_raw, root).write.mode(mode).parquet(f"{out}/poses_quarantine_counts")
+
+
+def pose_quality_report(poses_raw: DataFrame, root: str, truth_frame: str, est_frame: str) -> DataFrame:
+    """Defect counts of every run's pose log.
+
+    Copies, non-finite lines, foreign frames, timestamps repeated within a frame and
+    late lines (earlier in time than some earlier line of the same frame).  The log is
+    hash-partitioned by run once; all counts are per-run aggregates over it.
+    """
+    from pyspark.sql import Window
+
+    keyed = (
+        run_file_rows(poses_raw.select("path", "line", "frame", "timestamp", "position_x", "position_y",
+                                       "orientation_yaw"), root, "poses.csv")
+        .filter(F.col("scenario").isNotNull() & F.col("run_id").isNotNull())
+        .repartition("scenario", "run_id")
+    )
+    raw_counts = keyed.groupBy("scenario", "run_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    lines = keyed.dropDuplicates(["scenario", "run_id", "line"])
+    finite = is_finite(F.col("timestamp")) & is_finite(F.col("position_x")) & is_finite(
+        F.col("position_y")) & is_finite(F.col("orientation_yaw"))
+    lines = lines.withColumn("finite", finite).withColumn(
+        "own", F.col("frame").isin(truth_frame, est_frame)
+    )
+    own = lines.filter(F.col("finite") & F.col("own"))
+    earlier = Window.partitionBy("scenario", "run_id", "frame").orderBy("line").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    own = own.withColumn("late", F.coalesce(F.col("timestamp") < F.max("timestamp").over(earlier), F.lit(False)))
+    own_counts = own.groupBy("scenario", "run_id").agg(
+        F.count(F.lit(1)).alias("n_own"),
+        F.count_distinct("frame", "timestamp").alias("n_distinct_t"),
+        F.count_if("late").alias("n_late"),
+    )
+    line_counts = lines.groupBy("scenario", "run_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(~F.col("finite")).alias("n_nonfinite"),
+        F.count_if(F.col("finite") & ~F.col("own")).alias("n_other_frames"),
+    )
+    df = raw_counts.join(line_counts, ["scenario", "run_id"]).join(own_counts, ["scenario", "run_id"], "left")
+    return df.select(
+        "scenario",
+        "run_id",
+        F.col("n_rows").cast("bigint"),
+        (F.col("n_rows") - F.col("n_lines")).cast("bigint").alias("n_copies"),
+        F.col("n_nonfinite").cast("bigint"),
+        F.col("n_other_frames").cast("bigint"),
+        F.coalesce(F.col("n_own") - F.col("n_distinct_t"), F.lit(0)).cast("bigint").alias("n_repeated_t"),
+        F.coalesce(F.col("n_late"), F.lit(0)).cast("bigint").alias("n_late"),
+    )
