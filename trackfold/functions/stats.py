@@ -64,8 +64,8 @@ def rank_quality(scored: DataFrame, group: list[str], score: str, target: str) -
     )
     df = by_score.withColumns(
         {
-            "P": F.sum("pos").over(whole),
-            "N": F.sum("neg").over(whole),
+            "n_pos": F.sum("pos").over(whole),
+            "n_neg": F.sum("neg").over(whole),
             "neg_below": F.coalesce(F.sum("neg").over(asc_before), F.lit(0)),
             "tp": F.sum("pos").over(desc_upto),
             "fp": F.sum("neg").over(desc_upto),
@@ -74,19 +74,19 @@ def rank_quality(scored: DataFrame, group: list[str], score: str, target: str) -
     df = df.withColumns(
         {
             "auc_part": F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")),
-            "ap_part": F.when(F.col("pos") > 0, (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))),
+            "ap_part": F.when(F.col("pos") > 0, (F.col("pos") / F.col("n_pos")) * (F.col("tp") / (F.col("tp") + F.col("fp")))),
         }
     )
     agg = df.groupBy(*group).agg(
-        F.first("P").alias("P"),
-        F.first("N").alias("N"),
+        F.first("n_pos").alias("n_pos"),
+        F.first("n_neg").alias("n_neg"),
         F.sum("auc_part").alias("auc_sum"),
         F.coalesce(F.sum("ap_part"), F.lit(0.0)).alias("average_precision"),
         (F.sum(F.col("pos") + F.col("neg"))).alias("n"),
     )
-    return agg.filter((F.col("P") > 0) & (F.col("N") > 0)).select(
+    return agg.filter((F.col("n_pos") > 0) & (F.col("n_neg") > 0)).select(
         *group,
         F.col("n").cast("bigint").alias("n"),
-        (F.col("auc_sum") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        (F.col("auc_sum") / (F.col("n_pos") * F.col("n_neg"))).alias("roc_auc"),
         "average_precision",
     )
