@@ -20,8 +20,34 @@ from trackfold.sources import runs as runs_src
 K = ["scenario", "run_id"]
 
 
+# One fleet (and one training) per session, folder and settings: the staged run-level
+# tables and fitted models are shared by every job that asks for them.
+_FLEETS: dict = {}
+_TRAININGS: dict = {}
+
+
 def _fleet(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Fleet:
-    return Fleet(spark, data_dir, settings)
+    key = (spark.sparkContext.applicationId, data_dir, settings or Settings())
+    if key not in _FLEETS:
+        _FLEETS[key] = Fleet(spark, data_dir, settings)
+    return _FLEETS[key]
+
+
+def _training(spark: SparkSession, data_dir: str, settings: Settings | None = None, outlier_label: bool = True):
+    from trackfold.plans.training import Training
+
+    key = (spark.sparkContext.applicationId, data_dir, settings or Settings(), outlier_label)
+    if key not in _TRAININGS:
+        _TRAININGS[key] = Training(_fleet(spark, data_dir, settings), with_outlier_label=outlier_label)
+    return _TRAININGS[key]
+
+
+def forget(spark: SparkSession | None = None) -> None:
+    """Drop the shared fleets and trainings (of one session, or all)."""
+    for store in (_FLEETS, _TRAININGS):
+        for key in list(store):
+            if spark is None or key[0] == spark.sparkContext.applicationId:
+                del store[key]
 
 
 # ---- sources -----------------------------------------------------------------
@@ -434,3 +460,345 @@ def feature_rank_quality(spark: SparkSession, data_dir: str, settings: Settings
     from trackfold.operators import early
 
     return early.feature_rank_quality(_fleet(spark, data_dir, settings).early_features)
+
+
+# ---- outlier forest ----------------------------------------------------------------
+def fit_isolation_forest(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Node table of the isolation forest fitted on the standardised run metrics (empty below 10 runs)."""
+    from trackfold.operators.forest import NODE_SCHEMA
+
+    tr = _training(spark, data_dir, settings)
+    fo = tr.forest
+    if fo is None:
+        return spark.createDataFrame([], NODE_SCHEMA)
+    nodes = spark.createDataFrame(fo.nodes, NODE_SCHEMA)
+    names = F.array(*[F.lit(c) for c in fo.columns])
+    return nodes.withColumn("feature_name", F.when(F.col("feature") >= 0, F.try_element_at(names, F.col("feature") + 1))).withColumn(
+        "cutoff", F.lit(fo.offset)).withColumn("sample_size", F.lit(fo.sample))
+
+
+def score_outliers(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Isolation score of every valid run and whether it is among the most isolated share."""
+    return _training(spark, data_dir, settings).outliers
+
+
+# ---- training tables, thresholds and rules ------------------------------------------
+def training_sets(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Labelled, class-weighted training rows per feature mode and label."""
+    return _training(spark, data_dir, settings, outlier_label=False).training_sets
+
+
+def stratified_folds(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Class-stratified cross-validation fold of every training row."""
+    return _training(spark, data_dir, settings, outlier_label=False).folds
+
+
+def mine_thresholds(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Best single-feature split per mode, label and feature over all 27 context features."""
+    return _training(spark, data_dir, settings, outlier_label=False).all_thresholds
+
+
+def describe_rules(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """First-order-logic and plain-language text of every mined one-condition rule."""
+    from trackfold.operators import learn
+
+    tr = _training(spark, data_dir, settings, outlier_label=False)
+    rules = learn.threshold_rules(tr.all_thresholds)
+    return learn.describe_rules(rules).select("mode", "label", "feature", "fol", "prose")
+
+
+def rule_coverage(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Matches, confusion counts and scenario spread of every mined one-condition rule."""
+    from trackfold.operators import learn
+
+    tr = _training(spark, data_dir, settings, outlier_label=False)
+    rules = learn.threshold_rules(tr.all_thresholds)
+    return learn.rule_coverage(rules, learn.feature_map(tr.train_features))
+
+
+# ---- models ------------------------------------------------------------------------
+def fit_candidates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Cross-validated F1 of decision tree, random forest and gradient boosting per mode and label."""
+    return _training(spark, data_dir, settings).selection
+
+
+def select_model(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The chosen candidate per mode and label with its fold F1, refitted on all rows."""
+    return _training(spark, data_dir, settings).selection.filter("chosen").drop("chosen")
+
+
+def feature_importance(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Combined impurity and permutation importance of every feature of each chosen model."""
+    return _training(spark, data_dir, settings).importance
+
+
+def score_runs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Predicted class and positive probability of every run under each chosen model."""
+    tr = _training(spark, data_dir, settings)
+    scores = tr.scores
+    if scores is None:
+        return spark.createDataFrame([], "mode string, label string, scenario string, run_id int, "
+                                         "predicted int, probability double")
+    return scores
+
+
+def fit_surrogate(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """In-sample predictions of each depth-4 surrogate next to its teacher's and the true label."""
+    tr = _training(spark, data_dir, settings)
+    if not tr.surrogates:
+        return spark.createDataFrame([], "mode string, label string, scenario string, run_id int, y double, "
+                                         "teacher double, surrogate double")
+    return tr.surrogate_scored
+
+
+def surrogate_quality(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Fidelity, precision, recall, F1, accuracy and shape of each surrogate."""
+    tr = _training(spark, data_dir, settings)
+    if not tr.surrogates:
+        return spark.createDataFrame([], "mode string, label string, fidelity double, precision double, "
+                                         "recall double, f1 double, accuracy double, n_rules int, "
+                                         "tree_depth int, n_leaves int")
+    return tr.quality
+
+
+def extract_rules(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Ranked root-to-leaf rules of every surrogate leaf that predicts its label."""
+    return _training(spark, data_dir, settings).rules
+
+
+def top_rules(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The first three rules per mode and label with logic text, confidence and support."""
+    return _training(spark, data_dir, settings).top_rules
+
+
+def surrogate_importance(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Feature-by-label impurity importance of the surrogates, zero-filled, ordered by row total."""
+    from trackfold.operators import models
+
+    tr = _training(spark, data_dir, settings)
+    if not tr.surrogates:
+        return spark.createDataFrame([], "mode string, feature string, total double")
+    long = models.node_importance(spark, tr.surrogates)
+    labels = sorted({s.label for s in tr.surrogates})
+    wide = long.groupBy("mode", "feature").pivot("label", labels).agg(F.sum("importance")).fillna(0.0, labels)
+    total = sum((F.col(f"`{lb}`") for lb in labels), F.lit(0.0))
+    return wide.withColumn("total", total).orderBy(F.col("mode"), F.col("total").desc(), F.col("feature"))
+
+
+def model_scorecard(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Fidelity, accuracy, precision, recall and F1 for every mode and trained label, missing as 0."""
+    from trackfold.config import OUTLIER_LABEL, TRAINED_LABELS
+
+    tr = _training(spark, data_dir, settings)
+    grid = spark.createDataFrame(
+        [(m, lb) for m in ("log", "scenario") for lb in (*TRAINED_LABELS, OUTLIER_LABEL)], "mode string, label string"
+    )
+    metrics_ = ["fidelity", "accuracy", "precision", "recall", "f1"]
+    q = surrogate_quality(spark, data_dir, settings)
+    return grid.join(q.select("mode", "label", *metrics_), ["mode", "label"], "left").select(
+        "mode", "label", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in metrics_],
+        F.col("fidelity").isNotNull().alias("trained"),
+    )
+
+
+# ---- early-warning models ------------------------------------------------------------
+def _early_models(spark, data_dir, settings):
+    from trackfold.operators import early_models
+
+    f = _fleet(spark, data_dir, settings)
+    if not hasattr(f, "_early_models"):
+        f._early_models = early_models.fit_early_models(f.early_features, min_class=f.settings.early_min_class)
+    return f._early_models
+
+
+def fit_early_models(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Standardised coefficients of each label's balanced logistic regression on the early features."""
+    from trackfold.operators import early_models
+
+    return early_models.coefficient_table(spark, _early_models(spark, data_dir, settings))
+
+
+def evaluate_early_models(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Five-fold ROC-AUC and average precision of the early models, base rate and verdict."""
+    from trackfold.operators import early_models
+
+    f = _fleet(spark, data_dir, settings)
+    return early_models.evaluate_early_models(f.early_features, k=f.settings.folds, seed=f.settings.seed,
+                                              min_class=f.settings.early_min_class)
+
+
+def rank_coefficients(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Top 15 early features by coefficient size, and the top 3 per label with sign."""
+    from trackfold.operators import early_models
+
+    coef = fit_early_models(spark, data_dir, settings)
+    return early_models.rank_coefficients(coef)
+
+
+# ---- model store and predictions -------------------------------------------------------
+METRIC_RECORD = ["mean_pos_error", "rmse_pos", "mean_yaw_error", "path_efficiency", "duration",
+                 "mean_amcl_uncertainty"]
+
+
+def model_store(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Save every model and table, reload them, and check that reloaded models predict identically."""
+    from trackfold.plans.training import StoredModels
+
+    tr = _training(spark, data_dir, settings)
+    paths = tr.saved
+    stored = StoredModels(spark, tr.store)
+    rows = []
+    for c in stored.choices:
+        fresh = next(x for x in tr.choices if x.mode == c.mode and x.label == c.label)
+        feats = tr.features_by_mode[c.mode]
+        from trackfold.operators.models import score_with
+
+        a = score_with([fresh], {c.mode: feats}).withColumnRenamed("probability", "p1")
+        b = score_with([c], {c.mode: feats}).withColumnRenamed("probability", "p2")
+        same = a.join(b, ["mode", "label", "scenario", "run_id"]).agg(
+            F.count_if(F.col("p1") != F.col("p2")).alias("diff"), F.count(F.lit(1)).alias("n")).first()
+        rows.append(("teacher", c.mode, c.label, paths[("teacher", c.mode, c.label)][0], c.chosen,
+                     int(same["n"]), same["diff"] == 0))
+    if tr.forest is not None and stored.forest is not None:
+        from trackfold.operators.forest import score_forest
+
+        a = score_forest(tr.z, tr.forest).withColumnRenamed("outlier_score", "s1")
+        b = score_forest(tr.z, stored.forest).withColumnRenamed("outlier_score", "s2")
+        same = a.join(b, ["scenario", "run_id"]).agg(F.count_if(F.col("s1") != F.col("s2")).alias("diff"),
+                                                     F.count(F.lit(1)).alias("n")).first()
+        rows.append(("outlier_forest", None, None, f"{tr.store}/forest", "isolation_forest", int(same["n"]),
+                     same["diff"] == 0))
+    for name in ("rules", "importance", "thresholds", "selection", "baseline"):
+        n = spark.read.parquet(f"{tr.store}/{name}").count()
+        rows.append(("table", None, name, f"{tr.store}/{name}", None, int(n), True))
+    return spark.createDataFrame(
+        rows, "artifact string, mode string, label string, path string, kind string, rows int, "
+              "reload_identical boolean")
+
+
+def predict_scenarios(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Forecast anomalies of every planned scenario with probabilities, top rule, matched rule, confidence.
+
+    Scenario models are used where they exist; labels without one fall back to the log model.
+    """
+    from trackfold.plans.training import predictions_from
+
+    tr = _training(spark, data_dir, settings)
+    feats = {"scenario": tr.fleet.scenario_features}
+    scen = [c for c in tr.choices if c.model is not None and c.mode == "scenario"]
+    have = {c.label for c in scen}
+    logs = [c for c in tr.choices if c.model is not None and c.mode == "log" and c.label not in have]
+    parts = []
+    if scen:
+        parts.append(predictions_from(scen, tr.rules, feats))
+    if logs:
+        parts.append(predictions_from(logs, tr.rules, feats, {"scenario": "log"}))
+    base = tr.fleet.scenario_features.select(*K)
+    if not parts:
+        pred = base.select(*K, F.array().cast("array<string>").alias("model_labels"),
+                           F.array().cast("array<double>").alias("_probs"),
+                           *[F.create_map().cast("map<string,string>").alias(c)
+                             for c in ("explanations", "fol_rules", "matched_rules")],
+                           F.create_map().cast("map<string,double>").alias("probabilities"))
+    else:
+        pred = parts[0].drop("mode")
+        if len(parts) == 2:
+            other = parts[1].drop("mode")
+            pred = pred.join(other, K, "full").select(
+                *K,
+                *[F.concat(F.coalesce(pred[c], F.array()), F.coalesce(other[c], F.array())).alias(c)
+                  for c in ("model_labels", "_probs")],
+                *[F.map_concat(F.coalesce(pred[c], F.create_map()), F.coalesce(other[c], F.create_map())).alias(c)
+                  for c in ("probabilities", "explanations", "fol_rules", "matched_rules")],
+            )
+        pred = base.join(pred, K, "left")
+    conf = F.coalesce(F.try_divide(F.aggregate("_probs", F.lit(0.0), lambda a, x: a + x), F.size("_probs")),
+                      F.lit(0.0))
+    return pred.select(
+        F.col("scenario").alias("scenario_name"), "run_id", F.lit("scenario").alias("mode"),
+        F.coalesce("model_labels", F.array().cast("array<string>")).alias("predicted_anomalies"),
+        F.coalesce("probabilities", F.create_map().cast("map<string,double>")).alias("anomaly_probabilities"),
+        "explanations", "fol_rules", "matched_rules",
+        F.lit(None).cast("struct<" + ",".join(f"{m}:double" for m in METRIC_RECORD) + ">").alias("metrics"),
+        F.coalesce(conf, F.lit(0.0)).cast("double").alias("confidence"),
+    )
+
+
+def predict_logs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Forecast anomalies of every recorded run: detector labels, then model labels with p >= 0.5.
+
+    Invalid runs are returned with their reason and no labels.  Confidence is the mean
+    probability over the final labels, 1.0 for labels that have no model.
+    """
+    from trackfold.config import OUTLIER_LABEL
+    from trackfold.plans.training import predictions_from
+
+    tr = _training(spark, data_dir, settings)
+    f = tr.fleet
+    logs = [c for c in tr.choices if c.model is not None and c.mode == "log"]
+    detected = f.labels.select(*K, "labels").join(tr.outliers.select(*K, "outlier"), K, "left").select(
+        *K, F.when(F.coalesce(F.col("outlier"), F.lit(False)),
+                   F.concat("labels", F.array(F.lit(OUTLIER_LABEL)))).otherwise(F.col("labels")).alias("detected"))
+    df = f.validity.select(*K, "valid", "reason").join(detected, K, "left").join(
+        f.run_metrics.select(*K, *METRIC_RECORD), K, "left")
+    if logs:
+        pred = predictions_from(logs, tr.rules, {"log": f.log_features}).drop("mode", "_probs")
+        df = df.join(pred, K, "left")
+    else:
+        df = df.select("*", F.lit(None).cast("array<string>").alias("model_labels"),
+                       *[F.lit(None).cast("map<string,string>").alias(c)
+                         for c in ("explanations", "fol_rules", "matched_rules")],
+                       F.lit(None).cast("map<string,double>").alias("probabilities"))
+    labels = F.array_union(F.coalesce("detected", F.array().cast("array<string>")),
+                           F.coalesce("model_labels", F.array().cast("array<string>")))
+    df = df.withColumn("predicted_anomalies", labels).withColumn(
+        "anomaly_probabilities", F.coalesce("probabilities", F.create_map().cast("map<string,double>")))
+    probs = F.transform("predicted_anomalies",
+                        lambda lb: F.coalesce(F.element_at("anomaly_probabilities", lb), F.lit(1.0)))
+    conf = F.coalesce(F.try_divide(F.aggregate(probs, F.lit(0.0), lambda a, x: a + x),
+                                   F.size("predicted_anomalies")), F.lit(0.0))
+    return df.select(
+        F.col("scenario").alias("scenario_name"), "run_id", F.lit("log").alias("mode"), "valid", "reason",
+        "predicted_anomalies", "anomaly_probabilities",
+        F.coalesce("explanations", F.create_map().cast("map<string,string>")).alias("explanations"),
+        F.coalesce("fol_rules", F.create_map().cast("map<string,string>")).alias("fol_rules"),
+        F.coalesce("matched_rules", F.create_map().cast("map<string,string>")).alias("matched_rules"),
+        F.when(F.col("valid"), F.struct(*METRIC_RECORD)).alias("metrics"),
+        F.when(F.col("valid"), conf).otherwise(F.lit(0.0)).cast("double").alias("confidence"),
+    )
+
+
+def write_predictions(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Write both prediction sets as JSON records (nulls kept) and read the records back."""
+    from trackfold.plans.staging import shared_dir
+    from trackfold.sources.predictions import read_prediction_records, write_prediction_records
+
+    out = shared_dir(spark, "predictions")
+    logs = predict_logs(spark, data_dir, settings).drop("valid", "reason")
+    scen = predict_scenarios(spark, data_dir, settings)
+    write_prediction_records(logs.unionByName(scen), out)
+    return read_prediction_records(spark, out)
+
+
+def train_workflow(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Run the whole training job and report what it produced, one row per item."""
+    tr = _training(spark, data_dir, settings)
+    f = tr.fleet
+    paths = tr.saved
+    counts = f.validity.agg(F.count(F.lit(1)).alias("runs"), F.count_if("valid").alias("valid")).first()
+    rows = [
+        ("runs", "all", float(counts["runs"]), None),
+        ("runs", "valid", float(counts["valid"]), None),
+        ("features", "log", float(f.log_features.count()), None),
+        ("features", "scenario", float(f.scenario_features.count()), None),
+        ("outlier_forest", "fitted", 1.0 if tr.forest is not None else 0.0, f"{tr.store}/forest"),
+        ("store", "folder", None, tr.store),
+    ]
+    for c in tr.choices:
+        if c.model is None:
+            continue
+        mean_f1 = c.scores[c.chosen][0]
+        rows.append((f"model:{c.mode}", c.label, float(mean_f1), paths[("teacher", c.mode, c.label)][0]))
+    for r in tr.quality.collect():
+        rows.append((f"surrogate_fidelity:{r['mode']}", r["label"], float(r["fidelity"]), None))
+    return spark.createDataFrame(rows, "item string, name string, value double, detail string")
