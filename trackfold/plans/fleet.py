@@ -28,13 +28,18 @@ K = ["scenario", "run_id"]
 class Fleet:
     """Derived tables of one fleet data folder (one Parquet dataset per raw table)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None, materialize: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str | None, settings: Settings | None = None,
+                 materialize: bool = True, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings or Settings()
         self.materialize = materialize
+        self.tables = dict(tables or {})
 
     def raw(self, name: str) -> DataFrame:
+        """A raw table: the one given at construction, else ``<data_dir>/<name>.parquet``."""
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.data_dir, name)
 
     def _stage(self, df: DataFrame) -> DataFrame:

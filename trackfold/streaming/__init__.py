@@ -1,0 +1 @@
+"""Incremental maintenance of run-level tables as run logs keep arriving."""
