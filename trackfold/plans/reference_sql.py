@@ -261,6 +261,118 @@ _CTES = {
         JOIN metrics m USING (scenario, run_id) JOIN label_lists l USING (scenario, run_id)""",
 }
 
+# Early-warning window, its features, floor plans and rule-mining definitions.
+_CTES.update({
+    "ew0": """
+        SELECT scenario, run_id, t, pos_error, yaw_error, linear_vel, angular_vel, est_x, est_y, gt_x, gt_y,
+               min(t) OVER p AS t0, max(t) OVER p AS tn, count(*) OVER p AS n,
+               row_number() OVER (PARTITION BY scenario, run_id ORDER BY t) AS rn
+        FROM samples WINDOW p AS (PARTITION BY scenario, run_id)""",
+    "ew1": """
+        SELECT *, count(*) FILTER (WHERE t <= t0 + 0.3::DOUBLE * (tn - t0)) OVER (PARTITION BY scenario, run_id)
+                  AS n_in
+        FROM ew0 WHERE n >= 5 AND tn > t0""",
+    "early": """
+        SELECT scenario, run_id, t, pos_error, yaw_error, linear_vel, angular_vel, est_x, est_y, gt_x, gt_y
+        FROM ew1
+        WHERE CASE WHEN n_in >= 3 THEN t <= t0 + 0.3::DOUBLE * (tn - t0)
+                   ELSE rn <= greatest(3, floor(n * 0.3::DOUBLE)) END""",
+    "early_steps": """
+        SELECT *, sqrt(power(est_x - lag(est_x) OVER w, 2) + power(est_y - lag(est_y) OVER w, 2)) AS est_step,
+               sqrt(power(gt_x - lag(gt_x) OVER w, 2) + power(gt_y - lag(gt_y) OVER w, 2)) AS gt_step,
+               lead(t) OVER w - t AS dt_next, lead(linear_vel) OVER w AS v_next, lead(angular_vel) OVER w AS w_next,
+               avg(angular_vel) OVER (PARTITION BY scenario, run_id) AS w_mean,
+               count(*) OVER (PARTITION BY scenario, run_id) AS n
+        FROM early WINDOW w AS (PARTITION BY scenario, run_id ORDER BY t)""",
+    "early_stats": """
+        SELECT scenario, run_id,
+               avg(pos_error) AS early_mean_pos_error, sqrt(avg(pos_error * pos_error)) AS early_rmse_pos,
+               max(pos_error) AS early_max_pos_error, stddev_pop(pos_error) AS early_std_pos_error,
+               CASE WHEN avg(pos_error) > 0 THEN stddev_pop(pos_error) / avg(pos_error) ELSE 0.0 END
+                   AS early_pos_error_cv,
+               avg(yaw_error) AS early_mean_yaw_error, max(yaw_error) AS early_max_yaw_error,
+               stddev_pop(yaw_error) AS early_std_yaw_error,
+               coalesce(sum(est_step), 0.0) AS early_path_length, max(t) - min(t) AS early_duration,
+               CASE WHEN coalesce(sum(est_step), 0.0) = 0 THEN 0.0
+                    ELSE coalesce(sum(gt_step), 0.0) / sum(est_step) END AS early_path_efficiency,
+               avg(linear_vel) AS early_mean_velocity, max(linear_vel) AS early_max_velocity,
+               stddev_pop(linear_vel) AS early_std_velocity,
+               avg(angular_vel) AS early_mean_angular_vel, max(angular_vel) AS early_max_angular_vel
+        FROM early_steps GROUP BY scenario, run_id""",
+    "early_trend": """
+        SELECT scenario, run_id,
+               CASE WHEN count(*) FILTER (WHERE isfinite(pos_error) AND isfinite(t)) >= 3
+                    THEN coalesce(CASE WHEN isfinite(regr_slope(CASE WHEN isfinite(pos_error) THEN pos_error END,
+                                                                CASE WHEN isfinite(pos_error) THEN t END))
+                                       THEN regr_slope(CASE WHEN isfinite(pos_error) THEN pos_error END,
+                                                       CASE WHEN isfinite(pos_error) THEN t END) END, 0.0)
+                    ELSE 0.0 END AS early_pos_error_trend,
+               CASE WHEN count(*) FILTER (WHERE isfinite(yaw_error) AND isfinite(t)) >= 3
+                    THEN coalesce(CASE WHEN isfinite(regr_slope(CASE WHEN isfinite(yaw_error) THEN yaw_error END,
+                                                                CASE WHEN isfinite(yaw_error) THEN t END))
+                                       THEN regr_slope(CASE WHEN isfinite(yaw_error) THEN yaw_error END,
+                                                       CASE WHEN isfinite(yaw_error) THEN t END) END, 0.0)
+                    ELSE 0.0 END AS early_yaw_error_trend,
+               CASE WHEN count(*) FILTER (WHERE isfinite(linear_vel) AND isfinite(t)) >= 3
+                    THEN coalesce(CASE WHEN isfinite(regr_slope(CASE WHEN isfinite(linear_vel) THEN linear_vel END,
+                                                                CASE WHEN isfinite(linear_vel) THEN t END))
+                                       THEN regr_slope(CASE WHEN isfinite(linear_vel) THEN linear_vel END,
+                                                       CASE WHEN isfinite(linear_vel) THEN t END) END, 0.0)
+                    ELSE 0.0 END AS early_velocity_trend
+        FROM early GROUP BY scenario, run_id""",
+    "early_dyn": """
+        SELECT scenario, run_id,
+               CASE WHEN max(n) >= 3 THEN coalesce(avg(abs(w_next - angular_vel)
+                    / CASE WHEN dt_next = 0 THEN 1e-6 ELSE dt_next END), 0.0) ELSE 0.0 END AS early_smoothness,
+               coalesce(avg(abs(v_next - linear_vel) / CASE WHEN dt_next = 0 THEN 1e-6 ELSE dt_next END), 0.0)
+                   AS early_mean_lin_acc,
+               coalesce(max(abs(v_next - linear_vel) / CASE WHEN dt_next = 0 THEN 1e-6 ELSE dt_next END), 0.0)
+                   AS early_max_lin_acc,
+               count(*) FILTER (WHERE linear_vel < 0.01) / count(*) AS early_stuck_ratio,
+               CASE WHEN max(n) < 3 OR max(t) - min(t) = 0 THEN 0.0
+                    ELSE count(*) FILTER (WHERE w_next IS NOT NULL
+                                          AND sign(w_next - w_mean) <> sign(angular_vel - w_mean))
+                         / (max(t) - min(t)) END AS early_oscillation_freq
+        FROM early_steps GROUP BY scenario, run_id""",
+    "early_unc": """
+        SELECT e.scenario, e.run_id, avg(u.u) AS early_amcl_mean, max(u.u) AS early_amcl_max,
+               stddev_pop(u.u) AS early_amcl_std, median(u.u) AS early_amcl_median
+        FROM (SELECT scenario, run_id, min(t) AS a, max(t) AS b FROM early GROUP BY ALL) e
+        LEFT JOIN (SELECT l.scenario, l.run_id, l.t, sqrt(c.cov[1] + c.cov[8]) AS u
+                   FROM localizer l JOIN covariances c USING (scenario, run_id, seq)
+                   WHERE isfinite(sqrt(c.cov[1] + c.cov[8]))) u
+          ON u.scenario = e.scenario AND u.run_id = e.run_id AND u.t BETWEEN e.a AND e.b
+        GROUP BY e.scenario, e.run_id""",
+    "early_feats": """
+        SELECT s.*, tr.early_pos_error_trend, tr.early_yaw_error_trend, tr.early_velocity_trend,
+               d.early_smoothness, d.early_mean_lin_acc, d.early_max_lin_acc, d.early_stuck_ratio,
+               d.early_oscillation_freq, u.early_amcl_mean, u.early_amcl_max, u.early_amcl_std,
+               u.early_amcl_median,
+               l.goal_failure::INT AS label_goal_failure, l.no_initiation::INT AS label_no_initiation,
+               l.position_error_spike::INT AS label_position_error_spike, l.stuck::INT AS label_stuck,
+               l.high_amcl_uncertainty::INT AS label_high_amcl_uncertainty,
+               l.high_yaw_error::INT AS label_high_yaw_error, l.path_inefficiency::INT AS label_path_inefficiency,
+               l.oscillation::INT AS label_oscillation
+        FROM early_stats s JOIN early_trend tr USING (scenario, run_id)
+        JOIN early_dyn d USING (scenario, run_id) JOIN early_unc u USING (scenario, run_id)
+        JOIN labels l USING (scenario, run_id)""",
+    "spaces": """
+        SELECT map, map_order, CAST(i - 1 AS INTEGER) AS space_idx, sp.space_name AS space_name,
+               CASE WHEN len(sp.corners) >= 3 THEN [{'x': c[1], 'y': c[2]} FOR c IN sp.corners] END AS corners,
+               CASE WHEN len(sp.door) = 2 THEN sp.door[1][1] END AS door_x1,
+               CASE WHEN len(sp.door) = 2 THEN sp.door[1][2] END AS door_y1,
+               CASE WHEN len(sp.door) = 2 THEN sp.door[2][1] END AS door_x2,
+               CASE WHEN len(sp.door) = 2 THEN sp.door[2][2] END AS door_y2
+        FROM (SELECT map, map_order, unnest(spaces) AS sp, generate_subscripts(spaces, 1) AS i FROM floor_plans)""",
+    "edges": """
+        SELECT map, space_idx, CAST(j - 1 AS INTEGER) AS edge_idx, corners[j].x AS x1, corners[j].y AS y1,
+               corners[(j % len(corners)) + 1].x AS x2, corners[(j % len(corners)) + 1].y AS y2
+        FROM (SELECT map, space_idx, corners, unnest(range(1, len(corners) + 1)) AS j FROM spaces
+              WHERE corners IS NOT NULL)""",
+    "shoelace": """
+        SELECT map, space_idx, abs(sum(x1 * y2 - x2 * y1)) / 2 AS area FROM edges GROUP BY map, space_idx""",
+})
+
 # Final projection of each job over the shared definitions.
 _SELECTS = {
     "discover_runs": """
@@ -348,6 +460,96 @@ _SELECTS = {
         SELECT a.label AS label_a, b.label AS label_b,
                CASE WHEN stddev_pop(a.v) = 0 OR stddev_pop(b.v) = 0 THEN NULL ELSE corr(a.v, b.v) END AS r
         FROM f a JOIN f b USING (scenario, run_id) GROUP BY a.label, b.label""",
+    "early_window": "SELECT * FROM early",
+    "early_statistics": "SELECT * FROM early_stats",
+    "early_trends": "SELECT * FROM early_trend",
+    "early_dynamics": "SELECT * FROM early_dyn",
+    "early_uncertainty": "SELECT * FROM early_unc",
+    "early_features": "SELECT * FROM early_feats",
+    "label_cooccurrence": """
+        SELECT a.label AS label_a, b.label AS label_b,
+               count(*) FILTER (WHERE a.v AND b.v) AS shared, count(*) FILTER (WHERE a.v OR b.v) AS either,
+               CASE WHEN count(*) FILTER (WHERE a.v OR b.v) = 0 THEN 0.0
+                    ELSE count(*) FILTER (WHERE a.v AND b.v) / count(*) FILTER (WHERE a.v OR b.v) END AS jaccard,
+               coalesce(count(*) FILTER (WHERE a.v AND b.v) / nullif(count(*) FILTER (WHERE a.v OR b.v), 0), 0)
+                   > 0.3 AS notable,
+               coalesce(count(*) FILTER (WHERE a.v AND b.v) / nullif(count(*) FILTER (WHERE a.v OR b.v), 0), 0)
+                   > 0.4 AS cluster
+        FROM (SELECT scenario, run_id, unnest(range(8)) AS i,
+                     unnest(['goal_failure', 'no_initiation', 'position_error_spike', 'stuck',
+                             'high_amcl_uncertainty', 'high_yaw_error', 'path_inefficiency', 'oscillation']) AS label,
+                     unnest([goal_failure, no_initiation, position_error_spike, stuck, high_amcl_uncertainty,
+                             high_yaw_error, path_inefficiency, oscillation]) AS v
+              FROM labels WHERE (scenario, run_id) IN (SELECT (scenario, run_id) FROM early)) a
+        JOIN (SELECT scenario, run_id, unnest(range(8)) AS i,
+                     unnest(['goal_failure', 'no_initiation', 'position_error_spike', 'stuck',
+                             'high_amcl_uncertainty', 'high_yaw_error', 'path_inefficiency', 'oscillation']) AS label,
+                     unnest([goal_failure, no_initiation, position_error_spike, stuck, high_amcl_uncertainty,
+                             high_yaw_error, path_inefficiency, oscillation]) AS v
+              FROM labels WHERE (scenario, run_id) IN (SELECT (scenario, run_id) FROM early)) b
+          ON a.scenario = b.scenario AND a.run_id = b.run_id AND a.i < b.i
+        GROUP BY a.label, b.label""",
+    "metric_histograms": """
+        SELECT metric, outcome, CAST(bin AS INTEGER) AS bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper,
+               count(*) AS n
+        FROM (SELECT metric, outcome, v, lo, (hi - lo) / 30 AS w,
+                     CASE WHEN hi = lo THEN 0 ELSE least(floor((v - lo) / ((hi - lo) / 30)), 29) END AS bin
+              FROM (SELECT *, min(v) OVER g AS lo, max(v) OVER g AS hi FROM (
+                      UNPIVOT (SELECT outcome, mean_pos_error, rmse_pos, mean_yaw_error, duration, path_efficiency,
+                                      mean_velocity, smoothness, amcl_uncertainty
+                               FROM summary WHERE outcome IN ('success', 'failure'))
+                      ON mean_pos_error, rmse_pos, mean_yaw_error, duration, path_efficiency, mean_velocity,
+                         smoothness, amcl_uncertainty INTO NAME metric VALUE v)
+                    WHERE v IS NOT NULL WINDOW g AS (PARTITION BY metric, outcome)))
+        GROUP BY metric, outcome, bin, lo, w""",
+    "sample_trajectories": """
+        SELECT s.scenario, s.run_id, o.outcome, s.t, s.est_x, s.est_y, s.gt_x, s.gt_y, s.pos_error,
+               s.t = min(s.t) OVER r AS is_start, s.t = max(s.t) OVER r AS is_end
+        FROM samples s JOIN (
+            SELECT scenario, run_id, outcome FROM valid JOIN outcomes USING (scenario, run_id)
+            WHERE outcome IN ('success', 'failure')
+            QUALIFY row_number() OVER (PARTITION BY outcome ORDER BY scenario COLLATE "C", run_id) <= 2) o
+          USING (scenario, run_id)
+        WINDOW r AS (PARTITION BY s.scenario, s.run_id)""",
+    "read_floor_plans": """
+        SELECT s.map, s.map_order, s.space_idx, s.space_name, s.corners, s.door_x1, s.door_y1, s.door_x2,
+               s.door_y2,
+               CASE WHEN s.door_x1 IS NULL THEN 0.0
+                    ELSE sqrt(power(s.door_x2 - s.door_x1, 2) + power(s.door_y2 - s.door_y1, 2)) END AS door_width,
+               (s.door_x1 + s.door_x2) / 2 AS door_cx, (s.door_y1 + s.door_y2) / 2 AS door_cy, a.area
+        FROM spaces s LEFT JOIN shoelace a USING (map, space_idx)""",
+    "floor_plan_edges": "SELECT * FROM edges",
+    "map_summary": """
+        SELECT f.map,
+               coalesce((SELECT least(max(e.x1) - min(e.x1), max(e.y1) - min(e.y1)) FROM edges e
+                         JOIN spaces c ON c.map = e.map AND c.space_idx = e.space_idx
+                         WHERE e.map = f.map AND c.space_name = 'corridor'
+                           AND c.space_idx = (SELECT min(space_idx) FROM spaces c2
+                                              WHERE c2.map = f.map AND c2.space_name = 'corridor'
+                                                AND c2.corners IS NOT NULL)), 1.67) AS corridor_width,
+               coalesce((SELECT min(sqrt(power(door_x2 - door_x1, 2) + power(door_y2 - door_y1, 2))) FROM spaces d
+                         WHERE d.map = f.map AND d.door_x1 IS NOT NULL
+                           AND sqrt(power(door_x2 - door_x1, 2) + power(door_y2 - door_y1, 2)) > 0), 1.0)
+                   AS min_door_width
+        FROM floor_plans f""",
+    "assign_maps": """
+        SELECT r.scenario, r.run_id, coalesce(m.map, (SELECT map FROM floor_plans ORDER BY map_order LIMIT 1)) AS map,
+               m.map IS NOT NULL AS map_matched
+        FROM runs r LEFT JOIN (
+            SELECT r2.scenario, r2.run_id, arg_min(f.map, f.map_order) AS map
+            FROM runs r2 JOIN floor_plans f ON true JOIN map_aliases a
+              ON contains(lower(f.map), a.map_key) AND contains(lower(r2.scenario), a.scenario_pattern)
+            GROUP BY r2.scenario, r2.run_id) m USING (scenario, run_id)""",
+    "normalize_time_units": """
+        SELECT 'poses' AS source, scenario, run_id, seq,
+               CASE WHEN median(t) OVER s > 1e8 THEN t / 1e9 ELSE t END AS t_s,
+               coalesce(median(t) OVER s > 1e8, false) AS divided
+        FROM read_poses WINDOW s AS (PARTITION BY scenario, run_id, frame)
+        UNION ALL
+        SELECT 'localizer', scenario, run_id, seq,
+               CASE WHEN median(t_ns) OVER s > 1e8 THEN t_ns / 1e9 ELSE t_ns::DOUBLE END,
+               coalesce(median(t_ns) OVER s > 1e8, false)
+        FROM localizer WINDOW s AS (PARTITION BY scenario, run_id)""",
     "pose_quality_report": """
         WITH raw AS (SELECT scenario, run_id, count(*) AS n_rows FROM pose_keyed
                      WHERE (scenario, run_id) IN (SELECT (scenario, run_id) FROM runs) GROUP BY ALL),
@@ -370,7 +572,7 @@ _SELECTS = {
 def _statement(final: str, root: str = ROOT) -> str:
     if final.lstrip().upper().startswith("WITH"):
         final = f"SELECT * FROM ({final})"
-    ctes = ",\n".join(f"{name} AS ({body.format(root=root)})" for name, body in _CTES.items())
+    ctes = ",\n".join(f"{name} AS ({body.replace("{root}", root)})" for name, body in _CTES.items())
     return f"WITH {ctes}\n{final}"
 
 
