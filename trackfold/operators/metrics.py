@@ -40,7 +40,7 @@ def kinematics(trimmed: DataFrame, zero_dt: float = 1e-6) -> DataFrame:
     return df.select(*K, "t", "dt", "linear_vel_raw", "angular_vel_raw", "linear_vel", "angular_vel")
 
 
-def samples(trimmed: DataFrame, zero_dt: float = 1e-6) -> DataFrame:
+def samples(trimmed: DataFrame, zero_dt: float = 1e-6, keep: tuple = ()) -> DataFrame:
     """Every trimmed sample with positions, errors and speeds in one row.
 
     Errors and speeds come from one projection and one window pass over the
@@ -87,6 +87,7 @@ def samples(trimmed: DataFrame, zero_dt: float = 1e-6) -> DataFrame:
         "linear_vel",
         "angular_vel",
         "smooth_term",
+        *keep,
     )
 
 

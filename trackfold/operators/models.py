@@ -74,53 +74,55 @@ class Choice:
     model: object = None
 
 
-def _cv_one(data: DataFrame, folds: DataFrame, name: str, n: int, seed: int):
-    scored = data.join(folds, K)
-    k = scored.agg(F.max("fold")).first()[0]
-    f1s = []
-    for f in range(int(k) + 1):
-        train = scored.filter(F.col("fold") != f)
-        test = scored.filter(F.col("fold") == f)
-        model = candidate(name, train.count(), seed).fit(train)
-        f1s.append(positive_f1(model.transform(test)))
-    mean = sum(f1s) / len(f1s)
-    std = math.sqrt(sum((x - mean) ** 2 for x in f1s) / len(f1s))
-    return mean, std, len(f1s)
-
-
-def select_model(data: DataFrame, folds: DataFrame, mode: str, label: str, seed: int = 42) -> Choice:
-    """Cross-validate the three candidates; the best mean positive-class F1 wins (earlier on ties).
-
-    The winner is refitted on all rows.  A candidate whose fit fails is skipped.
-    """
-    data = data.persist()
-    n = data.count()
-    choice = Choice(mode, label, n)
-    for name in CANDIDATES:
-        try:
-            choice.scores[name] = _cv_one(data, folds, name, n, seed)
-        except Exception:  # a learner that cannot fit this table is left out
-            continue
-    if choice.scores:
-        best = max(CANDIDATES, key=lambda c: (choice.scores.get(c, (-1.0,))[0], -CANDIDATES.index(c)))
-        choice.chosen = best
-        choice.model = candidate(best, n, seed).fit(data)
-    return choice
-
+def _fold_f1(data: DataFrame, name: str, fold: int, seed: int) -> float:
+    train = data.filter(F.col("fold") != fold)
+    test = data.filter(F.col("fold") == fold)
+    model = candidate(name, train.count(), seed).fit(train)
+    return positive_f1(model.transform(test))
 
-def fit_all(train_features: DataFrame, folds: DataFrame, seed: int = 42, workers: int = 4) -> list[Choice]:
-    """Select a model for every mode and label present in the training table."""
-    assembled = assemble(train_features).select(*ML, *K, "features", "y", "weight").persist()
-    pairs = [(r["mode"], r["label"]) for r in assembled.select(*ML).distinct().orderBy(*ML).collect()]
 
-    def run(pair):
-        mode, label = pair
-        data = assembled.filter((F.col("mode") == mode) & (F.col("label") == label))
-        fl = folds.filter((F.col("mode") == mode) & (F.col("label") == label)).select(*K, "fold")
-        return select_model(data, fl, mode, label, seed)
+def select_models(data: DataFrame, pairs: list[tuple[str, str]], n_folds: dict, seed: int = 42,
+                  workers: int = 8) -> list[Choice]:
+    """Cross-validate the three candidates for every mode and label; refit each winner on all rows.
 
+    ``data`` holds assembled rows with ``mode``, ``label`` and ``fold``.  Every
+    (mode, label, candidate, fold) fit is an independent MLlib job; they run together
+    from one thread pool.  The best mean positive-class F1 wins, the earlier candidate
+    on ties; a candidate with a failing fit is skipped.
+    """
+    subsets = {p: data.filter((F.col("mode") == p[0]) & (F.col("label") == p[1])).persist() for p in pairs}
+    choices = {p: Choice(p[0], p[1], subsets[p].count()) for p in pairs}
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        return list(pool.map(run, pairs))
+        futures = {
+            (p, name, f): pool.submit(_fold_f1, subsets[p], name, f, seed)
+            for p in pairs for name in CANDIDATES for f in range(n_folds[p])
+        }
+        for p in pairs:
+            for name in CANDIDATES:
+                try:
+                    f1s = [futures[(p, name, f)].result() for f in range(n_folds[p])]
+                except Exception:  # a learner that cannot fit this table is left out
+                    continue
+                mean = sum(f1s) / len(f1s)
+                std = math.sqrt(sum((x - mean) ** 2 for x in f1s) / len(f1s))
+                choices[p].scores[name] = (mean, std, len(f1s))
+        refits = {}
+        for p, c in choices.items():
+            if c.scores:
+                c.chosen = max(CANDIDATES, key=lambda n: (c.scores.get(n, (-1.0,))[0], -CANDIDATES.index(n)))
+                refits[p] = pool.submit(lambda d, n, k: candidate(n, k, seed).fit(d), subsets[p], c.chosen, c.n)
+        for p, fut in refits.items():
+            choices[p].model = fut.result()
+    return [choices[p] for p in pairs]
+
+
+def fit_all(train_features: DataFrame, folds: DataFrame, seed: int = 42, workers: int = 8) -> list[Choice]:
+    """Select a model for every mode and label present in the training table."""
+    assembled = assemble(train_features).select(*ML, *K, "features", "y", "weight").join(folds, [*ML, *K])
+    sizes = folds.groupBy(*ML).agg(F.max("fold").alias("k")).orderBy(*ML).collect()
+    pairs = [(r["mode"], r["label"]) for r in sizes]
+    n_folds = {(r["mode"], r["label"]): int(r["k"]) + 1 for r in sizes}
+    return select_models(assembled, pairs, n_folds, seed, workers)
 
 
 def selection_table(spark: SparkSession, choices: list[Choice]) -> DataFrame:

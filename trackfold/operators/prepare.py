@@ -30,7 +30,7 @@ def split_pose_frames(poses: DataFrame, truth_frame: str, est_frame: str) -> Dat
     )
 
 
-def align_poses(frames: DataFrame, shortest_arc: bool = False) -> DataFrame:
+def align_poses(frames: DataFrame, shortest_arc: bool = False, count_col: str | None = None) -> DataFrame:
     """Two-sided as-of join of every estimate with the truth before and after it.
 
     Both roles share one table ordered by time with truth first on ties; the last
@@ -79,10 +79,13 @@ def align_poses(frames: DataFrame, shortest_arc: bool = False) -> DataFrame:
         "n_truth",
     )
     est = est.withColumn("n_est", F.count(F.lit(1)).over(whole))
-    return est.filter((F.col("n_truth") >= 2) & (F.col("n_est") >= 2)).select(*ALIGNED_COLUMNS)
+    kept = est.filter((F.col("n_truth") >= 2) & (F.col("n_est") >= 2))
+    if count_col:
+        return kept.select(*ALIGNED_COLUMNS, F.col("n_est").alias(count_col))
+    return kept.select(*ALIGNED_COLUMNS)
 
 
-def trim_idle(aligned: DataFrame, v: float = 0.01, zero_dt: float = 1e-6) -> DataFrame:
+def trim_idle(aligned: DataFrame, v: float = 0.01, zero_dt: float = 1e-6, keep: tuple = ()) -> DataFrame:
     """Keep each run from its first through its last sample moving faster than ``v``.
 
     Speed is a backward difference of the estimate; the first row borrows the second
@@ -99,12 +102,37 @@ def trim_idle(aligned: DataFrame, v: float = 0.01, zero_dt: float = 1e-6) -> Dat
         .withColumn("last_move", F.max(moving).over(whole))
         .withColumn("n", F.count(F.lit(1)).over(whole))
     )
-    keep = (
+    keep_rows = (
         (F.col("n") < 3)
         | F.col("first_move").isNull()
         | ((F.col("t") >= F.col("first_move")) & (F.col("t") <= F.col("last_move")))
     )
-    return df.filter(keep).select(*ALIGNED_COLUMNS)
+    return df.filter(keep_rows).select(*ALIGNED_COLUMNS, *keep)
+
+
+def validate_from_counts(runs: DataFrame, line_counts: DataFrame, sample_counts: DataFrame,
+                         min_aligned: int = 10, min_trimmed: int = 5) -> DataFrame:
+    """Validity verdict from per-run counts: ``n_lines`` (distinct pose lines, quarantined included)
+    and ``n_aligned`` / ``n_trimmed``."""
+    df = (
+        runs.select(*K, "has_poses")
+        .join(line_counts, K, "left")
+        .join(sample_counts, K, "left")
+        .fillna(0, ["n_lines", "n_aligned", "n_trimmed"])
+    )
+    reason = (
+        F.when(~F.col("has_poses"), F.lit("Missing poses.csv"))
+        .when(F.col("n_lines") == 0, F.lit("Empty poses.csv"))
+        .when(F.col("n_aligned") < min_aligned, F.lit("Sync failed"))
+        .when(F.col("n_trimmed") < min_trimmed, F.lit("Too few points after filtering"))
+    )
+    return df.select(
+        *K,
+        reason.isNull().alias("valid"),
+        reason.alias("reason"),
+        F.col("n_aligned").cast("bigint").alias("n_aligned"),
+        F.col("n_trimmed").cast("bigint").alias("n_trimmed"),
+    )
 
 
 def validate_runs(

@@ -61,6 +61,13 @@ class Fleet:
             self.runs.select(*K), K, "left_semi"
         )
 
+    @cached_property
+    def pose_keys(self) -> DataFrame:
+        """Run key and line of every pose row (copies and quarantined rows included)."""
+        return poses_src.pose_line_keys(self.raw("poses"), self.settings.root).join(
+            self.runs.select(*K), K, "left_semi"
+        )
+
     @cached_property
     def poses(self) -> DataFrame:
         return self.pose_lines.filter("finite").select(
@@ -104,12 +111,27 @@ class Fleet:
         s = self.settings
         return prepare.trim_idle(self.aligned, s.idle_speed, s.zero_dt)
 
+    @cached_property
+    def samples_all(self) -> DataFrame:
+        """Trimmed samples of every aligned run with errors, speeds and the run's aligned count.
+
+        Alignment, trimming and the per-sample windows run in one pass over the
+        run-partitioned pose table; the result is staged, and validity, metrics and
+        detectors all read it.
+        """
+        s = self.settings
+        aligned = prepare.align_poses(self.frames, count_col="n_aligned")
+        trimmed = prepare.trim_idle(aligned, s.idle_speed, s.zero_dt, keep=("n_aligned",))
+        return self._stage(metrics.samples(trimmed, s.zero_dt, keep=("n_aligned",)))
+
     @cached_property
     def validity(self) -> DataFrame:
         s = self.settings
-        return self._stage(
-            prepare.validate_runs(self.runs, self.pose_lines, self.aligned, self.trimmed, s.min_aligned, s.min_trimmed)
+        lines = self.pose_keys.groupBy(*K).agg(F.count_distinct("line").alias("n_lines"))
+        counts = self.samples_all.groupBy(*K).agg(
+            F.max("n_aligned").alias("n_aligned"), F.count(F.lit(1)).alias("n_trimmed")
         )
+        return self._stage(prepare.validate_from_counts(self.runs, lines, counts, s.min_aligned, s.min_trimmed))
 
     @cached_property
     def valid_runs(self) -> DataFrame:
@@ -117,10 +139,8 @@ class Fleet:
 
     @cached_property
     def samples(self) -> DataFrame:
-        """Trimmed samples of valid runs with errors and speeds, materialised once."""
-        s = self.settings
-        trimmed_valid = self.trimmed.join(self.valid_runs, K, "left_semi")
-        return self._stage(metrics.samples(trimmed_valid, s.zero_dt))
+        """Trimmed samples of valid runs with errors and speeds."""
+        return self.samples_all.join(self.valid_runs, K, "left_semi").drop("n_aligned")
 
     # ---- metrics -------------------------------------------------------------
     @cached_property

@@ -28,7 +28,7 @@ OUTLIER_COLUMN = "isolation_forest"
 class Training:
     """Everything the training job fits, for one fleet."""
 
-    def __init__(self, fleet: Fleet, with_outlier_label: bool = False, workers: int = 4):
+    def __init__(self, fleet: Fleet, with_outlier_label: bool = False, workers: int = 8):
         self.fleet = fleet
         self.spark = fleet.spark
         self.s = fleet.settings

@@ -38,6 +38,13 @@ def keyed_pose_lines(poses_raw: DataFrame, root: str) -> DataFrame:
     return rows.withColumn("reason", reason).withColumn("finite", F.col("reason").isNull())
 
 
+def pose_line_keys(poses_raw: DataFrame, root: str) -> DataFrame:
+    """Run key and line of every raw pose row, for counting lines without de-duplicating rows."""
+    return run_file_rows(poses_raw.select("path", "line"), root, "poses.csv").filter(
+        F.col("scenario").isNotNull() & F.col("run_id").isNotNull()
+    ).select("scenario", "run_id", "line")
+
+
 def read_poses(poses_raw: DataFrame, root: str) -> DataFrame:
     """Clean pose rows: one per distinct line whose time, x, y and yaw are all finite."""
     lines = keyed_pose_lines(poses_raw, root)
