@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.config import METRIC_COLUMNS
 from trackfold.functions.angles import angle_gap
 from trackfold.functions.numeric import hypot, is_finite, nonzero_dt
+from trackfold.functions.sequences import SEG, default_pin, segmented, with_neighbours
 
 K = ["scenario", "run_id"]
 
@@ -28,44 +31,47 @@ def kinematics(trimmed: DataFrame, zero_dt: float = 1e-6) -> DataFrame:
     Raw values are null on each run's first row; the padded columns copy the second
     row there.
     """
-    order = Window.partitionBy(*K).orderBy("t")
-    dt = nonzero_dt(F.col("t") - F.lag("t").over(order), zero_dt)
-    df = trimmed.withColumn("dt", dt)
-    df = df.withColumn(
-        "linear_vel_raw",
-        hypot(F.col("est_x") - F.lag("est_x").over(order), F.col("est_y") - F.lag("est_y").over(order)) / F.col("dt"),
-    ).withColumn("angular_vel_raw", angle_gap(F.col("est_yaw"), F.lag("est_yaw").over(order)) / F.col("dt"))
-    df = df.withColumn("linear_vel", F.coalesce(F.col("linear_vel_raw"), F.lead("linear_vel_raw").over(order)))
-    df = df.withColumn("angular_vel", F.coalesce(F.col("angular_vel_raw"), F.lead("angular_vel_raw").over(order)))
-    return df.select(*K, "t", "dt", "linear_vel_raw", "angular_vel_raw", "linear_vel", "angular_vel")
+    return samples(trimmed, zero_dt).select(*K, "t", "dt", "linear_vel_raw", "angular_vel_raw", "linear_vel",
+                                            "angular_vel")
 
 
-def samples(trimmed: DataFrame, zero_dt: float = 1e-6, keep: tuple = ()) -> DataFrame:
+def samples(trimmed: DataFrame, zero_dt: float = 1e-6, keep: tuple = (),
+            pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every trimmed sample with positions, errors and speeds in one row.
 
-    Errors and speeds come from one projection and one window pass over the
-    run-partitioned trimmed table, so no join is needed.
+    The previous two and the next sample of each row come through one segment
+    summary (``with_neighbours``), so a long run spans many tasks and no per-row
+    join is needed.  The segment column is kept for later order-dependent work.
     """
-    order = Window.partitionBy(*K).orderBy("t")
-    dt = nonzero_dt(F.col("t") - F.lag("t").over(order), zero_dt)
-    df = trimmed.withColumn("dt", dt)
-    df = df.withColumns(
-        {
-            "pos_error": hypot(F.col("est_x") - F.col("gt_x"), F.col("est_y") - F.col("gt_y")),
-            "yaw_error": angle_gap(F.col("est_yaw"), F.col("gt_yaw")),
-            "est_step": hypot(F.col("est_x") - F.lag("est_x").over(order), F.col("est_y") - F.lag("est_y").over(order)),
-            "gt_step": hypot(F.col("gt_x") - F.lag("gt_x").over(order), F.col("gt_y") - F.lag("gt_y").over(order)),
-            "angular_vel_raw": angle_gap(F.col("est_yaw"), F.lag("est_yaw").over(order)) / F.col("dt"),
-        }
-    )
-    df = df.withColumn("linear_vel_raw", F.col("est_step") / F.col("dt"))
+    df = segmented(trimmed, K, ["t"], pin or default_pin)
+    df = with_neighbours(df, K, "t", ["t", "est_x", "est_y", "est_yaw", "gt_x", "gt_y"], lags=2, leads=1,
+                         prefix="_")
+
+    def c(name: str):
+        return F.col(name)
+
+    dt = nonzero_dt(c("t") - c("_prev1_t"), zero_dt)
+    dt_before = nonzero_dt(c("_prev1_t") - c("_prev2_t"), zero_dt)
+    dt_after = nonzero_dt(c("_next1_t") - c("t"), zero_dt)
+    est_step = hypot(c("est_x") - c("_prev1_est_x"), c("est_y") - c("_prev1_est_y"))
+    w_raw = angle_gap(c("est_yaw"), c("_prev1_est_yaw")) / dt
+    w_before = angle_gap(c("_prev1_est_yaw"), c("_prev2_est_yaw")) / dt_before
+    v_after = hypot(c("_next1_est_x") - c("est_x"), c("_next1_est_y") - c("est_y")) / dt_after
+    w_after = angle_gap(c("_next1_est_yaw"), c("est_yaw")) / dt_after
     df = df.withColumns(
         {
-            "linear_vel": F.coalesce(F.col("linear_vel_raw"), F.lead("linear_vel_raw").over(order)),
-            "angular_vel": F.coalesce(F.col("angular_vel_raw"), F.lead("angular_vel_raw").over(order)),
+            "dt": dt,
+            "pos_error": hypot(c("est_x") - c("gt_x"), c("est_y") - c("gt_y")),
+            "yaw_error": angle_gap(c("est_yaw"), c("gt_yaw")),
+            "est_step": est_step,
+            "gt_step": hypot(c("gt_x") - c("_prev1_gt_x"), c("gt_y") - c("_prev1_gt_y")),
+            "angular_vel_raw": w_raw,
+            "linear_vel_raw": est_step / dt,
+            # the first row of a run borrows the second row's speeds
+            "linear_vel": F.coalesce(est_step / dt, F.when(c("_prev1_t").isNull(), v_after)),
+            "angular_vel": F.coalesce(w_raw, F.when(c("_prev1_t").isNull(), w_after)),
             # smoothness term: change of raw turning rate over the earlier interval
-            "smooth_term": F.abs(F.col("angular_vel_raw") - F.lag("angular_vel_raw").over(order))
-            / F.lag("dt").over(order),
+            "smooth_term": F.abs(w_raw - w_before) / dt_before,
         }
     )
     return df.select(
@@ -87,6 +93,7 @@ def samples(trimmed: DataFrame, zero_dt: float = 1e-6, keep: tuple = ()) -> Data
         "linear_vel",
         "angular_vel",
         "smooth_term",
+        SEG,
         *keep,
     )
 

@@ -1,17 +1,20 @@
 """Run preparation: frame split, as-of alignment with ground truth, idle trimming, validity.
 
-All per-sample windows are partitioned by the run key, so one hash exchange on
-``(scenario, run_id)`` serves deduplication, alignment, trimming and the metrics.
+Per-sample windows run over segments of each run (``functions/sequences.py``), so a
+run holding a large share of the fleet's samples is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.config import Settings
 from trackfold.functions.angles import wrap_angle
 from trackfold.functions.numeric import hypot, nonzero_dt
+from trackfold.functions.sequences import SEG, default_pin, run_totals, segmented, with_neighbours, within
 
 K = ["scenario", "run_id"]
 ALIGNED_COLUMNS = ["scenario", "run_id", "t", "est_x", "est_y", "est_yaw", "gt_x", "gt_y", "gt_yaw"]
@@ -30,30 +33,46 @@ def split_pose_frames(poses: DataFrame, truth_frame: str, est_frame: str) -> Dat
     )
 
 
-def align_poses(frames: DataFrame, shortest_arc: bool = False, count_col: str | None = None) -> DataFrame:
+def align_poses(frames: DataFrame, shortest_arc: bool = False, count_col: str | None = None,
+                pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Two-sided as-of join of every estimate with the truth before and after it.
 
-    Both roles share one table ordered by time with truth first on ties; the last
-    truth seen in an ascending running window is the one at or before the estimate,
-    and the last seen in a descending window the one at or after it.  Truth is then
-    linearly interpolated in time.  With ``shortest_arc`` the heading is interpolated
-    along the shorter arc instead of as a plain number.
+    Both roles share one table ordered by time with truth first on ties, cut into
+    segments so a long run spans many tasks.  The last truth seen walking forward is
+    the one at or before the estimate, the last seen walking backward the one at or
+    after it; a segment without one takes it from the nearest earlier (later)
+    segment through a per-segment summary.  Truth is then linearly interpolated in
+    time.  With ``shortest_arc`` the heading is interpolated along the shorter arc
+    instead of as a plain number.  The result keeps the segment column.
     """
     tie = F.when(F.col("role") == "gt", F.lit(0)).otherwise(F.lit(1))
-    df = frames.withColumn("tie", tie)
-    up = Window.partitionBy(*K).orderBy(F.col("t").asc(), F.col("tie").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    df = segmented(frames.withColumn("tie", tie), K, ["t", "tie"], pin or default_pin)
+    truth = F.when(F.col("role") == "gt", F.struct("t", "x", "y", "yaw"))
+    df = df.withColumn("_truth", truth)
+    up = within(K, F.col("t").asc(), F.col("tie").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = within(K, F.col("t").desc(), F.col("tie").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("prev", F.last("_truth", ignorenulls=True).over(up)).withColumn(
+        "next", F.last("_truth", ignorenulls=True).over(down)
     )
-    down = Window.partitionBy(*K).orderBy(F.col("t").desc(), F.col("tie").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    # one row per (run, segment): its last and first truth and truth count, with what the
+    # neighbouring segments carry in
+    summary = df.groupBy(*K, SEG).agg(
+        F.max("_truth").alias("_last"), F.min("_truth").alias("_first"), F.count("_truth").alias("_n_gt")
     )
-    truth = F.when(F.col("role") == "gt", F.struct("t", "x", "y", "yaw"))
-    df = df.withColumn("prev", F.last(truth, ignorenulls=True).over(up)).withColumn(
-        "next", F.last(truth, ignorenulls=True).over(down)
+    across = Window.partitionBy(*K).orderBy(SEG)
+    summary = summary.select(
+        *K,
+        SEG,
+        F.last("_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_prev"),
+        F.first("_first", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"),
+        F.sum("_n_gt").over(Window.partitionBy(*K)).alias("n_truth"),
     )
-    whole = Window.partitionBy(*K)
-    df = df.withColumn("n_truth", F.count(F.when(F.col("role") == "gt", 1)).over(whole))
-    est = df.filter((F.col("role") == "est") & F.col("prev").isNotNull() & F.col("next").isNotNull())
+    df = df.filter(F.col("role") == "est").join(summary, [*K, SEG], "left")
+    prev = F.coalesce(F.col("prev"), F.col("_carry_prev"))
+    # truth at the estimate's own time is both its previous and its next truth
+    nxt = F.when(prev["t"] == F.col("t"), prev).otherwise(F.coalesce(F.col("next"), F.col("_carry_next")))
+    est = df.withColumn("prev", prev).withColumn("next", nxt)
+    est = est.filter(F.col("prev").isNotNull() & F.col("next").isNotNull())
     span = F.col("next.t") - F.col("prev.t")
     w = F.when(span > 0, (F.col("t") - F.col("prev.t")) / span).otherwise(F.lit(0.0))
 
@@ -69,6 +88,7 @@ def align_poses(frames: DataFrame, shortest_arc: bool = False, count_col: str |
         gt_yaw = lerp("yaw")
     est = est.select(
         *K,
+        SEG,
         "t",
         F.col("x").alias("est_x"),
         F.col("y").alias("est_y"),
@@ -78,36 +98,38 @@ def align_poses(frames: DataFrame, shortest_arc: bool = False, count_col: str |
         wrap_angle(gt_yaw).alias("gt_yaw"),
         "n_truth",
     )
-    est = est.withColumn("n_est", F.count(F.lit(1)).over(whole))
+    est = run_totals(est, K, {"n_est": ("count", F.lit(1))})
     kept = est.filter((F.col("n_truth") >= 2) & (F.col("n_est") >= 2))
     if count_col:
-        return kept.select(*ALIGNED_COLUMNS, F.col("n_est").alias(count_col))
-    return kept.select(*ALIGNED_COLUMNS)
+        return kept.select(*ALIGNED_COLUMNS, SEG, F.col("n_est").alias(count_col))
+    return kept.select(*ALIGNED_COLUMNS, SEG)
 
 
-def trim_idle(aligned: DataFrame, v: float = 0.01, zero_dt: float = 1e-6, keep: tuple = ()) -> DataFrame:
+def trim_idle(aligned: DataFrame, v: float = 0.01, zero_dt: float = 1e-6, keep: tuple = (),
+              pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Keep each run from its first through its last sample moving faster than ``v``.
 
     Speed is a backward difference of the estimate; the first row borrows the second
-    row's speed.  Runs with under 3 rows or without motion stay whole.
+    row's speed.  Runs with under 3 rows or without motion stay whole.  Neighbouring
+    rows and the run-wide first and last moving times come through segment summaries.
     """
-    order = Window.partitionBy(*K).orderBy("t")
-    whole = Window.partitionBy(*K)
-    step = hypot(F.col("est_x") - F.lag("est_x").over(order), F.col("est_y") - F.lag("est_y").over(order))
-    df = aligned.withColumn("speed", step / nonzero_dt(F.col("t") - F.lag("t").over(order), zero_dt))
-    df = df.withColumn("speed", F.coalesce(F.col("speed"), F.lead("speed").over(order)))
-    moving = F.when(F.col("speed") > v, F.col("t"))
-    df = (
-        df.withColumn("first_move", F.min(moving).over(whole))
-        .withColumn("last_move", F.max(moving).over(whole))
-        .withColumn("n", F.count(F.lit(1)).over(whole))
+    df = segmented(aligned, K, ["t"], pin or default_pin)
+    df = with_neighbours(df, K, "t", ["t", "est_x", "est_y"], lags=1, leads=1, prefix="_")
+    back = hypot(F.col("est_x") - F.col("_prev1_est_x"), F.col("est_y") - F.col("_prev1_est_y")) / nonzero_dt(
+        F.col("t") - F.col("_prev1_t"), zero_dt
     )
+    ahead = hypot(F.col("_next1_est_x") - F.col("est_x"), F.col("_next1_est_y") - F.col("est_y")) / nonzero_dt(
+        F.col("_next1_t") - F.col("t"), zero_dt
+    )
+    df = df.withColumn("speed", F.coalesce(back, F.when(F.col("_prev1_t").isNull(), ahead)))
+    moving = F.when(F.col("speed") > v, F.col("t"))
+    df = run_totals(df, K, {"first_move": ("min", moving), "last_move": ("max", moving), "n": ("count", F.lit(1))})
     keep_rows = (
         (F.col("n") < 3)
         | F.col("first_move").isNull()
         | ((F.col("t") >= F.col("first_move")) & (F.col("t") <= F.col("last_move")))
     )
-    return df.filter(keep_rows).select(*ALIGNED_COLUMNS, *keep)
+    return df.filter(keep_rows).select(*ALIGNED_COLUMNS, SEG, *keep)
 
 
 def validate_from_counts(runs: DataFrame, line_counts: DataFrame, sample_counts: DataFrame,

@@ -45,6 +45,10 @@ class Fleet:
     def _stage(self, df: DataFrame) -> DataFrame:
         return stage(df) if self.materialize else df
 
+    def _pin(self, df: DataFrame) -> DataFrame:
+        """Fix a segmented table so every reader sees the same segments."""
+        return stage(df, reliable=self.materialize)
+
     # ---- sources -------------------------------------------------------------
     @cached_property
     def runs(self) -> DataFrame:
@@ -104,7 +108,7 @@ class Fleet:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return prepare.align_poses(self.frames)
+        return prepare.align_poses(self.frames, pin=self._pin)
 
     @cached_property
     def trimmed(self) -> DataFrame:
@@ -115,12 +119,13 @@ class Fleet:
     def samples_all(self) -> DataFrame:
         """Trimmed samples of every aligned run with errors, speeds and the run's aligned count.
 
-        Alignment, trimming and the per-sample windows run in one pass over the
-        run-partitioned pose table; the result is staged, and validity, metrics and
-        detectors all read it.
+        The frame table is cut into segments of each run once (pinned, so that all
+        readers agree on them); alignment, trimming and the per-sample values run per
+        segment, and the result is staged with its segment column, which validity,
+        metrics, detectors and the early window all reuse.
         """
         s = self.settings
-        aligned = prepare.align_poses(self.frames, count_col="n_aligned")
+        aligned = prepare.align_poses(self.frames, count_col="n_aligned", pin=self._pin)
         trimmed = prepare.trim_idle(aligned, s.idle_speed, s.zero_dt, keep=("n_aligned",))
         return self._stage(metrics.samples(trimmed, s.zero_dt, keep=("n_aligned",)))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfold.config import Settings
+from trackfold.functions.sequences import SEG
 from trackfold.operators import detect, metrics, prepare
 from trackfold.plans.fleet import Fleet
 from trackfold.sources import behaviors as behaviors_src
@@ -112,12 +113,12 @@ def split_pose_frames(spark: SparkSession, data_dir: str, settings: Settings | N
 
 def align_poses(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Estimates paired with ground truth interpolated at their time."""
-    return _fleet(spark, data_dir, settings).aligned
+    return _fleet(spark, data_dir, settings).aligned.drop(SEG)
 
 
 def trim_idle(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Aligned samples without the idle start and end of each run."""
-    return _fleet(spark, data_dir, settings).trimmed
+    return _fleet(spark, data_dir, settings).trimmed.drop(SEG)
 
 
 def validate_runs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

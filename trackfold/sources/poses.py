@@ -15,8 +15,8 @@ _FINITE_FIELDS = (("timestamp", "t"), ("position_x", "x"), ("position_y", "y"),
 def keyed_pose_lines(poses_raw: DataFrame, root: str) -> DataFrame:
     """Distinct ``(run, line)`` pose rows with a ``finite`` flag and a quarantine reason.
 
-    The table is hash-partitioned by run once; copy removal and every later per-run
-    window reuse that partitioning, so the pose log crosses the network once.
+    Copies are removed by grouping on ``(run, line)``: map-side combining collapses
+    repeated deliveries before the shuffle, and no run is gathered into one task.
     """
     rows = (
         run_file_rows(
@@ -27,7 +27,6 @@ def keyed_pose_lines(poses_raw: DataFrame, root: str) -> DataFrame:
             "poses.csv",
         )
         .filter(F.col("scenario").isNotNull() & F.col("run_id").isNotNull())
-        .repartition("scenario", "run_id")
         .dropDuplicates(["scenario", "run_id", "line"])
     )
     reason = None
