@@ -140,28 +140,3 @@ def with_running(df: DataFrame, keys: list[str], order: list[str | Column], name
     else:
         total = F.least(local, F.col("_carry"))
     return tagged.join(summary, [*keys, SEG], "left").withColumn(name, total).drop("_v", "_carry")
-
-
-def with_last_seen(df: DataFrame, keys: list[str], order: list[Column], name: str, value: Column,
-                   forward: bool = True) -> DataFrame:
-    """Add ``name`` = the last non-null ``value`` met walking each key in ``order`` up to the row.
-
-    ``forward`` says that ``order`` runs with segment order (earlier segments come
-    first); otherwise it runs against it, as for "the first value at or after".
-    ``value`` must be a struct led by the order column, so that the newest value of a
-    segment in walking order is its largest (forward) or smallest (backward).
-    """
-    running = within(keys, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = df.withColumn("_v", value)
-    summary = tagged.groupBy(*keys, SEG).agg((F.max if forward else F.min)("_v").alias("_seg_v"))
-    if forward:
-        carry = F.last("_seg_v", ignorenulls=True).over(_across(keys).rowsBetween(Window.unboundedPreceding, -1))
-    else:
-        carry = F.first("_seg_v", ignorenulls=True).over(_across(keys).rowsBetween(1, Window.unboundedFollowing))
-    summary = summary.select(*keys, SEG, carry.alias("_carry"))
-    local = F.last("_v", ignorenulls=True).over(running)
-    return (
-        tagged.join(summary, [*keys, SEG], "left")
-        .withColumn(name, F.coalesce(local, F.col("_carry")))
-        .drop("_v", "_carry")
-    )

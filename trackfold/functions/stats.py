@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackfold.functions.sequences import default_pin, run_totals, segmented, with_running
+
 
-def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "median",
+                 pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Exact median of ``value`` per key (mean of the middle two for an even count).
 
-    Ranks come from a sorted window, which spills to disk, instead of buffering every
-    value of a group in memory as a percentile aggregate would.
+    Values are range-partitioned on ``(key, value)`` so a large group spans many
+    tasks; each value's rank is its running count in value order, carried across
+    segments, and only the one or two middle rows reach the final aggregate.
     """
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = (
-        df.select(*keys, value)
-        .filter(F.col(value).isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    )
+    vals = segmented(df.select(*keys, value).filter(F.col(value).isNotNull()), keys, [value], pin or default_pin)
+    ranked = run_totals(with_running(vals, keys, [value], "_rn", "count", F.lit(1)), keys,
+                        {"_n": ("count", F.lit(1))})
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.ceil((F.col("_n") + 1) / 2)
     return (

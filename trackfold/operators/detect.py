@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfold.config import OUTLIER_METRICS, RULE_LABELS
+from trackfold.functions.sequences import SEG, default_pin, segmented, with_neighbours, with_running
 
 K = ["scenario", "run_id"]
 
@@ -20,40 +23,45 @@ def flag_no_initiation(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def flag_error_spike(samples_df: DataFrame, baseline: DataFrame, sigma: float = 3.0, k: int = 3) -> DataFrame:
+def flag_error_spike(samples_df: DataFrame, baseline: DataFrame, sigma: float = 3.0, k: int = 3,
+                     pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """True when some ``k`` consecutive samples all exceed ``mean + sigma * std`` of the fleet.
 
-    The one-row baseline is read back as two numbers and inlined as a literal; a
-    sliding count over the last ``k`` rows equals ``k`` exactly where a long enough
-    streak ends.
+    The one-row baseline is read back as two numbers and inlined as a literal.  Each
+    sample's hit is added to the hits of the ``k - 1`` samples before it (taken from
+    neighbouring segments near a segment's edge); the sum equals ``k`` exactly where a
+    long enough streak ends.
     """
     row = baseline.first()
     if row is None or row["mean_pos_error"] is None:
         limit = F.lit(None).cast("double")
     else:
         limit = F.lit(float(row["mean_pos_error"]) + sigma * float(row["std_pos_error"] or 0.0))
-    order = Window.partitionBy(*K).orderBy("t").rowsBetween(1 - k, Window.currentRow)
     hit = F.when(F.col("pos_error") > limit, 1).otherwise(0)
-    df = samples_df.select(*K, "t", "pos_error").withColumn("streak", F.sum(hit).over(order))
-    return df.groupBy(*K).agg(F.coalesce(F.max(F.col("streak") >= k), F.lit(False)).alias("position_error_spike"))
+    df = segmented(samples_df, K, ["t"], pin or default_pin).select(*K, SEG, "t", hit.alias("hit"))
+    if k > 1:
+        df = with_neighbours(df, K, "t", ["hit"], lags=k - 1, prefix="_")
+    streak = F.col("hit")
+    for j in range(1, k):
+        streak = streak + F.coalesce(F.col(f"_prev{j}_hit"), F.lit(0))
+    return df.groupBy(*K).agg(F.coalesce(F.max(streak >= k), F.lit(False)).alias("position_error_spike"))
 
 
-def flag_stuck(samples_df: DataFrame, v: float = 0.01, secs: float = 5.0) -> DataFrame:
+def flag_stuck(samples_df: DataFrame, v: float = 0.01, secs: float = 5.0,
+               pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """True when a slow episode lasts longer than ``secs``.
 
     An episode runs from its first slow sample to the first non-slow sample after it
-    (gaps and islands: the start time is carried forward by a running max, and the
-    episode is measured on its closing row).  Episodes still open at the end are ignored.
+    (gaps and islands: the start time is carried forward by a running max, across
+    segments through their summary, and the episode is measured on its closing row).
+    Episodes still open at the end are ignored.
     """
-    order = Window.partitionBy(*K).orderBy("t")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slow = F.coalesce(F.col("linear_vel") < v, F.lit(False))
-    df = samples_df.select(*K, "t", "linear_vel").withColumn("slow", slow)
-    prev_slow = F.coalesce(F.lag("slow").over(order), F.lit(False))
-    df = df.withColumn("prev_slow", prev_slow)
-    df = df.withColumn(
-        "episode_start", F.max(F.when(F.col("slow") & ~F.col("prev_slow"), F.col("t"))).over(running)
-    )
+    df = segmented(samples_df, K, ["t"], pin or default_pin).select(*K, SEG, "t", slow.alias("slow"))
+    df = with_neighbours(df, K, "t", ["slow"], lags=1, prefix="_")
+    df = df.withColumn("prev_slow", F.coalesce(F.col("_prev1_slow"), F.lit(False)))
+    start = F.when(F.col("slow") & ~F.col("prev_slow"), F.col("t"))
+    df = with_running(df, K, ["t"], "episode_start", "max", start)
     closing = ~F.col("slow") & F.col("prev_slow")
     long_episode = closing & ((F.col("t") - F.col("episode_start")) > secs)
     return df.groupBy(*K).agg(F.coalesce(F.max(long_episode), F.lit(False)).alias("stuck"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.config import EARLY_FEATURES, RULE_LABELS
 from trackfold.functions.numeric import hypot, is_finite, nonzero_dt
+from trackfold.functions.sequences import SEG, default_pin, run_totals, segmented, with_neighbours, with_running
 from trackfold.functions.stats import correlation_p_value, exact_median, rank_quality
 
 K = ["scenario", "run_id"]
@@ -14,34 +17,34 @@ WINDOW_COLUMNS = ["scenario", "run_id", "t", "pos_error", "yaw_error", "linear_v
                   "est_x", "est_y", "gt_x", "gt_y"]
 
 
-def early_window(samples: DataFrame, fraction: float = 0.3, min_samples: int = 5) -> DataFrame:
+def early_window(samples: DataFrame, fraction: float = 0.3, min_samples: int = 5,
+                 pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The opening ``fraction`` of every run's duration (at least 3 samples).
 
-    Runs with under ``min_samples`` samples or no duration give no rows.  All counts
-    are windows over the run partition, so no shuffle is added to ``samples``.
+    Runs with under ``min_samples`` samples or no duration give no rows.  Run-wide
+    times and counts and each sample's position come from segment summaries, so a
+    long run spans many tasks.  The segment column is kept.
     """
-    whole = Window.partitionBy(*K)
-    order = Window.partitionBy(*K).orderBy("t")
-    df = samples.select(*WINDOW_COLUMNS).withColumns(
-        {"t0": F.min("t").over(whole), "tN": F.max("t").over(whole), "n": F.count(F.lit(1)).over(whole)}
-    )
+    df = segmented(samples, K, ["t"], pin or default_pin).select(*WINDOW_COLUMNS, SEG)
+    df = run_totals(df, K, {"t0": ("min", F.col("t")), "tN": ("max", F.col("t")), "n": ("count", F.lit(1))})
     df = df.filter((F.col("n") >= min_samples) & (F.col("tN") > F.col("t0")))
     cut = F.col("t0") + fraction * (F.col("tN") - F.col("t0"))
-    df = df.withColumn("inside", F.col("t") <= cut).withColumn(
-        "n_inside", F.count_if(F.col("inside")).over(whole)
-    ).withColumn("rn", F.row_number().over(order))
+    df = df.withColumn("inside", F.col("t") <= cut)
+    df = run_totals(df, K, {"n_inside": ("sum", F.col("inside").cast("int"))})
+    df = with_running(df, K, ["t"], "rn", "count", F.lit(1))
     fallback = F.greatest(F.lit(3), F.floor(F.col("n") * fraction))
     keep = F.when(F.col("n_inside") >= 3, F.col("inside")).otherwise(F.col("rn") <= fallback)
-    return df.filter(keep).select(*WINDOW_COLUMNS)
+    return df.filter(keep).select(*WINDOW_COLUMNS, SEG)
 
 
 def early_statistics(window: DataFrame) -> DataFrame:
     """Sixteen summaries of error, speed and path over each opening window."""
-    order = Window.partitionBy(*K).orderBy("t")
-    df = window.withColumns(
+    df = with_neighbours(segmented(window, K, ["t"], default_pin), K, "t", ["est_x", "est_y", "gt_x", "gt_y"],
+                         lags=1, prefix="_")
+    df = df.withColumns(
         {
-            "est_step": hypot(F.col("est_x") - F.lag("est_x").over(order), F.col("est_y") - F.lag("est_y").over(order)),
-            "gt_step": hypot(F.col("gt_x") - F.lag("gt_x").over(order), F.col("gt_y") - F.lag("gt_y").over(order)),
+            "est_step": hypot(F.col("est_x") - F.col("_prev1_est_x"), F.col("est_y") - F.col("_prev1_est_y")),
+            "gt_step": hypot(F.col("gt_x") - F.col("_prev1_gt_x"), F.col("gt_y") - F.col("_prev1_gt_y")),
         }
     )
     agg = df.groupBy(*K).agg(
@@ -105,14 +108,15 @@ def early_trends(window: DataFrame) -> DataFrame:
 
 def early_dynamics(window: DataFrame, zero_dt: float = 1e-6, slow: float = 0.01) -> DataFrame:
     """Acceleration, turning jerk, stopping share and oscillation rate over each opening window."""
-    order = Window.partitionBy(*K).orderBy("t")
-    whole = Window.partitionBy(*K)
-    df = window.withColumns(
+    df = with_neighbours(segmented(window, K, ["t"], default_pin), K, "t", ["t", "linear_vel", "angular_vel"],
+                         lags=0, leads=1, prefix="_")
+    df = run_totals(df, K, {"_w_sum": ("sum", F.col("angular_vel")), "_w_n": ("count", F.col("angular_vel"))})
+    df = df.withColumns(
         {
-            "dt_next": nonzero_dt(F.lead("t").over(order) - F.col("t"), zero_dt),
-            "v_next": F.lead("linear_vel").over(order),
-            "w_next": F.lead("angular_vel").over(order),
-            "w_mean": F.avg("angular_vel").over(whole),
+            "dt_next": nonzero_dt(F.col("_next1_t") - F.col("t"), zero_dt),
+            "v_next": F.col("_next1_linear_vel"),
+            "w_next": F.col("_next1_angular_vel"),
+            "w_mean": F.col("_w_sum") / F.col("_w_n"),
         }
     )
     df = df.withColumns(

@@ -7,10 +7,11 @@ the runs whatever the fleet size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfold.config import RULE_LABELS
+from trackfold.functions.sequences import SEG, run_totals
 
 K = ["scenario", "run_id"]
 
@@ -184,8 +185,11 @@ def sample_trajectories(samples: DataFrame, valid_outcomes: DataFrame, n: int =
     for outcome in ("success", "failure"):
         top = valid_outcomes.filter(F.col("outcome") == outcome).orderBy("scenario", "run_id").limit(n)
         picks = top if picks is None else picks.unionByName(top)
-    w = Window.partitionBy(*K)
     df = samples.join(F.broadcast(picks), K)
+    if SEG in df.columns:
+        df = run_totals(df, K, {"_t0": ("min", F.col("t")), "_tN": ("max", F.col("t"))})
+    else:
+        df = df.join(df.groupBy(*K).agg(F.min("t").alias("_t0"), F.max("t").alias("_tN")), K)
     return df.select(
         *K,
         "outcome",
@@ -195,8 +199,8 @@ def sample_trajectories(samples: DataFrame, valid_outcomes: DataFrame, n: int =
         "gt_x",
         "gt_y",
         "pos_error",
-        (F.col("t") == F.min("t").over(w)).alias("is_start"),
-        (F.col("t") == F.max("t").over(w)).alias("is_end"),
+        (F.col("t") == F.col("_t0")).alias("is_start"),
+        (F.col("t") == F.col("_tN")).alias("is_end"),
     )
 
 

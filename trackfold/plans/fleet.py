@@ -45,7 +45,7 @@ class Fleet:
     def _stage(self, df: DataFrame) -> DataFrame:
         return stage(df) if self.materialize else df
 
-    def _pin(self, df: DataFrame) -> DataFrame:
+    def pin(self, df: DataFrame) -> DataFrame:
         """Fix a segmented table so every reader sees the same segments."""
         return stage(df, reliable=self.materialize)
 
@@ -108,7 +108,7 @@ class Fleet:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return prepare.align_poses(self.frames, pin=self._pin)
+        return prepare.align_poses(self.frames, pin=self.pin)
 
     @cached_property
     def trimmed(self) -> DataFrame:
@@ -125,7 +125,7 @@ class Fleet:
         metrics, detectors and the early window all reuse.
         """
         s = self.settings
-        aligned = prepare.align_poses(self.frames, count_col="n_aligned", pin=self._pin)
+        aligned = prepare.align_poses(self.frames, count_col="n_aligned", pin=self.pin)
         trimmed = prepare.trim_idle(aligned, s.idle_speed, s.zero_dt, keep=("n_aligned",))
         return self._stage(metrics.samples(trimmed, s.zero_dt, keep=("n_aligned",)))
 

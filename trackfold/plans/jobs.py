@@ -403,7 +403,7 @@ def scenario_features(spark: SparkSession, data_dir: str, settings: Settings | N
 # ---- early warning ---------------------------------------------------------------
 def early_window(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The opening share of every valid run's samples."""
-    return _fleet(spark, data_dir, settings).early_window
+    return _fleet(spark, data_dir, settings).early_window.drop(SEG)
 
 
 def early_statistics(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

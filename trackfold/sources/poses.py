@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfold.functions.numeric import is_finite
+from trackfold.functions.sequences import default_pin, segmented, with_running
 from trackfold.sources.runs import run_file_rows
 
 POSE_COLUMNS = ("scenario", "run_id", "seq", "frame", "t", "x", "y", "yaw")
@@ -82,21 +85,21 @@ def write_pose_tables(poses_raw: DataFrame, root: str, out_dir: str, mode: str =
     quarantine_counts(poses_raw, root).write.mode(mode).parquet(f"{out}/poses_quarantine_counts")
 
 
-def pose_quality_report(poses_raw: DataFrame, root: str, truth_frame: str, est_frame: str) -> DataFrame:
+def pose_quality_report(poses_raw: DataFrame, root: str, truth_frame: str, est_frame: str,
+                        pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Defect counts of every run's pose log.
 
     Copies, non-finite lines, foreign frames, timestamps repeated within a frame and
-    late lines (earlier in time than some earlier line of the same frame).  The log is
-    hash-partitioned by run once; all counts are per-run aggregates over it.
+    late lines (earlier in time than some earlier line of the same frame).  All counts
+    are per-run aggregates with map-side combining; the running maximum behind "late"
+    runs over segments of each (run, frame) in line order, so no run is gathered into
+    one task.
     """
-    from pyspark.sql import Window
-
-    keyed = (
-        run_file_rows(poses_raw.select("path", "line", "frame", "timestamp", "position_x", "position_y",
-                                       "orientation_yaw"), root, "poses.csv")
-        .filter(F.col("scenario").isNotNull() & F.col("run_id").isNotNull())
-        .repartition("scenario", "run_id")
-    )
+    keyed = run_file_rows(
+        poses_raw.select("path", "line", "frame", "timestamp", "position_x", "position_y", "orientation_yaw"),
+        root,
+        "poses.csv",
+    ).filter(F.col("scenario").isNotNull() & F.col("run_id").isNotNull())
     raw_counts = keyed.groupBy("scenario", "run_id").agg(F.count(F.lit(1)).alias("n_rows"))
     lines = keyed.dropDuplicates(["scenario", "run_id", "line"])
     finite = is_finite(F.col("timestamp")) & is_finite(F.col("position_x")) & is_finite(
@@ -104,11 +107,11 @@ def pose_quality_report(poses_raw: DataFrame, root: str, truth_frame: str, est_f
     lines = lines.withColumn("finite", finite).withColumn(
         "own", F.col("frame").isin(truth_frame, est_frame)
     )
-    own = lines.filter(F.col("finite") & F.col("own"))
-    earlier = Window.partitionBy("scenario", "run_id", "frame").orderBy("line").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    own = own.withColumn("late", F.coalesce(F.col("timestamp") < F.max("timestamp").over(earlier), F.lit(False)))
+    own = lines.filter(F.col("finite") & F.col("own")).select("scenario", "run_id", "frame", "line", "timestamp")
+    series = ["scenario", "run_id", "frame"]
+    own = with_running(segmented(own, series, ["line"], pin or default_pin), series, ["line"], "max_before", "max",
+                       F.col("timestamp"), include_current=False)
+    own = own.withColumn("late", F.coalesce(F.col("timestamp") < F.col("max_before"), F.lit(False)))
     own_counts = own.groupBy("scenario", "run_id").agg(
         F.count(F.lit(1)).alias("n_own"),
         F.count_distinct("frame", "timestamp").alias("n_distinct_t"),
