@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackfold.config import RULE_LABELS
 from trackfold.functions.sequences import SEG, run_totals
+from trackfold.operators.spatial import small
 
 K = ["scenario", "run_id"]
 
@@ -227,7 +228,7 @@ def fleet_error_percentiles(samples: DataFrame, categories: DataFrame, accuracy:
     pre-aggregates and only sketches cross the network; the rank error is at most
     ``n / accuracy``.
     """
-    df = samples.select(*K, "pos_error").join(F.broadcast(categories), K, "left")
+    df = samples.select(*K, "pos_error").join(small(categories), K, "left")
     agg = df.rollup("category").agg(
         F.count("pos_error").alias("n_samples"),
         F.percentile_approx("pos_error", [0.5, 0.9, 0.99], accuracy).alias("q"),
