@@ -35,6 +35,7 @@ class Fleet:
         self.settings = settings or Settings()
         self.materialize = materialize
         self.tables = dict(tables or {})
+        self._pinned: list[DataFrame] = []
 
     def raw(self, name: str) -> DataFrame:
         """A raw table: the one given at construction, else ``<data_dir>/<name>.parquet``."""
@@ -47,7 +48,15 @@ class Fleet:
 
     def pin(self, df: DataFrame) -> DataFrame:
         """Fix a segmented table so every reader sees the same segments."""
-        return stage(df, reliable=self.materialize)
+        out = stage(df, reliable=self.materialize)
+        self._pinned.append(out)
+        return out
+
+    def release(self) -> None:
+        """Drop the cached copies of pinned tables once their results are written."""
+        for df in self._pinned:
+            df.unpersist()
+        self._pinned.clear()
 
     # ---- sources -------------------------------------------------------------
     @cached_property

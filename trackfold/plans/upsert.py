@@ -36,5 +36,5 @@ def upsert_run_metrics(spark: SparkSession, existing: DataFrame, old_listing: Da
     """
     s = settings or Settings()
     touched = changed_runs(old_listing, tables["run_files"], s.root)
-    fresh = recompute(spark, tables, touched, s)
+    fresh = recompute(spark, tables, touched, s).run_metrics
     return merge_runs(existing, touched, fresh)

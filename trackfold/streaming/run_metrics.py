@@ -75,16 +75,18 @@ def merge_runs(previous: DataFrame, touched: DataFrame, fresh: DataFrame) -> Dat
     return keep.unionByName(fresh.select(*[f.name for f in METRICS_SCHEMA.fields]))
 
 
-def recompute(spark: SparkSession, tables: dict[str, DataFrame], touched: DataFrame, settings: Settings) -> DataFrame:
-    """Run metrics of the touched runs from the given raw tables (already narrowed to them)."""
+def recompute(spark: SparkSession, tables: dict[str, DataFrame], touched: DataFrame, settings: Settings):
+    """The fleet of the touched runs, from the given raw tables (already narrowed to them).
+
+    Its ``run_metrics`` are the fresh rows; call ``release`` once they are written.
+    """
     from trackfold.plans.fleet import Fleet
 
     keyed = {}
     for name, df in tables.items():
         k = with_run_key(df, settings.root).join(touched.select(*K).distinct(), K, "left_semi")
         keyed[name] = k.drop("scenario", "run_dir", "file_name", "run_id")
-    fleet = Fleet(spark, None, settings, materialize=False, tables=keyed)
-    return fleet.run_metrics
+    return Fleet(spark, None, settings, materialize=False, tables=keyed)
 
 
 def _payload_stream(stream: DataFrame, source: str, root: str) -> DataFrame:
@@ -144,9 +146,12 @@ class IncrementalRunMetrics:
             touched_paths = batch.select(F.get_json_object("payload", "$.path").alias("path")).distinct()
             touched = with_run_key(touched_paths, self.settings.root).filter(
                 F.col("scenario").isNotNull() & F.col("run_id").isNotNull()).select(*K).distinct()
-            fresh = recompute(spark, tables, touched, self.settings)
-            merged = merge_runs(latest_snapshot(spark, self.metrics_dir, before=batch_id), touched, fresh)
-            commit_snapshot(spark, merged.persist(), self.metrics_dir, batch_id)
+            fleet = recompute(spark, tables, touched, self.settings)
+            merged = merge_runs(latest_snapshot(spark, self.metrics_dir, before=batch_id), touched,
+                                fleet.run_metrics).persist()
+            commit_snapshot(spark, merged, self.metrics_dir, batch_id)
+            merged.unpersist()
+            fleet.release()
         batch.unpersist()
 
     def start(self, available_now: bool = True):
