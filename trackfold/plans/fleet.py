@@ -316,7 +316,8 @@ class Fleet:
         from trackfold.operators import early
 
         s = self.settings
-        return early.early_window(self.samples, s.early_fraction, s.early_min_samples)
+        # staged: three feature passes read it, and each would otherwise re-derive it
+        return self._stage(early.early_window(self.samples, s.early_fraction, s.early_min_samples))
 
     @cached_property
     def early_features(self) -> DataFrame:
