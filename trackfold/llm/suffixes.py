@@ -30,8 +30,8 @@ from trackfold.llm.staged import staged, table
 @dataclass(frozen=True)
 class SuffixSettings:
     length: int = 100  # bytes that must repeat; 40 or more
-    shard: int = 1 << 21  # bytes sorted at once
-    task: int = 1 << 22  # bytes merged in one task, about
+    shard: int = 1 << 18  # bytes sorted at once
+    task: int = 1 << 22  # bytes compared in one task, about
 
 
 GRAM = 32  # bytes per hash
@@ -95,21 +95,28 @@ def find_runs(docs: DataFrame, how: SuffixSettings) -> DataFrame:
     return docs.mapInArrow(run, "key long, digest long, doc_id long, start int, strings int, loops boolean")
 
 
-def sorted_shard(text: np.ndarray) -> np.ndarray:
-    """All suffixes of a shard in order, by doubling the compared length. The text is read as a ring."""
+def sorted_shard(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """All suffixes of a shard in order, by doubling the compared length. The text is read as a ring.
+
+    Also returns the blocks of suffixes that share the first ``known`` bytes, and ``known``: the
+    largest compared length that doesn't exceed ``depth``.
+    """
     n = len(text)
     ring = np.append(text, np.resize(text, 8))
     key = np.zeros(n, np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | ring[k : n + k].astype(np.uint64)
-    span = 8
+    span, blocks, known = 8, np.zeros(n, np.uint64), 0
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
+        sorted_key = key[order]
         ranks = np.empty(n, np.uint64)
-        step = np.cumsum(np.append(0, key[order[1:]] != key[order[:-1]]))
-        ranks[order] = step.astype(np.uint64)
+        step = np.cumsum(np.append(False, sorted_key[1:] != sorted_key[:-1]))
+        ranks[order] = step
+        if span <= depth:
+            blocks, known = ranks, span
         if step[-1] == n - 1 or span >= n:
-            return order
+            return order, blocks[order].astype(np.int32), known
         key = (ranks << np.uint64(32)) | np.roll(ranks, -span)
         span *= 2
 
@@ -119,28 +126,34 @@ def merged_blocks(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.
 
     A suffix is given by its place in the joined shards. Suffixes of a block share those bytes.
     """
-    orders = [sorted_shard(s) for s in shards]
+    orders, blocks, known = zip(*(sorted_shard(s, depth) for s in shards), strict=True)
     bases = np.cumsum([0, *map(len, shards)])
     before = np.concatenate([s[o - 1] for s, o in zip(shards, orders, strict=True)])  # the transforms
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
-    block = np.zeros(len(source), np.int32)
+    # Within one shard the blocks of a shorter prefix are known; several shards start from nothing.
+    block, done = (blocks[0], known[0]) if len(shards) == 1 else (np.zeros(len(source), np.int32), 0)
     place = np.arange(len(source), dtype=np.int64)
-    for _ in range(depth):
-        letters = before[place]
-        order = np.argsort(letters, kind="stable")
-        letters, block, source = letters[order], block[order], source[order]
-        new = np.append(False, (letters[1:] != letters[:-1]) | (block[1:] != block[:-1]))
-        block = np.cumsum(new, dtype=np.int32)
+    letters, order = before, np.argsort(before, kind="stable")
+    for _ in range(depth - done):
         if len(shards) > 1:
             # The interleave says which shard comes next; within a shard the order is known.
             for s in range(len(shards)):
                 place[source == s] = np.arange(bases[s], bases[s + 1])
+            letters = before[place]
+            order = np.argsort(letters, kind="stable")
+            source = source[order]
+        block, sorted_letters = block[order], letters[order]
+        new = (sorted_letters[1:] != sorted_letters[:-1]) | (block[1:] != block[:-1])
+        np.cumsum(new, out=block[1:])
+        block[0] = 0
+    for s in range(len(shards)):
+        place[source == s] = np.arange(bases[s], bases[s + 1])
     suffixes = np.concatenate([o + b for o, b in zip(orders, bases[:-1], strict=True)])[place]
     return suffixes, np.flatnonzero(np.append(True, block[1:] != block[:-1]))
 
 
 def repeats_in(pieces: list[bytes], length: int, shard: int) -> list[tuple[int, int, int]]:
-    """Spans of repeated strings in runs given in corpus order: piece, from, to."""
+    """Spans of repeated strings in runs, of which equal ones are in corpus order: piece, from, to."""
     shards, part, size = [], [], 0
     for k, piece in enumerate(pieces):
         part.append(np.append(np.frombuffer(piece, np.uint8), np.uint8(END)))
@@ -203,13 +216,24 @@ def drop_repeats(docs: DataFrame, how: SuffixSettings = SuffixSettings()) -> Dat
                 pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())]))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: dict[tuple[int, int], bytes] = {}  # in corpus order; a repeated row has the same place
+        # Rows come by key, then in corpus order. Keys are compared together until they fill a shard.
+        places, texts, size, last = [], [], 0, None
         for batch in batches:
-            _, ids, starts, texts = (c.to_pylist() for c in batch.columns)
-            rows.update(zip(zip(ids, starts, strict=True), texts, strict=True))
-        places = list(rows)
-        spans = repeats_in(list(rows.values()), length, shard) if rows else []
-        yield pa.RecordBatch.from_arrays(
+            for key, *place, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if size >= shard and key != last:
+                    yield spans_of(places, texts)
+                    places, texts, size = [], [], 0
+                if key != last or place != places[-1]:  # a repeated row has the same place
+                    places.append(place)
+                    texts.append(text)
+                    size += len(text)
+                last = key
+        if texts:
+            yield spans_of(places, texts)
+
+    def spans_of(places: list[list[int]], texts: list[bytes]) -> pa.RecordBatch:
+        spans = repeats_in(texts, length, shard)
+        return pa.RecordBatch.from_arrays(
             [pa.array([places[k][0] for k, _, _ in spans], pa.int64()),
              pa.array([places[k][1] + a for k, a, _ in spans], pa.int32()),
              pa.array([places[k][1] + b for k, _, b in spans], pa.int32())], names=["doc_id", "first", "last"])
@@ -238,7 +262,7 @@ def drop_repeats(docs: DataFrame, how: SuffixSettings = SuffixSettings()) -> Dat
     found = (
         docs.join(runs.select("doc_id", waiting.alias("runs")), "doc_id", "left")
         .mapInArrow(pieces, "key long, doc_id long, start int, piece binary")
-        .repartition(parts, "key").sortWithinPartitions("doc_id", "start")
+        .repartition(parts, "key").sortWithinPartitions("key", "doc_id", "start")
         .mapInArrow(merge, "doc_id long, first int, last int"))
     known = runs.select("doc_id", F.explode(F.filter("runs", lambda r: r["again"])).alias("r")).select(
         "doc_id", F.col("r.start").alias("first"), (F.col("r.start") + F.col("r.size")).alias("last"))
