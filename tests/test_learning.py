@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from trackfold.config import CONTEXT_FEATURES
 from trackfold.functions.ranking import rank_within
 from trackfold.functions.stats import correlation_p_value, rank_quality
 from trackfold.operators import forest, learn, models
+from trackfold.operators.early import feature_label_correlation
 
 K = ["scenario", "run_id"]
 
@@ -122,3 +124,14 @@ def test_surrogate_recovers_planted_rule(spark, tmp_path):
                for c in top)
     fidelity = scored.agg(F.avg((F.col("teacher") == F.col("surrogate")).cast("double"))).first()[0]
     assert fidelity > 0.95
+
+
+def test_correlation_keeps_features_of_any_magnitude(spark):
+    rows = [(f"s{i}", i, i % 2, 1e-8 * (i % 2 + i % 5), 1e6 + 0.5 * (i % 2) + 0.1 * (i % 5), 3.0) for i in range(40)]
+    df = spark.createDataFrame(rows, "scenario string, run_id long, label_x int, tiny double, offset double, flat double")
+    got = {r["feature"]: r["r"] for r in feature_label_correlation(
+        df, feature_names=("tiny", "offset", "flat"), label_names=("x",)).collect()}
+    y = np.array([r[2] for r in rows])
+    assert set(got) == {"tiny", "offset"}
+    assert abs(got["tiny"] - np.corrcoef([r[3] for r in rows], y)[0, 1]) < 1e-9
+    assert abs(got["offset"] - np.corrcoef([r[4] for r in rows], y)[0, 1]) < 1e-6

@@ -205,23 +205,19 @@ def feature_label_correlation(features: DataFrame, min_pairs: int = 20, feature_
                               label_names=RULE_LABELS) -> DataFrame:
     """Pearson r and two-sided p of every feature against every label over runs with a finite feature.
 
-    One pass: the features are unpivoted and summed per feature with partial
-    aggregation (count, sums, squares and cross products with every label).
+    Pairs with fewer than ``min_pairs`` runs, or where either side is constant, have no row.
+    One pass: the features are unpivoted and aggregated per feature with partial aggregation.
     """
     long = _feature_long(features, feature_names).filter(is_finite(F.col("x")))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"), F.stddev_pop("x").alias("sx")]
     for n in label_names:
-        aggs += [F.sum(f"label_{n}").alias(f"sy__{n}"), F.sum(F.col("x") * F.col(f"label_{n}")).alias(f"sxy__{n}")]
+        y = F.col(f"label_{n}").cast("double")
+        aggs += [F.stddev_pop(y).alias(f"sy__{n}"), F.covar_pop("x", y).alias(f"sxy__{n}")]
     sums = long.groupBy("feature").agg(*aggs)
-    stack = ", ".join(f"'{n}', CAST(`sy__{n}` AS DOUBLE), `sxy__{n}`" for n in label_names)
-    pairs = sums.selectExpr("feature", "n", "sx", "sxx", f"stack({len(label_names)}, {stack}) AS (label, sy, sxy)")
-    n = F.col("n").cast("double")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("sy") - F.col("sy") * F.col("sy")
-    r = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / F.sqrt(vx * vy)
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    ok = (F.col("n") >= min_pairs) & (vx > 1e-12 * F.greatest(F.lit(1.0), n * F.col("sxx"))) & (vy > 0)
-    out = pairs.filter(ok).withColumn("r", r)
+    stack = ", ".join(f"'{n}', `sy__{n}`, `sxy__{n}`" for n in label_names)
+    pairs = sums.filter("lo < hi").selectExpr("feature", "n", "sx", f"stack({len(label_names)}, {stack}) AS (label, sy, sxy)")
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / (F.col("sx") * F.col("sy"))))
+    out = pairs.filter((F.col("n") >= min_pairs) & (F.col("sx") > 0) & (F.col("sy") > 0)).withColumn("r", r)
     out = out.withColumn("p", correlation_p_value(F.col("r"), F.col("n")))
     return out.select(
         "feature", "label", F.col("n").cast("bigint").alias("n"), "r", "p", (F.col("p") < 0.05).alias("significant")

@@ -81,21 +81,17 @@ def _grow(tree_id: int, x: np.ndarray, seed: int, max_depth: int) -> list[tuple]
 
 def fit_forest(z: DataFrame, columns: list[str], trees: int = 100, psi: int = 256, seed: int = 42) -> DataFrame:
     """Grow ``trees`` isolation trees; returns the node table (one row per node)."""
-    pool_size = trees * psi
-    vals = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in columns]
-    pool = (
-        z.select(*K, *vals)
-        .withColumn("_h", F.xxhash64(F.lit(seed), *K))
-        .orderBy("_h", *K)
-        .limit(pool_size)
-    )
-    n_pool = pool.count()
-    sample = min(psi, n_pool)
+    rows = z.select(*K, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in columns])
+    total = rows.count()
+    sample = min(psi, total)
     max_depth = int(math.ceil(math.log2(max(sample, 2))))
-    per_tree = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    per_tree = rank_within(
-        per_tree.withColumn("_ht", F.xxhash64(F.lit(seed), "tree", *K)), ["tree"], ["_ht", *K], "_r"
-    ).filter(F.col("_r") < sample)
+    # Every tree draws its rows from the whole table: those with its smallest hashes.  A hash limit that about
+    # four times the sample passes keeps the ranking small; only if it ever passed too few would a tree be smaller.
+    drawn = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn(
+        "_ht", F.xxhash64(F.lit(seed), "tree", *K))
+    if total > 4 * psi:
+        drawn = drawn.filter(F.pmod(F.col("_ht"), F.lit(1 << 30)) < int((1 << 30) * 4 * psi / total))
+    per_tree = rank_within(drawn, ["tree"], ["_ht", *K], "_r").filter(F.col("_r") < sample)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_ht", "scenario", "run_id"])

@@ -350,7 +350,7 @@ def extract_rules(nodes: DataFrame, max_depth: int = 4, names=CONTEXT_FEATURES,
         done = done.unionByName(frontier)
     leaves = nodes.filter(F.col("leftChild") < 0).select(
         *ML, F.col("id").alias("node"),
-        (F.element_at("impurityStats", 2) / F.aggregate("impurityStats", F.lit(0.0), lambda a, x: a + x)).alias(
+        (F.coalesce(F.try_element_at("impurityStats", F.lit(2)), F.lit(0.0)) / F.aggregate("impurityStats", F.lit(0.0), lambda a, x: a + x)).alias(
             "confidence"),
         F.col("rawCount").alias("support"),
     )

@@ -156,6 +156,9 @@ class Training:
     @cached_property
     def surrogate_scored(self) -> DataFrame:
         parts = [d for _, d in self.surrogate_fits]
+        if not parts:  # no label had enough positive runs to train on
+            return self.spark.createDataFrame([], "mode string, label string, scenario string, run_id bigint, "
+                                                  "y double, teacher double, surrogate double")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

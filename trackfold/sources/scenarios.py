@@ -138,7 +138,7 @@ def parse_config_text(text):
             "map_file": map_file, "objects": _objects(ts.get("static_objects")),
         }
     except Exception as exc:  # any YAML or shape error makes the whole file fail
-        return {"parsed": False, "error": f"{type(exc).__name__}: {exc}"[:500], "start_x": None, "start_y": None,
+        return {"parsed": False, "error": f"{type(exc).__name__}: {exc}", "start_x": None, "start_y": None,
                 "start_yaw": None, "goals": None, "noise": None, "drop_pct": None, "map_file": None,
                 "objects": None}
 

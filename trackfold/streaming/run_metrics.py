@@ -24,6 +24,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql import types as T
 
 from trackfold.config import METRIC_COLUMNS, Settings
@@ -141,7 +142,10 @@ class IncrementalRunMetrics:
         if scenarios:
             tables = {}
             for source in SOURCES:
-                df = spark.read.parquet(self.raw_dir(source)).filter(F.col("scenario").isin(scenarios))
+                # With the known schema, a source that has had no rows yet reads as an empty table.
+                schema = StructType([*self.schemas[source].fields, StructField("scenario", StringType()),
+                                     StructField("batch", LongType())])
+                df = spark.read.schema(schema).parquet(self.raw_dir(source)).filter(F.col("scenario").isin(scenarios))
                 tables[source] = df.drop("scenario", "batch")
             touched_paths = batch.select(F.get_json_object("payload", "$.path").alias("path")).distinct()
             touched = with_run_key(touched_paths, self.settings.root).filter(
