@@ -93,7 +93,11 @@ def signatures(docs: DataFrame, how: NearSettings) -> DataFrame:
 
 
 def shingle_lists(docs: DataFrame, how: NearSettings) -> DataFrame:
-    """doc_id and its distinct shingles as 64-bit hashes."""
+    """doc_id (as node) and its distinct shingles as 32-bit hashes, which halve what a comparison moves.
+
+    Two texts of 20,000 words share a hash by chance once in ten comparisons, which moves their
+    similarity by less than 0.00001.
+    """
     size = how.words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +106,12 @@ def shingle_lists(docs: DataFrame, how: NearSettings) -> DataFrame:
                 text, shingle, _ = shingle_sets(data, offsets, size)
                 cuts = np.searchsorted(text, np.arange(b - a + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], pa.ListArray.from_arrays(cuts, shingle.view(np.int64))],
+                    [batch.column(0)[a:b], pa.ListArray.from_arrays(
+                        cuts, (shingle & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))],
                     names=["node", "hashes"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text")).mapInArrow(
-        run, "node long, hashes array<long>")
+        run, "node long, hashes array<int>")
 
 
 def similar(pairs: DataFrame, lists: DataFrame, least: float) -> DataFrame:
@@ -116,37 +121,40 @@ def similar(pairs: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(left, "a").join(right, "b")
-        .filter(F.least(F.size("of_a"), F.size("of_b")) >= least * F.greatest(F.size("of_a"), F.size("of_b")))
         .withColumn("shared", shared)
         .filter(F.col("shared") >= least * (F.size("of_a") + F.size("of_b") - F.col("shared")))
         .select("a", "b")
     )
 
 
-def candidate_pairs(buckets: DataFrame, small: int = 16) -> DataFrame:
-    """Pairs (a, b) worth comparing, from ``buckets`` (band, node, members: the bucket's size).
+def candidate_pairs(buckets: DataFrame, least: float, small: int = 16) -> DataFrame:
+    """Pairs (a, b) worth comparing, from ``buckets`` (band, node, shingles, members: the bucket's size).
+
+    Texts whose numbers of shingles differ too much for a similarity of ``least`` are no pair.
 
     A bucket of at most ``small`` members gives all its pairs.  In a larger one every member
     meets the bucket's leader, the member with the most company over all its buckets: of
     many edited copies that is the one closest to their common origin.  So the number of
     pairs grows with the number of members, however large a bucket is.
     """
-    few = buckets.filter(F.col("members") <= small).select("band", "node")
-    pairs = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band")
+    few = buckets.filter(F.col("members") <= small)
+    pairs = few.select("band", F.col("node").alias("a"), F.col("shingles").alias("of_a")).join(
+        few.select("band", F.col("node").alias("b"), F.col("shingles").alias("of_b")), "band")
     many = buckets.filter(F.col("members") > small)
     company = many.groupBy("node").agg(F.sum("members").alias("company"))
     leaders = many.join(company, "node").groupBy("band").agg(
-        F.max(F.struct("company", F.negative("node").alias("last"))).alias("lead"))
-    stars = many.join(leaders.select("band", F.negative("lead.last").alias("a")), "band").select(
-        "a", F.col("node").alias("b"))
-    both = pairs.filter("a < b").select("a", "b").union(stars.filter("a <> b"))
+        F.max(F.struct("company", F.negative("node").alias("last"), "shingles")).alias("lead"))
+    stars = many.join(leaders.select("band", F.negative("lead.last").alias("a"), F.col("lead.shingles").alias("of_a")),
+                      "band").select("a", F.col("node").alias("b"), "of_a", F.col("shingles").alias("of_b"))
+    both = pairs.filter("a < b").select("a", "b", "of_a", "of_b").union(stars.filter("a <> b")).filter(
+        F.least("of_a", "of_b") >= least * F.greatest("of_a", "of_b"))
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def in_buckets(members: DataFrame) -> DataFrame:
-    """Keep rows (band, node) whose band has more than one member, with the number of members."""
+    """Keep rows (band, node, shingles) whose band has more than one member, with the number of members."""
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    return members.join(sizes, "band").select("band", "node", "members")
+    return members.join(sizes, "band").select("band", "node", "shingles", "members")
 
 
 def near_duplicates(docs: DataFrame, how: NearSettings = NearSettings()) -> DataFrame:
@@ -164,17 +172,19 @@ def near_duplicates(docs: DataFrame, how: NearSettings = NearSettings()) -> Data
     signed = staged(signatures(docs, how), "signatures")
     sets = staged(
         signed.filter("shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "shingle-sets")
-    buckets = staged(in_buckets(sets.select("node", F.explode("bands").alias("band"))), "buckets")
-    lists = staged(shingle_lists(docs.join(
-        buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), how)
+        .agg(F.min("doc_id").alias("node"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")),
+        "shingle-sets")
+    buckets = staged(in_buckets(sets.select("node", "shingles", F.explode("bands").alias("band"))), "buckets")
+    # The candidates grow with the corpus, so their ids are never broadcast: the texts move to them once.
+    lists = staged(shingle_lists(docs.select("doc_id", "text").join(
+        buckets.select(F.col("node").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi"), how)
         .dropDuplicates(["node"]), "shingle-lists")
-    links = staged(similar(candidate_pairs(buckets), lists, how.similarity), "similar")
+    links = staged(similar(candidate_pairs(buckets, how.similarity), lists, how.similarity), "similar")
     classes = components(links)
     while True:
         # What a large bucket's leader did not take in meets again without the leader's class.
-        rest = buckets.filter("members > 16").join(classes, "node", "left_anti").select("band", "node")
-        found = staged(similar(candidate_pairs(in_buckets(rest)), lists, how.similarity), "similar")
+        rest = buckets.filter("members > 16").join(classes, "node", "left_anti").select("band", "node", "shingles")
+        found = staged(similar(candidate_pairs(in_buckets(rest), how.similarity), lists, how.similarity), "similar")
         if found.isEmpty():
             break
         links = links.union(found)
