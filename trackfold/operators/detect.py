@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfold.config import OUTLIER_METRICS, RULE_LABELS
@@ -23,6 +23,14 @@ def flag_no_initiation(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def error_limit(baseline: DataFrame, sigma: float = 3.0) -> Column:
+    """``mean + sigma * std`` of the one-row baseline, read back as a literal; null without samples."""
+    row = baseline.first()
+    if row is None or row["mean_pos_error"] is None:
+        return F.lit(None).cast("double")
+    return F.lit(float(row["mean_pos_error"]) + sigma * float(row["std_pos_error"] or 0.0))
+
+
 def flag_error_spike(samples_df: DataFrame, baseline: DataFrame, sigma: float = 3.0, k: int = 3,
                      pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """True when some ``k`` consecutive samples all exceed ``mean + sigma * std`` of the fleet.
@@ -32,11 +40,7 @@ def flag_error_spike(samples_df: DataFrame, baseline: DataFrame, sigma: float =
     neighbouring segments near a segment's edge); the sum equals ``k`` exactly where a
     long enough streak ends.
     """
-    row = baseline.first()
-    if row is None or row["mean_pos_error"] is None:
-        limit = F.lit(None).cast("double")
-    else:
-        limit = F.lit(float(row["mean_pos_error"]) + sigma * float(row["std_pos_error"] or 0.0))
+    limit = error_limit(baseline, sigma)
     hit = F.when(F.col("pos_error") > limit, 1).otherwise(0)
     df = segmented(samples_df, K, ["t"], pin or default_pin).select(*K, SEG, "t", hit.alias("hit"))
     if k > 1:
@@ -47,6 +51,17 @@ def flag_error_spike(samples_df: DataFrame, baseline: DataFrame, sigma: float =
     return df.groupBy(*K).agg(F.coalesce(F.max(streak >= k), F.lit(False)).alias("position_error_spike"))
 
 
+def with_streaks(samples_df: DataFrame, on: Column, keep: Sequence[str] = (),
+                 pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Samples with ``on``, ``closes`` (the first sample after a streak of ``on``) and ``began`` (when that streak began)."""
+    df = segmented(samples_df, K, ["t"], pin or default_pin).select(
+        *K, SEG, "t", *keep, F.coalesce(on, F.lit(False)).alias("on"))
+    df = with_neighbours(df, K, "t", ["on"], lags=1, prefix="_")
+    df = df.withColumn("was_on", F.coalesce(F.col("_prev1_on"), F.lit(False)))
+    df = df.withColumn("closes", ~F.col("on") & F.col("was_on"))
+    return with_running(df, K, ["t"], "began", "max", F.when(F.col("on") & ~F.col("was_on"), F.col("t")))
+
+
 def flag_stuck(samples_df: DataFrame, v: float = 0.01, secs: float = 5.0,
                pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """True when a slow episode lasts longer than ``secs``.
@@ -56,17 +71,44 @@ def flag_stuck(samples_df: DataFrame, v: float = 0.01, secs: float = 5.0,
     segments through their summary, and the episode is measured on its closing row).
     Episodes still open at the end are ignored.
     """
-    slow = F.coalesce(F.col("linear_vel") < v, F.lit(False))
-    df = segmented(samples_df, K, ["t"], pin or default_pin).select(*K, SEG, "t", slow.alias("slow"))
-    df = with_neighbours(df, K, "t", ["slow"], lags=1, prefix="_")
-    df = df.withColumn("prev_slow", F.coalesce(F.col("_prev1_slow"), F.lit(False)))
-    start = F.when(F.col("slow") & ~F.col("prev_slow"), F.col("t"))
-    df = with_running(df, K, ["t"], "episode_start", "max", start)
-    closing = ~F.col("slow") & F.col("prev_slow")
-    long_episode = closing & ((F.col("t") - F.col("episode_start")) > secs)
+    df = with_streaks(samples_df, F.col("linear_vel") < v, pin=pin)
+    long_episode = F.col("closes") & ((F.col("t") - F.col("began")) > secs)
     return df.groupBy(*K).agg(F.coalesce(F.max(long_episode), F.lit(False)).alias("stuck"))
 
 
+def anomaly_episodes(samples_df: DataFrame, baseline: DataFrame, early_window: DataFrame, v: float = 0.01,
+                     secs: float = 5.0, sigma: float = 3.0, k: int = 3,
+                     pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Begin and end of every standstill and error spike, and how long after the early window it began.
+
+    Episodes are numbered by start time per run and kind. ``n_samples`` and ``max_pos_error``
+    cover the slow or high samples only. ``lead_time`` is negative for an episode that began
+    inside the window and null for a run without one.
+    """
+    found = []
+    for kind, on in (("stuck", F.col("linear_vel") < v), ("position_error_spike",
+                                                          F.col("pos_error") > error_limit(baseline, sigma))):
+        rows = with_streaks(samples_df, on, ["pos_error"], pin).filter(F.col("on") | F.col("closes"))
+        episodes = rows.groupBy(*K, F.col("began").alias("start_t")).agg(
+            F.max(F.when(F.col("on"), F.col("t"))).alias("last_t"),
+            F.max(F.when(F.col("closes"), F.col("t"))).alias("closed_t"),
+            F.count_if("on").alias("n_samples"),
+            F.max(F.when(F.col("on"), F.col("pos_error"))).alias("max_pos_error"),
+        )
+        if kind == "stuck":
+            episodes = episodes.filter(F.col("closed_t") - F.col("start_t") > secs).withColumn("end_t", F.col("closed_t"))
+        else:
+            episodes = episodes.filter(F.col("n_samples") >= k).withColumn("end_t", F.col("last_t"))
+        found.append(episodes.withColumn("kind", F.lit(kind)))
+    series = [*K, "kind"]
+    every = segmented(found[0].unionByName(found[1]), series, ["start_t"], pin or default_pin)
+    numbered = with_running(every, series, ["start_t"], "episode", "count", F.lit(1))
+    window_end = early_window.groupBy(*K).agg(F.max("t").alias("window_t"))
+    return numbered.join(window_end, K, "left").select(
+        *K, "kind", F.col("episode").cast("int").alias("episode"), "start_t", "end_t", "n_samples",
+        "max_pos_error", (F.col("start_t") - F.col("window_t")).alias("lead_time"))
+
+
 def metric_flags(metrics: DataFrame, uncertainty: float = 0.5, yaw: float = 0.5,
                  efficiency: float = 0.6, smoothness: float = 2.0) -> DataFrame:
     """Threshold detectors on the run metrics; a null or NaN metric never fires."""

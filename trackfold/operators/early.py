@@ -246,13 +246,11 @@ def top_correlations(corr: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_significant_pairs(corr: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` strongest significant feature-label pairs overall, with direction."""
-    return (
-        corr.filter("significant")
-        .orderBy(F.abs("r").desc(), "feature", "label")
-        .limit(k)
-        .withColumn("direction", F.when(F.col("r") > 0, F.lit("positive")).otherwise(F.lit("negative")))
-    )
+    """The ``k`` strongest significant links over all labels, ranked by |r|, then feature and label."""
+    strongest = corr.filter("significant").orderBy(F.abs("r").desc(), "feature", "label").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.abs("r").desc(), "feature", "label"))  # of k rows
+    direction = F.when(F.col("r") > 0, F.lit("Higher")).otherwise(F.lit("Lower"))
+    return strongest.select(rank.alias("rank"), "feature", "label", "r", "p", direction.alias("direction"))
 
 
 def feature_rank_quality(features: DataFrame, feature_names=EARLY_FEATURES, label_names=RULE_LABELS) -> DataFrame:

@@ -157,44 +157,6 @@ def validate_from_counts(runs: DataFrame, line_counts: DataFrame, sample_counts:
     )
 
 
-def validate_runs(
-    runs: DataFrame,
-    pose_lines: DataFrame,
-    aligned: DataFrame,
-    trimmed: DataFrame,
-    min_aligned: int = 10,
-    min_trimmed: int = 5,
-) -> DataFrame:
-    """Validity verdict per discovered run with the first failing reason.
-
-    ``pose_lines`` are the distinct pose lines of each run, quarantined ones included.
-    Counts are partial aggregates joined to the run table, never per-sample joins.
-    """
-    lines = pose_lines.groupBy(*K).agg(F.count(F.lit(1)).alias("n_lines"))
-    n_al = aligned.groupBy(*K).agg(F.count(F.lit(1)).alias("n_aligned"))
-    n_tr = trimmed.groupBy(*K).agg(F.count(F.lit(1)).alias("n_trimmed"))
-    df = (
-        runs.select(*K, "has_poses")
-        .join(lines, K, "left")
-        .join(n_al, K, "left")
-        .join(n_tr, K, "left")
-        .fillna(0, ["n_lines", "n_aligned", "n_trimmed"])
-    )
-    reason = (
-        F.when(~F.col("has_poses"), F.lit("Missing poses.csv"))
-        .when(F.col("n_lines") == 0, F.lit("Empty poses.csv"))
-        .when(F.col("n_aligned") < min_aligned, F.lit("Sync failed"))
-        .when(F.col("n_trimmed") < min_trimmed, F.lit("Too few points after filtering"))
-    )
-    return df.select(
-        *K,
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-        F.col("n_aligned").cast("bigint").alias("n_aligned"),
-        F.col("n_trimmed").cast("bigint").alias("n_trimmed"),
-    )
-
-
 def normalize_time_units(series: DataFrame, series_keys: list[str], time_col: str = "t") -> DataFrame:
     """Divide a series' times by 1e9 when its exact median exceeds 1e8 (nanoseconds).
 

@@ -240,3 +240,22 @@ def fleet_error_percentiles(samples: DataFrame, categories: DataFrame, accuracy:
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     ).filter(F.col("n_samples") > 0)
+
+
+def error_hotspots(samples: DataFrame, run_maps: DataFrame, cell: float = 0.5) -> DataFrame:
+    """Localization error per map and square cell of ``cell`` metres, over the runs whose map is known.
+
+    Samples are summed per run and cell before the run's map is looked up, so only those sums move.
+    """
+    place = [F.floor(F.col(f"gt_{a}") / cell).cast("int").alias(f"cell_{a}") for a in "xy"]
+    cells = ["cell_x", "cell_y"]
+    per_run = samples.select(*K, *place, "pos_error", "yaw_error").groupBy(*K, *cells).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("pos_error").alias("pos"), F.max("pos_error").alias("top"),
+        F.sum("yaw_error").alias("yaw"))
+    return per_run.join(run_maps.filter("map_matched").select(*K, "map"), K).groupBy("map", *cells).agg(
+        F.sum("n").alias("n_samples"),
+        F.count(F.lit(1)).alias("n_runs"),
+        (F.sum("pos") / F.sum("n")).alias("mean_pos_error"),
+        F.max("top").alias("max_pos_error"),
+        (F.sum("yaw") / F.sum("n")).alias("mean_yaw_error"),
+    )

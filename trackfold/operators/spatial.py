@@ -56,8 +56,11 @@ def assign_maps(runs: DataFrame, floor_plans: DataFrame, aliases: DataFrame) ->
     )
 
 
-def map_summary(spaces: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Corridor width (shorter bounding-box side of the space named ``corridor``) and narrowest door per map."""
+def map_summary(floor_plans: DataFrame, spaces: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Corridor width (shorter bounding-box side of the space named ``corridor``) and narrowest door per map.
+
+    A map without spaces gets the default widths.
+    """
     xs = F.transform("corners", lambda c: c["x"])
     ys = F.transform("corners", lambda c: c["y"])
     side = F.least(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
@@ -66,7 +69,7 @@ def map_summary(spaces: DataFrame, settings: Settings = Settings()) -> DataFrame
         F.min_by(F.when(is_corridor, side), F.when(is_corridor, F.col("space_idx"))).alias("corridor"),
         F.min(F.when(F.col("door_x1").isNotNull() & (F.col("door_width") > 0), F.col("door_width"))).alias("min_door"),
     )
-    return agg.select(
+    return floor_plans.select("map").join(agg, "map", "left").select(
         "map",
         F.coalesce(F.col("corridor"), F.lit(settings.default_corridor_width)).alias("corridor_width"),
         F.coalesce(F.col("min_door"), F.lit(settings.default_min_door_width)).alias("min_door_width"),

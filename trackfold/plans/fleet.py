@@ -68,18 +68,20 @@ class Fleet:
     def categories(self) -> DataFrame:
         return runs_src.categorize_runs(self.runs)
 
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        """Rows of the chosen scenarios if the settings limit them, else all rows, which then stay where they are."""
+        if self.settings.max_scenarios <= 0:
+            return rows
+        return rows.join(F.broadcast(self.runs.select("scenario").distinct()), "scenario", "left_semi")
+
     @cached_property
     def pose_lines(self) -> DataFrame:
-        return poses_src.keyed_pose_lines(self.raw("poses"), self.settings.root).join(
-            self.runs.select(*K), K, "left_semi"
-        )
+        return self._chosen(poses_src.keyed_pose_lines(self.raw("poses"), self.settings.root))
 
     @cached_property
     def pose_keys(self) -> DataFrame:
         """Run key and line of every pose row (copies and quarantined rows included)."""
-        return poses_src.pose_line_keys(self.raw("poses"), self.settings.root).join(
-            self.runs.select(*K), K, "left_semi"
-        )
+        return self._chosen(poses_src.pose_line_keys(self.raw("poses"), self.settings.root))
 
     @cached_property
     def poses(self) -> DataFrame:
@@ -191,18 +193,21 @@ class Fleet:
             self.run_metrics, s.uncertainty_limit, s.yaw_error_limit, s.efficiency_limit, s.smoothness_limit
         )
 
-    @cached_property
-    def labels(self) -> DataFrame:
-        table = detect.label_runs(
+    def labels_given(self, spike: DataFrame) -> DataFrame:
+        """The label table with the given error-spike flags."""
+        return detect.label_runs(
             self.valid_runs,
             detect.flag_goal_failure(self.valid_outcomes),
             detect.flag_no_initiation(self.valid_outcomes),
-            self.spike,
+            spike,
             self.stuck,
             self.metric_flags,
             labels=RULE_LABELS,
         )
-        return self._stage(table)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return self._stage(self.labels_given(self.spike))
 
     # ---- scenarios and floor plans --------------------------------------------
     @cached_property
@@ -251,37 +256,54 @@ class Fleet:
     def map_summary(self) -> DataFrame:
         from trackfold.operators import spatial
 
-        return spatial.map_summary(self.spaces, self.settings)
+        return spatial.map_summary(self.raw("floor_plans"), self.spaces, self.settings)
 
     @cached_property
     def trimmed_valid(self) -> DataFrame:
         return self.samples.select(*K, "t", "gt_x", "gt_y")
 
     @cached_property
-    def points(self) -> DataFrame:
-        """Probe points of every kind: log and goal for valid runs, scenario kinds for every config."""
+    def planned_points(self) -> DataFrame:
+        """Probe points known from the scenario alone; no pose logs are read."""
         from trackfold.operators import spatial
 
-        return spatial.probe_points(
-            self.scenarios, self.trimmed_valid, kinds=("log", "goal", "scenario", "scenario_goal")
-        )
+        return spatial.probe_points(self.scenarios, None, kinds=("scenario", "scenario_goal"))
 
     @cached_property
-    def measures(self) -> DataFrame:
+    def logged_points(self) -> DataFrame:
+        """Probe points of valid runs that need their trajectory."""
+        from trackfold.operators import spatial
+
+        return spatial.probe_points(self.scenarios, self.trimmed_valid, kinds=("log", "goal"))
+
+    def _measured(self, points: DataFrame) -> DataFrame:
         """Every distance of every probe point, one row per run and kind, materialised once."""
         from trackfold.operators import spatial
 
         s = self.settings
         pk = ["scenario", "run_id", "kind"]
-        wall = spatial.nearest_wall(self.points, self.run_maps, self.edges, s)
-        door = spatial.nearest_door(self.points, self.run_maps, self.spaces, s)
-        room = spatial.containing_room(self.points, self.run_maps, self.spaces, self.edges, s)
-        obst = spatial.nearest_obstacle(self.points, self.obstacles, s)
+        wall = spatial.nearest_wall(points, self.run_maps, self.edges, s)
+        door = spatial.nearest_door(points, self.run_maps, self.spaces, s)
+        room = spatial.containing_room(points, self.run_maps, self.spaces, self.edges, s)
+        obst = spatial.nearest_obstacle(points, self.obstacles, s)
         return self._stage(wall.join(door, pk, "left").join(room, pk, "left").join(obst, pk, "left"))
 
+    @cached_property
+    def planned_measures(self) -> DataFrame:
+        return self._measured(self.planned_points)
+
+    @cached_property
+    def logged_measures(self) -> DataFrame:
+        return self._measured(self.logged_points)
+
+    @cached_property
+    def measures(self) -> DataFrame:
+        return self.logged_measures.unionByName(self.planned_measures)
+
     def routes(self, goal_kind: str) -> DataFrame:
         """Start-to-goal segment of each run, the goal taken from the given point kind."""
-        goal = self.points.filter(F.col("kind") == goal_kind).select(*K, F.col("px").alias("gx"), F.col("py").alias("gy"))
+        points = self.planned_points if goal_kind == "scenario_goal" else self.logged_points
+        goal = points.filter(F.col("kind") == goal_kind).select(*K, F.col("px").alias("gx"), F.col("py").alias("gy"))
         return self.scenarios.select(*K, F.col("start_x").alias("sx"), F.col("start_y").alias("sy")).join(goal, K)
 
     def crossings(self, goal_kind: str) -> DataFrame:
@@ -295,7 +317,7 @@ class Fleet:
 
         rows = self.scenarios.select(*K).join(self.valid_runs, K, "left_semi")
         return self._stage(
-            spatial.context_features(rows, "log", "goal", self.measures, self.run_maps, self.map_summary,
+            spatial.context_features(rows, "log", "goal", self.logged_measures, self.run_maps, self.map_summary,
                                      self.scenarios, self.obstacle_counts, self.crossings("goal"), self.settings)
         )
 
@@ -305,7 +327,7 @@ class Fleet:
 
         rows = self.scenarios.select(*K)
         return self._stage(
-            spatial.context_features(rows, "scenario", "scenario_goal", self.measures, self.run_maps,
+            spatial.context_features(rows, "scenario", "scenario_goal", self.planned_measures, self.run_maps,
                                      self.map_summary, self.scenarios, self.obstacle_counts,
                                      self.crossings("scenario_goal"), self.settings)
         )

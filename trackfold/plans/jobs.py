@@ -17,6 +17,7 @@ from trackfold.sources import behaviors as behaviors_src
 from trackfold.sources import localizer as localizer_src
 from trackfold.sources import poses as poses_src
 from trackfold.sources import runs as runs_src
+from trackfold.sources.tables import read_table
 
 K = ["scenario", "run_id"]
 
@@ -34,6 +35,16 @@ def _fleet(spark: SparkSession, data_dir: str, settings: Settings | None = None)
     return _FLEETS[key]
 
 
+def _trial_fleet(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Fleet:
+    """The fleet of trial runs, whose run tables are named ``trial_...``; floor plans and aliases are shared."""
+    key = (spark.sparkContext.applicationId, data_dir, settings or Settings(), "trial")
+    if key not in _FLEETS:
+        names = ("run_files", "poses", "bag_messages", "behaviors", "scenario_configs")
+        _FLEETS[key] = Fleet(spark, data_dir, settings,
+                             tables={n: read_table(spark, data_dir, f"trial_{n}") for n in names})
+    return _FLEETS[key]
+
+
 def _training(spark: SparkSession, data_dir: str, settings: Settings | None = None, outlier_label: bool = True):
     from trackfold.plans.training import Training
 
@@ -803,3 +814,48 @@ def train_workflow(spark: SparkSession, data_dir: str, settings: Settings | None
     for r in tr.quality.collect():
         rows.append((f"surrogate_fidelity:{r['mode']}", r["label"], float(r["fidelity"]), None))
     return spark.createDataFrame(rows, "item string, name string, value double, detail string")
+
+
+# ---- fleet reports and handover ------------------------------------------------------
+def top_significant_pairs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The ten strongest significant links between an early feature and an anomaly, over the trial fleet."""
+    from trackfold.operators import early
+
+    f = _trial_fleet(spark, data_dir, settings)
+    return early.top_significant_pairs(
+        early.feature_label_correlation(f.early_features, f.settings.min_correlation_pairs))
+
+
+def anomaly_episodes(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """When each standstill and error spike of the trial fleet began and ended, and the lead of an early warning."""
+    f = _trial_fleet(spark, data_dir, settings)
+    s = f.settings
+    return detect.anomaly_episodes(f.samples, f.baseline, f.early_window, s.stuck_speed, s.stuck_secs, s.spike_sigma,
+                                   s.spike_k)
+
+
+def error_hotspots(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Localization error per half-metre cell of every floor plan."""
+    from trackfold.operators import reports
+
+    f = _fleet(spark, data_dir, settings)
+    return reports.error_hotspots(f.samples, f.run_maps)
+
+
+def judge_new_runs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Labels and outlier score of every valid run by the saved baseline and forest, without its fleet."""
+    from trackfold.operators import judge
+
+    f = _fleet(spark, data_dir, settings)
+    numbers = f.raw("saved_settings")
+    spike = detect.flag_error_spike(f.samples, judge.saved_baseline(numbers), f.settings.spike_sigma, f.settings.spike_k)
+    return judge.judge_runs(f.labels_given(spike), f.run_metrics, numbers, f.raw("saved_outlier_trees"))
+
+
+def publish_fleet_tables(spark: SparkSession, data_dir: str, settings: Settings | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """Publish the fleet's tables to ``folder`` (else a new shared one) and count what can be read back."""
+    from trackfold.plans.publish import publish
+    from trackfold.plans.staging import shared_dir
+
+    return publish(_fleet(spark, data_dir, settings), folder or shared_dir(spark, "published"))

@@ -308,7 +308,3 @@ def predictions_from(choices, rules: DataFrame, features_by_mode: dict, mode_for
         F.transform("_hits", lambda x: x["probability"]).alias("_probs"), "probabilities", "explanations",
         "fol_rules", "matched_rules",
     )
-
-
-def to_pandas_nodes(df: DataFrame) -> pd.DataFrame:
-    return df.toPandas()

@@ -13,7 +13,7 @@ def read_behaviors(behaviors_raw: DataFrame, root: str) -> DataFrame:
     rows = run_file_rows(
         behaviors_raw.select("path", "line", "timestamp", "behavior_name", "status_name"), root, "behaviors.csv"
     ).filter(F.col("scenario").isNotNull() & F.col("run_id").isNotNull())
-    return rows.dropDuplicates(["scenario", "run_id", "line"]).select(
+    return rows.dropDuplicates(["path", "line"]).select(
         "scenario",
         "run_id",
         F.col("line").alias("seq"),

@@ -16,9 +16,9 @@ _FINITE_FIELDS = (("timestamp", "t"), ("position_x", "x"), ("position_y", "y"),
 
 
 def keyed_pose_lines(poses_raw: DataFrame, root: str) -> DataFrame:
-    """Distinct ``(run, line)`` pose rows with a ``finite`` flag and a quarantine reason.
+    """Distinct ``(path, line)`` pose rows with a ``finite`` flag and a quarantine reason.
 
-    Copies are removed by grouping on ``(run, line)``: map-side combining collapses
+    Copies are removed by grouping on ``(path, line)``: map-side combining collapses
     repeated deliveries before the shuffle, and no run is gathered into one task.
     """
     rows = (
@@ -30,7 +30,7 @@ def keyed_pose_lines(poses_raw: DataFrame, root: str) -> DataFrame:
             "poses.csv",
         )
         .filter(F.col("scenario").isNotNull() & F.col("run_id").isNotNull())
-        .dropDuplicates(["scenario", "run_id", "line"])
+        .dropDuplicates(["path", "line"])
     )
     reason = None
     for raw, short in _FINITE_FIELDS:
@@ -68,23 +68,6 @@ def quarantined_poses(poses_raw: DataFrame, root: str) -> DataFrame:
     return lines.filter(~F.col("finite")).select("scenario", "run_id", "path", "line", "reason")
 
 
-def quarantine_counts(poses_raw: DataFrame, root: str) -> DataFrame:
-    """Number of quarantined pose lines per run."""
-    return (
-        quarantined_poses(poses_raw, root)
-        .groupBy("scenario", "run_id")
-        .agg(F.count(F.lit(1)).alias("n_quarantined"))
-    )
-
-
-def write_pose_tables(poses_raw: DataFrame, root: str, out_dir: str, mode: str = "overwrite") -> None:
-    """Write the typed pose table partitioned by scenario and the quarantine beside it."""
-    out = out_dir.rstrip("/")
-    read_poses(poses_raw, root).write.mode(mode).partitionBy("scenario").parquet(f"{out}/poses")
-    quarantined_poses(poses_raw, root).write.mode(mode).parquet(f"{out}/poses_quarantine")
-    quarantine_counts(poses_raw, root).write.mode(mode).parquet(f"{out}/poses_quarantine_counts")
-
-
 def pose_quality_report(poses_raw: DataFrame, root: str, truth_frame: str, est_frame: str,
                         pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Defect counts of every run's pose log.
@@ -101,7 +84,7 @@ def pose_quality_report(poses_raw: DataFrame, root: str, truth_frame: str, est_f
         "poses.csv",
     ).filter(F.col("scenario").isNotNull() & F.col("run_id").isNotNull())
     raw_counts = keyed.groupBy("scenario", "run_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    lines = keyed.dropDuplicates(["scenario", "run_id", "line"])
+    lines = keyed.dropDuplicates(["path", "line"])
     finite = is_finite(F.col("timestamp")) & is_finite(F.col("position_x")) & is_finite(
         F.col("position_y")) & is_finite(F.col("orientation_yaw"))
     lines = lines.withColumn("finite", finite).withColumn(
