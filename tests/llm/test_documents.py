@@ -83,6 +83,22 @@ def test_merging_shards_equals_one_shard():
     assert sorted(suffixes.repeats_in(pieces, 8, 1 << 20)) == sorted(suffixes.repeats_in(pieces, 8, 60))
 
 
+def test_repeats_in_repetitive_pieces_match_brute_force():
+    """Made-up pieces of few letters, doubled and overlapping, compared in one shard and in many."""
+    draw = random.Random(5)
+    for length in (40, 64, 100) * 8:
+        base = ["".join(draw.choices("ab", k=300)).encode() for _ in range(2)] + [b"a" * 300]
+        pieces = [draw.choice(base)[draw.randint(0, 90) : draw.randint(200, 300)] * draw.randint(1, 2) for _ in range(8)]
+        seen, want = set(), set()
+        for k, piece in enumerate(pieces):
+            for i in range(len(piece) - length + 1):
+                if piece[i : i + length] in seen:
+                    want |= {(k, j) for j in range(i, i + length)}
+                seen.add(piece[i : i + length])
+        for shard in (300, 1 << 18):
+            assert {(k, j) for k, a, b in suffixes.repeats_in(pieces, length, shard) for j in range(a, b)} == want
+
+
 def test_repeated_line_chunks_leave_the_first_occurrence(docs):
     got = by_id(lines.drop_repeated_chunks(docs))
     assert got[1]["text"] == BASE and got[5]["text"] is None and got[4]["removed_lines"] == 0

@@ -96,17 +96,22 @@ def find_runs(docs: DataFrame, how: SuffixSettings) -> DataFrame:
 
 
 def sorted_shard(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """All suffixes of a shard in order, by doubling the compared length. The text is read as a ring.
+    """All suffixes of a shard, ordered by ``depth`` bytes or more, by doubling the compared length.
+
+    The text is read as a ring.  Suffixes that agree so far may stand in any order: merging looks
+    at no more than ``depth`` bytes, so it finds the same blocks whichever of them comes first.
 
     Also returns the blocks of suffixes that share the first ``known`` bytes, and ``known``: the
     largest compared length that doesn't exceed ``depth``.
     """
     n = len(text)
+    # Start from so many bytes that doubling comes closest to ``depth``: merging adds the rest one by one.
+    _, span = max((k << (depth // k).bit_length() - 1, k) for k in range(1, min(depth, 8) + 1))
     ring = np.append(text, np.resize(text, 8))
     key = np.zeros(n, np.uint64)
-    for k in range(8):
+    for k in range(span):
         key = (key << np.uint64(8)) | ring[k : n + k].astype(np.uint64)
-    span, blocks, known = 8, np.zeros(n, np.uint64), 0
+    blocks, known = np.zeros(n, np.uint64), 0
     while True:
         order = np.argsort(key)
         sorted_key = key[order]
@@ -115,7 +120,7 @@ def sorted_shard(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
         ranks[order] = step
         if span <= depth:
             blocks, known = ranks, span
-        if step[-1] == n - 1 or span >= n:
+        if step[-1] == n - 1 or span >= min(depth, n):
             return order, blocks[order].astype(np.int32), known
         key = (ranks << np.uint64(32)) | np.roll(ranks, -span)
         span *= 2
