@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackfold.config import EARLY_FEATURES, RULE_LABELS
@@ -35,14 +35,15 @@ class Preprocess:
     stds: dict
 
     def apply(self, df: DataFrame, names=EARLY_FEATURES) -> DataFrame:
-        cols = []
-        for n in names:
-            filled = F.coalesce(finite_or_null(F.col(n)), F.lit(self.medians.get(n) or 0.0))
-            std = self.stds.get(n)
-            z = (filled - F.lit(self.means.get(n) or 0.0)) / F.lit(std) if std else F.lit(0.0)
-            cols.append(z.cast("double").alias(n))
         other = [c for c in df.columns if c not in names]
-        return df.select(*other, *cols)
+        return df.select(*other, *[self.standardised(n).alias(n) for n in names])
+
+    def standardised(self, name: str) -> Column:
+        """The feature with its median where missing, as a z-score; 0 if it was constant."""
+        filled = F.coalesce(finite_or_null(F.col(name)), F.lit(self.medians.get(name) or 0.0))
+        std = self.stds.get(name)
+        z = (filled - F.lit(self.means.get(name) or 0.0)) / F.lit(std) if std else F.lit(0.0)
+        return z.cast("double")
 
 
 def fit_preprocess(df: DataFrame, names=EARLY_FEATURES) -> Preprocess:
@@ -100,6 +101,39 @@ def coefficient_table(spark: SparkSession, models: dict, names=EARLY_FEATURES) -
     return spark.createDataFrame(rows, "label string, feature string, coefficient double")
 
 
+def saved_form(spark: SparkSession, models: dict, names=EARLY_FEATURES) -> DataFrame:
+    """Everything needed to apply the models: label, feature, coefficient, median, mean, std.
+
+    The intercept is a row of its own without the last three.
+    """
+    rows = []
+    for label, (pre, model) in models.items():
+        rows += [(label, n, float(c), pre.medians[n], pre.means[n], pre.stds[n])
+                 for n, c in zip(names, model.coefficients.toArray(), strict=True)]
+        rows.append((label, "(intercept)", float(model.intercept), None, None, None))
+    return spark.createDataFrame(
+        rows, "label string, feature string, coefficient double, median double, mean double, std double")
+
+
+def warnings(features: DataFrame, saved: DataFrame, cut: float = 0.5) -> DataFrame:
+    """Probability of each saved model's label for every run of ``features``, and whether it reaches ``cut``.
+
+    ``saved`` (see :func:`saved_form`) has about 30 rows per label.
+    """
+    models: dict[str, list] = {}
+    for r in saved.collect():
+        models.setdefault(r["label"], []).append(r)
+    scores = []
+    for label, parts in sorted(models.items()):
+        pre = Preprocess(*({r["feature"]: r[part] for r in parts} for part in ("median", "mean", "std")))
+        z = {n: pre.standardised(n) for n in EARLY_FEATURES}
+        logit = sum((r["coefficient"] * z.get(r["feature"], F.lit(1.0)) for r in parts), F.lit(0.0))
+        scores.append(F.struct(F.lit(label).alias("label"), (1 / (1 + F.exp(-logit))).alias("probability")))
+    none = F.array().cast("array<struct<label:string,probability:double>>")
+    return features.select(*K, F.explode(F.array(*scores) if scores else none).alias("s")).select(
+        *K, "s.label", "s.probability", (F.col("s.probability") >= cut).alias("warned"))
+
+
 def rank_coefficients(coefficients: DataFrame, top_overall: int = 15, top_per_label: int = 3) -> DataFrame:
     """Top features by their largest absolute standardised coefficient, and the top 3 per label with sign."""
     coef = coefficients.filter(F.col("feature") != "(intercept)")

@@ -34,7 +34,8 @@ def split_pose_frames(poses: DataFrame, truth_frame: str, est_frame: str) -> Dat
 
 
 def align_poses(frames: DataFrame, shortest_arc: bool = False, count_col: str | None = None,
-                pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                pin: Callable[[DataFrame], DataFrame] | None = None, keep: tuple = (),
+                min_estimates: int = 2) -> DataFrame:
     """Two-sided as-of join of every estimate with the truth before and after it.
 
     Both roles share one table ordered by time with truth first on ties, cut into
@@ -43,7 +44,9 @@ def align_poses(frames: DataFrame, shortest_arc: bool = False, count_col: str |
     after it; a segment without one takes it from the nearest earlier (later)
     segment through a per-segment summary.  Truth is then linearly interpolated in
     time.  With ``shortest_arc`` the heading is interpolated along the shorter arc
-    instead of as a plain number.  The result keeps the segment column.
+    instead of as a plain number.  Runs with fewer than 2 truths or ``min_estimates``
+    estimates have no rows.  The result keeps the segment column and the estimates'
+    columns named in ``keep``.
     """
     tie = F.when(F.col("role") == "gt", F.lit(0)).otherwise(F.lit(1))
     df = segmented(frames.withColumn("tie", tie), K, ["t", "tie"], pin or default_pin)
@@ -97,12 +100,13 @@ def align_poses(frames: DataFrame, shortest_arc: bool = False, count_col: str |
         lerp("y").alias("gt_y"),
         wrap_angle(gt_yaw).alias("gt_yaw"),
         "n_truth",
+        *keep,
     )
     est = run_totals(est, K, {"n_est": ("count", F.lit(1))})
-    kept = est.filter((F.col("n_truth") >= 2) & (F.col("n_est") >= 2))
+    kept = est.filter((F.col("n_truth") >= 2) & (F.col("n_est") >= min_estimates))
     if count_col:
-        return kept.select(*ALIGNED_COLUMNS, SEG, F.col("n_est").alias(count_col))
-    return kept.select(*ALIGNED_COLUMNS, SEG)
+        return kept.select(*ALIGNED_COLUMNS, SEG, *keep, F.col("n_est").alias(count_col))
+    return kept.select(*ALIGNED_COLUMNS, SEG, *keep)
 
 
 def trim_idle(aligned: DataFrame, v: float = 0.01, zero_dt: float = 1e-6, keep: tuple = (),

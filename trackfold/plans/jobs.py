@@ -834,6 +834,40 @@ def anomaly_episodes(spark: SparkSession, data_dir: str, settings: Settings | No
                                    s.spike_k)
 
 
+def adjusted_causes(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """How much more often each anomaly occurs under each planned condition, within scenario categories."""
+    from trackfold.config import PREDICATE_FEATURES, RULE_LABELS
+    from trackfold.operators import causes
+
+    f = _trial_fleet(spark, data_dir, settings)
+    runs = f.scenario_features.select(*K, *PREDICATE_FEATURES).join(f.labels.select(*K, *RULE_LABELS), K)
+    return causes.adjusted_causes(runs.withColumn("category", runs_src.category_of(F.col("scenario"))))
+
+
+def localizer_calibration(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """The localizer's stated uncertainty against its true error, per valid run."""
+    from trackfold.operators import calibration
+
+    f = _fleet(spark, data_dir, settings)
+    beliefs = localizer_src.clean_covariances(f.localizer, f.settings.covariance_default, keep=("t", "x", "y"))
+    return calibration.localizer_calibration(f.frames, beliefs, f.valid_runs, pin=f.pin)
+
+
+def warn_early(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Warnings from each run's opening window, by early models fitted on the trial fleet and saved."""
+    from trackfold.operators import early_models
+    from trackfold.plans.staging import shared_dir
+
+    trial, f = _trial_fleet(spark, data_dir, settings), _fleet(spark, data_dir, settings)
+    models = early_models.fit_early_models(trial.early_features, min_class=trial.settings.early_min_class)
+    store = shared_dir(spark, "early-models")
+    early_models.saved_form(spark, models).write.parquet(store)
+    ends = f.samples.groupBy(*K).agg(F.max("t").alias("end")).join(
+        f.early_window.groupBy(*K).agg(F.max("t").alias("seen")), K)
+    return early_models.warnings(f.early_features, spark.read.parquet(store)).join(ends, K).select(
+        *K, "label", "probability", "warned", (F.col("end") - F.col("seen")).alias("seconds_left"))
+
+
 def error_hotspots(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Localization error per half-metre cell of every floor plan."""
     from trackfold.operators import reports

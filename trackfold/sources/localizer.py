@@ -51,11 +51,12 @@ def read_localizer(bag_raw: DataFrame, root: str, topic: str = LOCALIZER_TOPIC)
     )
 
 
-def clean_covariances(localizer: DataFrame, default_variance: float = 0.01) -> DataFrame:
+def clean_covariances(localizer: DataFrame, default_variance: float = 0.01, keep: tuple = ()) -> DataFrame:
     """Parse each covariance text into 36 doubles; unusable matrices become ``default_variance * I``.
 
     Usable means exactly 36 numeric tokens with a finite, non-negative diagonal.
     Everything stays in Catalyst expressions (``split``, ``transform``, ``forall``).
+    ``keep`` names further columns of ``localizer`` to return.
     """
     tokens = F.filter(
         F.split(F.regexp_replace(F.col("cov_text"), r"[\[\]]", ""), r"[,\s]+"), lambda s: s != ""
@@ -75,7 +76,7 @@ def clean_covariances(localizer: DataFrame, default_variance: float = 0.01) -> D
     )
     default = F.array(*[F.lit(default_variance if i in DIAGONAL else 0.0) for i in range(36)])
     return (
-        localizer.select("scenario", "run_id", "seq", "cov_text")
+        localizer.select("scenario", "run_id", "seq", "cov_text", *keep)
         .withColumn("tokens", tokens)
         .withColumn("numbers", numbers)
         .withColumn("cov_valid", F.coalesce(usable, F.lit(False)))
@@ -85,6 +86,7 @@ def clean_covariances(localizer: DataFrame, default_variance: float = 0.01) -> D
             "seq",
             F.when(F.col("cov_valid"), F.col("numbers")).otherwise(default).alias("cov"),
             "cov_valid",
+            *keep,
         )
     )
 
