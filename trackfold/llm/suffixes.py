@@ -7,9 +7,9 @@ one partition, whatever documents they come from.
 
 - Runs that are equal as a whole need no comparison: all but the first are repeats.
 - The distinct runs that share a hash are sorted shard by shard, and the shards' transforms
-  are merged by refining their interleave: each step sorts the merged suffixes by one more
-  character, without sorting the suffixes of any shard again.  The blocks left after
-  ``length`` steps are the intervals of suffixes with a common prefix of that length.
+  are merged by refining their interleave: each step makes it right for one more byte or for
+  twice as many, without sorting the suffixes of any shard again.  The blocks left at
+  ``length`` bytes are the intervals of suffixes with a common prefix of that length.
 """
 
 from __future__ import annotations
@@ -95,65 +95,77 @@ def find_runs(docs: DataFrame, how: SuffixSettings) -> DataFrame:
     return docs.mapInArrow(run, "key long, digest long, doc_id long, start int, strings int, loops boolean")
 
 
-def sorted_shard(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
+def sorted_shard(text: np.ndarray, depth: int) -> np.ndarray:
     """All suffixes of a shard, ordered by ``depth`` bytes or more, by doubling the compared length.
 
     The text is read as a ring.  Suffixes that agree so far may stand in any order: merging looks
     at no more than ``depth`` bytes, so it finds the same blocks whichever of them comes first.
-
-    Also returns the blocks of suffixes that share the first ``known`` bytes, and ``known``: the
-    largest compared length that doesn't exceed ``depth``.
     """
-    n = len(text)
-    # Start from so many bytes that doubling comes closest to ``depth``: merging adds the rest one by one.
-    _, span = max((k << (depth // k).bit_length() - 1, k) for k in range(1, min(depth, 8) + 1))
-    ring = np.append(text, np.resize(text, 8))
+    n, span = len(text), 8
+    ring = np.append(text, np.resize(text, span))
     key = np.zeros(n, np.uint64)
     for k in range(span):
         key = (key << np.uint64(8)) | ring[k : n + k].astype(np.uint64)
-    blocks, known = np.zeros(n, np.uint64), 0
     while True:
         order = np.argsort(key)
         sorted_key = key[order]
         ranks = np.empty(n, np.uint64)
         step = np.cumsum(np.append(False, sorted_key[1:] != sorted_key[:-1]))
         ranks[order] = step
-        if span <= depth:
-            blocks, known = ranks, span
         if step[-1] == n - 1 or span >= min(depth, n):
-            return order, blocks[order].astype(np.int32), known
+            return order
         key = (ranks << np.uint64(32)) | np.roll(ranks, -span)
         span *= 2
 
 
+def transforms(shards: list[np.ndarray], orders: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shards' transforms, joined: the byte before each suffix, and the place of the suffix that begins there."""
+    places, base = [], 0
+    for order in orders:
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(base, base + len(order))
+        places.append(place[order - 1])
+        base += len(order)
+    return np.concatenate([s[o - 1] for s, o in zip(shards, orders, strict=True)]), np.concatenate(places)
+
+
 def merged_blocks(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge the shards' transforms: all suffixes ordered by their first ``depth`` bytes, and where blocks begin.
 
     A suffix is given by its place in the joined shards. Suffixes of a block share those bytes.
+
+    Once the interleave is right for the first n bytes, its blocks name every string of n bytes.  So a
+    step refines it either by the byte before each suffix or by the name of the n bytes before it, which
+    doubles n; the bits of ``depth`` say which steps lead there.
     """
-    orders, blocks, known = zip(*(sorted_shard(s, depth) for s in shards), strict=True)
-    bases = np.cumsum([0, *map(len, shards)])
-    before = np.concatenate([s[o - 1] for s, o in zip(shards, orders, strict=True)])  # the transforms
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
-    # Within one shard the blocks of a shorter prefix are known; several shards start from nothing.
-    block, done = (blocks[0], known[0]) if len(shards) == 1 else (np.zeros(len(source), np.int32), 0)
-    place = np.arange(len(source), dtype=np.int64)
-    letters, order = before, np.argsort(before, kind="stable")
-    for _ in range(depth - done):
-        if len(shards) > 1:
-            # The interleave says which shard comes next; within a shard the order is known.
-            for s in range(len(shards)):
-                place[source == s] = np.arange(bases[s], bases[s + 1])
-            letters = before[place]
-            order = np.argsort(letters, kind="stable")
-            source = source[order]
-        block, sorted_letters = block[order], letters[order]
-        new = (sorted_letters[1:] != sorted_letters[:-1]) | (block[1:] != block[:-1])
+    orders = [sorted_shard(s, depth) for s in shards]
+    before, longer = transforms(shards, orders)
+    size = len(before)
+    interleave, block = np.arange(size, dtype=np.int32), np.zeros(size, np.int32)
+    row = np.arange(size, dtype=np.uint64)
+    jump = interleave  # the suffix that begins as many bytes earlier as the interleave is right for
+
+    def refine(letters: np.ndarray, places: np.ndarray) -> None:
+        nonlocal interleave, block
+        # The row number keeps suffixes with equal letters in the order they have.
+        ranked = np.sort((letters[interleave].astype(np.uint64) << np.uint64(32)) | row)
+        order, letter = (ranked & np.uint64(0xFFFFFFFF)).astype(np.int64), ranked >> np.uint64(32)
+        interleave, block = places[interleave[order]], block[order]
+        new = (letter[1:] != letter[:-1]) | (block[1:] != block[:-1])
         np.cumsum(new, out=block[1:])
         block[0] = 0
-    for s in range(len(shards)):
-        place[source == s] = np.arange(bases[s], bases[s + 1])
-    suffixes = np.concatenate([o + b for o, b in zip(orders, bases[:-1], strict=True)])[place]
+
+    for k, bit in enumerate(f"{depth:b}"):
+        if k:
+            name = np.empty(size, np.int32)
+            name[interleave] = block
+            refine(name[jump], jump)
+            jump = jump[jump]
+        if bit == "1":
+            refine(before, longer)
+            jump = longer[jump]
+    suffixes = np.concatenate(
+        [o + b for o, b in zip(orders, np.cumsum([0, *map(len, shards[:-1])]), strict=True)])[interleave]
     return suffixes, np.flatnonzero(np.append(True, block[1:] != block[:-1]))
 
 
