@@ -53,6 +53,32 @@ def test_near_duplicates_link_edited_copies_only(docs):
     assert {i: r["class_id"] for i, r in got.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9}
 
 
+def test_near_duplicates_in_a_large_bucket_are_linked_through_any_member(spark):
+    """Windows of one text, each similar to its neighbours only; a repeated word puts all in the same buckets."""
+    stream = prose(6, 700).split()
+    rows = [(k, "la " * 3000 + " ".join(stream[10 * k : 10 * k + 300])) for k in range(40)]
+    got = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["class_id"] for r in got.collect()} == {0}
+
+
+def test_joining_links_equal_brute_force():
+    rng = random.Random(8)
+    sets = [sorted(rng.sample(range(14), rng.randint(8, 12))) for _ in range(60)]
+    cell = near.pa.table({"node": [*range(60)] * 2, "root": [*range(60)] * 2, "seeks": [True] * 60 + [False] * 60,
+                          "hashes": near.pa.array(sets * 2, near.pa.list_(near.pa.int32()))})
+
+    def classes(pairs):
+        root = list(range(60))
+        for a, b in pairs:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(k for k in range(60) if root[k] == r) for r in root}
+
+    near_pairs = [(a, b) for a in range(60) for b in range(a)
+                  if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})]
+    found = near.joining_links(cell, 0.8).to_pylist()
+    assert classes((r["a"], r["b"]) for r in found) == classes(near_pairs) and len(found) < 60
+
+
 def test_leaks_are_found_despite_edits_case_and_punctuation(spark, docs):
     passage = " ".join(BASE.split()[100:140])
     items = spark.createDataFrame(

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ class NearSettings:
     slots: int = 4  # per band
 
 
+SMALL = 16  # members of a bucket whose pairs are all compared at once
 EMPTY_SLOT = np.uint64((0x7F800000 << 32) | 0xFFFFFFFF)  # an arrival at infinity
 
 
@@ -127,7 +129,7 @@ def similar(pairs: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     )
 
 
-def candidate_pairs(buckets: DataFrame, least: float, small: int = 16) -> DataFrame:
+def candidate_pairs(buckets: DataFrame, least: float, small: int = SMALL) -> DataFrame:
     """Pairs (a, b) worth comparing, from ``buckets`` (band, node, shingles, members: the bucket's size).
 
     Texts whose numbers of shingles differ too much for a similarity of ``least`` are no pair.
@@ -135,7 +137,8 @@ def candidate_pairs(buckets: DataFrame, least: float, small: int = 16) -> DataFr
     A bucket of at most ``small`` members gives all its pairs.  In a larger one every member
     meets the bucket's leader, the member with the most company over all its buckets: of
     many edited copies that is the one closest to their common origin.  So the number of
-    pairs grows with the number of members, however large a bucket is.
+    pairs grows with the number of members, however large a bucket is.  What the leader
+    doesn't bring together is left to ``links_across``.
     """
     few = buckets.filter(F.col("members") <= small)
     pairs = few.select("band", F.col("node").alias("a"), F.col("shingles").alias("of_a")).join(
@@ -151,6 +154,69 @@ def candidate_pairs(buckets: DataFrame, least: float, small: int = 16) -> DataFr
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def joining_links(cell: pa.Table, least: float) -> pa.Table:
+    """Links (a, b) between texts of different classes that join all classes of a cell that belong together.
+
+    ``cell`` has node, root (its class), seeks and hashes; each text that seeks is compared
+    with all that don't and aren't yet in its class.
+    """
+    def lists(seeks: bool) -> tuple[np.ndarray, ...]:
+        part = cell.filter(pc.equal(cell["seeks"], seeks))
+        part = part.append_column("size", pc.list_value_length(part["hashes"])).sort_by([("size", "ascending"),
+                                                                                         ("node", "ascending")])
+        size = part["size"].to_numpy().astype(np.int64)
+        return (part["node"].to_numpy(), part["root"].to_numpy().copy(), size, np.append(0, np.cumsum(size)),
+                pc.list_flatten(part["hashes"]).to_numpy())
+
+    node, root, size, start, hashes = lists(False)
+    seeker, own_root, own_size, own_start, own_hashes = lists(True)
+    known, code = np.unique(hashes, return_inverse=True)
+    pairs = []
+    for k in range(len(seeker) if len(node) else 0):
+        low, high = np.searchsorted(size, own_size[k] * least), np.searchsorted(size, own_size[k] / least, "right")
+        if (root[low:high] == own_root[k]).all():
+            continue
+        mine = np.isin(known, own_hashes[own_start[k] : own_start[k + 1]]).astype(np.int32)
+        shared = np.add.reduceat(mine[code[start[low] : start[high]]], start[low:high] - start[low])
+        near = shared >= least * (own_size[k] + size[low:high] - shared)
+        near = low + np.flatnonzero(near & (root[low:high] != own_root[k]))
+        joined, first = np.unique(root[near], return_index=True)
+        pairs += [(seeker[k], node[i]) for i in near[first]]
+        for roots in (root, own_root):
+            roots[np.isin(roots, joined)] = own_root[k]
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def links_across(buckets: DataFrame, classes: DataFrame, lists: DataFrame, least: float, cell: int = 1 << 20) -> DataFrame:
+    """Links (a, b) that join the classes found so far, from all pairs of each large bucket that lie in two classes.
+
+    The texts outside a bucket's largest class seek among all its texts.  Both sides are
+    dealt over a grid of cells with about ``cell`` shingles a side, so no task holds a whole
+    bucket, and a bucket that is nearly one class costs little more than reading it.
+    """
+    many = buckets.filter(F.col("members") > SMALL).join(classes, "node", "left").select(
+        "band", "node", "shingles", F.coalesce("root", "node").alias("root"))
+    grids = (
+        many.groupBy("band", "root").agg(F.sum("shingles").alias("size"))
+        .groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"),
+                             F.count(F.lit(1)).alias("classes")).filter("classes > 1")
+        .select("band", F.col("main.root").alias("main"), F.ceil(F.col("size") / cell).alias("columns"),
+                F.ceil((F.col("size") - F.col("main.size")) / cell).alias("rows")))
+    placed = many.join(grids, "band")
+    side = F.xxhash64("node")
+    seek = placed.filter("root <> main").select(
+        "band", F.pmod(side, "rows").alias("row"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1))
+        .alias("column"), "node", "root", F.lit(True).alias("seeks"))
+    stay = placed.select(
+        "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"),
+        F.pmod(side, "columns").alias("column"), "node", "root", F.lit(False).alias("seeks"))
+    return (
+        seek.union(stay).join(lists, "node").groupBy("band", "row", "column")
+        .applyInArrow(lambda table: joining_links(table.select(["node", "root", "seeks", "hashes"]), least),
+                      "a long, b long").distinct())
+
+
 def in_buckets(members: DataFrame) -> DataFrame:
     """Keep rows (band, node, shingles) whose band has more than one member, with the number of members."""
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -163,8 +229,9 @@ def near_duplicates(docs: DataFrame, how: NearSettings = NearSettings()) -> Data
     ``docs`` has an integer doc_id and text; other columns are ignored.  Two documents are
     linked when the sets of their word shingles (lower case, without punctuation) have a
     Jaccard similarity of ``how.similarity`` or more; classes are the connected documents.
-    ``links`` counts a document's verified links to other texts; rows with equal shingle
-    sets form a class at once, however many they are, and share their links.  A text of
+    ``links`` counts a document's verified links to other texts, which in a large class are
+    those that hold it together, not all; rows with equal shingle sets form a class at once,
+    however many they are, and share their links.  A text of
     fewer than ``how.words`` words is one shingle; a text without words, or null, is alone.
     Rows with a null doc_id are returned in classes of their own (null); rows that repeat a
     doc_id are all returned.
@@ -180,15 +247,9 @@ def near_duplicates(docs: DataFrame, how: NearSettings = NearSettings()) -> Data
         buckets.select(F.col("node").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi"), how)
         .dropDuplicates(["node"]), "shingle-lists")
     links = staged(similar(candidate_pairs(buckets, how.similarity), lists, how.similarity), "similar")
+    found = staged(links_across(buckets, components(links), lists, how.similarity), "similar-across")
+    links = links.union(found)
     classes = components(links)
-    while True:
-        # What a large bucket's leader did not take in meets again without the leader's class.
-        rest = buckets.filter("members > 16").join(classes, "node", "left_anti").select("band", "node", "shingles")
-        found = staged(similar(candidate_pairs(in_buckets(rest), how.similarity), lists, how.similarity), "similar")
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        classes = components(links)
     ends = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
     degrees = ends.groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     named = sets.select("set_a", "set_b", "node").join(classes, "node", "left").join(degrees, "node", "left").select(
