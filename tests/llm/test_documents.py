@@ -125,16 +125,23 @@ def test_repeats_in_repetitive_pieces_match_brute_force():
             assert {(k, j) for k, a, b in suffixes.repeats_in(pieces, length, shard) for j in range(a, b)} == want
 
 
-def test_repeated_line_chunks_leave_the_first_occurrence(docs):
-    got = by_id(lines.drop_repeated_chunks(docs))
+def test_repeated_passages_of_lines_leave_the_first_occurrence(spark, docs):
+    """Whole copies, and short passages of 2 to 5 lines in ever new surroundings, against brute force."""
+    passages = [[f"line {k} of passage {n}" for k in range(n)] for n in (2, 3, 4, 5)]
+    more = [(20 + i, "\n".join([f"before {i}", *passages[i % 4], f"after {i}", "a line alone"]), "a", 0) for i in range(12)]
+    got = by_id(lines.drop_repeated_chunks(docs.union(spark.createDataFrame(more, SCHEMA))))
     assert got[1]["text"] == BASE and got[5]["text"] is None and got[4]["removed_lines"] == 0
-    how = lines.LineSettings()
-    first = dict(lines.cut_lines(BASE, how))
-    for doc_id, text, *_ in DOCS[1:3]:
-        chunks = lines.cut_lines(text, how)
-        assert "\n".join(c for c, _ in chunks) == text
-        repeated = [n for c, n in chunks if n >= how.least and c in first]
-        assert repeated and got[doc_id]["removed_lines"] == sum(repeated)
+    assert got[2]["text"] == "" and got[2]["removed_lines"] == got[2]["n_lines"] == BASE.count("\n") + 1
+    seen = set()
+    for doc_id, text, *_ in DOCS + more:
+        rows, gone = (text or "").split("\n"), set()
+        for k in range(len(rows) - 1):
+            if (rows[k], rows[k + 1]) in seen:
+                gone |= {k, k + 1}
+            seen.add((rows[k], rows[k + 1]))
+        assert got[doc_id]["removed_lines"] == len(gone)
+        assert (got[doc_id]["text"] or "") == "\n".join(r for k, r in enumerate(rows) if k not in gone)
+    assert all(got[24 + i]["text"] == f"before {4 + i}\nafter {4 + i}\na line alone" for i in range(8))
 
 
 def test_mixture_meets_its_targets(spark):

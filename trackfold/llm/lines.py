@@ -1,9 +1,9 @@
-"""Repeated passages of several lines, by content-defined chunks of lines.
+"""Repeated passages of several lines, found by hashes of every few consecutive lines.
 
-A rolling hash over the last lines decides where a chunk ends, so the same passage is cut
-the same way wherever it stands, and a changed line moves only the cuts next to it.  Chunks
-of several lines that occur more than once in the corpus, checked by comparing their bytes,
-are removed but for their first occurrence.
+A window of lines slides over each text.  Windows that occur more than once in the corpus
+are removed but for their first occurrence; as they overlap, a repeated passage goes as a
+whole, wherever it begins and whatever surrounds it.  Lines are told apart by hashes for
+which the corpus was checked to have no collision.
 """
 
 from __future__ import annotations
@@ -21,67 +21,69 @@ from trackfold.llm.staged import staged, table
 
 @dataclass(frozen=True)
 class LineSettings:
-    window: int = 2  # lines in the rolling hash
-    spacing: int = 3  # one line in so many ends a chunk, on average
-    least: int = 2  # lines a chunk needs to be removed
-
-
-def cut_lines(text: str, how: LineSettings) -> list[tuple[str, int]]:
-    """The chunks of a text in order, each with its number of lines; joined by line breaks they are the text."""
-    lines, chunks, start, rolling = text.split("\n"), [], 0, 0
-    hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
-    for k, h in enumerate(hashes):
-        # The hash of the last lines: the newest enters, the one that leaves the window is taken out.
-        rolling = (rolling * 31 + h) % (1 << 61)
-        if k >= how.window:
-            rolling = (rolling - hashes[k - how.window] * 31**how.window) % (1 << 61)
-        if (rolling >> 7) % how.spacing == 0 or k == len(lines) - 1:
-            chunks.append(("\n".join(lines[start : k + 1]), k + 1 - start))
-            start = k + 1
-    return chunks
-
-
-def long_chunks(docs: DataFrame, how: LineSettings, seed: int, texts: bool) -> DataFrame:
-    """Chunks of at least ``how.least`` lines: doc_id, place (in the document), print (a hash), and with ``texts`` chunk."""
-    fields = "doc_id long, place int, print long" + ", chunk string" * texts
+    least: int = 2  # lines a passage needs to be removed
+
+
+def line_prints(text: str, seed: int) -> list[bytes]:
+    """An 8-byte hash of every line of a text."""
+    return [xxhash.xxh3_64_digest(line, seed) for line in text.split("\n")]
+
+
+def distinct_lines(docs: DataFrame, how: LineSettings, seed: int) -> DataFrame:
+    """The distinct lines of texts with ``how.least`` lines or more: print (a hash), line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, batch.num_rows, 1000):
-                rows = [(doc_id, k, xxhash.xxh3_64_intdigest(chunk, seed) - (1 << 63), chunk)
-                        for doc_id, text in zip(*(c[a : a + 1000].to_pylist() for c in batch.columns), strict=True)
-                        for k, (chunk, lines) in enumerate(cut_lines(text or "", how)) if lines >= how.least]
-                ids, places, prints, chunks = zip(*rows, strict=True) if rows else ((),) * 4
-                columns = [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(prints, pa.int64())]
-                names = ["doc_id", "place", "print"]
-                if texts:
-                    columns, names = [*columns, pa.array(chunks, pa.string())], [*names, "chunk"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                texts = (text.split("\n") for text in batch.column(0)[a : a + 1000].to_pylist() if text)
+                found = list({line for lines in texts if len(lines) >= how.least for line in lines})
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([xxhash.xxh3_64_digest(line, seed) for line in found], pa.binary()),
+                     pa.array(found, pa.string())], names=["print", "line"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, fields)
+    return docs.select("text").mapInArrow(run, "print binary, line string").distinct()
 
 
 def safe_seed(docs: DataFrame, how: LineSettings) -> int:
-    """A hash seed for which no two different chunks of the corpus have the same hash.
+    """A hash seed for which no two different lines of the corpus have the same hash.
 
-    The distinct chunks are compared as they are; each moves once, however often it occurs.
+    The distinct lines are compared as they are; each moves once, however often it occurs.
     """
     seed = 0
-    while True:
-        store = long_chunks(docs, how, seed, texts=True).select("print", "chunk").distinct()
-        if store.groupBy("print").count().filter("count > 1").isEmpty():
-            return seed
+    while not distinct_lines(docs, how, seed).groupBy("print").count().filter("count > 1").isEmpty():
         seed += 1
+    return seed
+
+
+def line_windows(docs: DataFrame, how: LineSettings, seed: int) -> DataFrame:
+    """Every ``how.least`` consecutive lines: doc_id, place (of the first line), print (the lines' hashes)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 1000):
+                ids, places, prints = [], [], []
+                for doc_id, text in zip(*(c[a : a + 1000].to_pylist() for c in batch.columns), strict=True):
+                    lines = line_prints(text or "", seed)
+                    number = max(0, len(lines) - how.least + 1)
+                    ids += [doc_id] * number
+                    places += range(number)
+                    prints += [b"".join(lines[k : k + how.least]) for k in range(number)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(prints, pa.binary())],
+                    names=["doc_id", "place", "print"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, place int, print binary")
 
 
 def drop_repeated_chunks(docs: DataFrame, how: LineSettings = LineSettings()) -> DataFrame:
-    """Remove repeated chunks of lines: doc_id, text (what is left), n_lines, removed_lines.
+    """Remove repeated passages of lines: doc_id, text (what is left), n_lines, removed_lines.
 
-    ``docs`` has an integer doc_id and text; other columns are ignored.  The first occurrence,
-    by doc_id and place, stays.  Texts without repeats come back unchanged; null texts stay
-    null, with 0 lines.  Rows that repeat a doc_id are treated alike.
+    A line is removed if it lies in ``how.least`` consecutive lines that also occur earlier, by
+    doc_id and place.  Passages are judged on the input, and overlaps count.  ``docs`` has an
+    integer doc_id and text; other columns are ignored.  Texts without repeats come back
+    unchanged; null texts stay null, with 0 lines.  Rows that repeat a doc_id are treated alike.
     """
-    marks = staged(long_chunks(docs, how, safe_seed(docs, how), texts=False), "line-chunks")
+    marks = staged(line_windows(docs, how, safe_seed(docs, how)), "line-windows")
     firsts = marks.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
     later = marks.join(firsts.filter("n > 1"), "print").filter(F.struct("doc_id", "place") > F.col("first"))
     removals = later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
@@ -95,9 +97,10 @@ def drop_repeated_chunks(docs: DataFrame, how: LineSettings = LineSettings()) ->
                     total.append(0 if text is None else text.count("\n") + 1)
                     removed.append(0)
                     if gone and text is not None:
-                        chunks = cut_lines(text, how)
-                        removed[-1] = sum(chunks[k][1] for k in gone)
-                        text = "\n".join(c for k, (c, _) in enumerate(chunks) if k not in set(gone))
+                        covered = {k + i for k in gone for i in range(how.least)}
+                        kept = [line for k, line in enumerate(text.split("\n")) if k not in covered]
+                        removed[-1] = total[-1] - len(kept)
+                        text = "\n".join(kept)
                     left.append(text)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(left, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
@@ -108,5 +111,5 @@ def drop_repeated_chunks(docs: DataFrame, how: LineSettings = LineSettings()) ->
 
 
 def line_chunk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole documents table without repeated chunks of lines."""
+    """The whole documents table without repeated passages of lines."""
     return drop_repeated_chunks(table(spark, data_dir, "documents"))
