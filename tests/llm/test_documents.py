@@ -90,9 +90,19 @@ def test_leaks_are_found_despite_edits_case_and_punctuation(spark, docs):
 
 
 def test_repeated_strings_match_brute_force(docs):
-    got = by_id(suffixes.drop_repeats(docs))
+    check_repeated_strings(by_id(suffixes.drop_repeats(docs)), DOCS)
+
+
+def test_repeated_strings_of_a_passage_in_many_surroundings_match_brute_force(spark, docs):
+    """The runs at the passage's edges differ in every text and are too many for one task."""
+    rows = DOCS + [(20 + k, prose(20 + k, 30) + BASE[500:700] + prose(90 + k, 30), "a", 0) for k in range(40)]
+    got = suffixes.drop_repeats(spark.createDataFrame(rows, SCHEMA), suffixes.SuffixSettings(hot=1000))
+    check_repeated_strings(by_id(got), rows)
+
+
+def check_repeated_strings(got, rows):
     seen = set()
-    for doc_id, text, *_ in DOCS:
+    for doc_id, text, *_ in rows:
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - 99):

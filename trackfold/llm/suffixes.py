@@ -10,6 +10,9 @@ one partition, whatever documents they come from.
   are merged by refining their interleave: each step makes it right for one more byte or for
   twice as many, without sorting the suffixes of any shard again.  The blocks left at
   ``length`` bytes are the intervals of suffixes with a common prefix of that length.
+- A hash can have more different runs than one task can hold, such as those at the edges of a
+  passage that very many texts quote.  Their strings are spread over all tasks by a 128-bit
+  hash of each whole string instead.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ class SuffixSettings:
     length: int = 100  # bytes that must repeat; 40 or more
     shard: int = 1 << 18  # bytes sorted at once
     task: int = 1 << 22  # bytes compared in one task, about
+    hot: int = 1 << 22  # bytes of different runs with one hash that are still compared in one task
 
 
 GRAM = 32  # bytes per hash
@@ -213,12 +218,16 @@ def drop_repeats(docs: DataFrame, how: SuffixSettings = SuffixSettings()) -> Dat
                                | (F.lag("start").over(by_key) != F.col("start"))), F.lit(False))
     every = Window.partitionBy("key")
     judged = find_runs(docs, how).withColumn("again", again).withColumn(
-        "mixed", F.min("digest").over(every) != F.max("digest").over(every)).filter("again or mixed or loops")
+        "mixed", F.min("digest").over(every) != F.max("digest").over(every)).withColumn(
+        "hot", F.sum(F.when(~F.col("again"), F.col("strings") + length - 1)).over(every) > how.hot).filter(
+        "again or mixed or loops")
     runs = staged(judged.groupBy("doc_id").agg(F.collect_set(F.struct(
-        "start", (F.col("strings") + length - 1).alias("size"), "again", "key")).alias("runs")), "runs")
-    waiting = F.filter("runs", lambda r: ~r["again"])
-    total = runs.select(F.sum(F.aggregate(waiting, F.lit(0).cast("long"), lambda s, r: s + r["size"]))).first()[0] or 0
-    parts = max(1, total // how.task)
+        "start", (F.col("strings") + length - 1).alias("size"), "again", "hot", "key")).alias("runs")), "runs")
+    waiting = F.filter("runs", lambda r: ~r["again"] & ~r["hot"])
+    crowded = F.filter("runs", lambda r: ~r["again"] & r["hot"])
+    total, any_hot = runs.select(F.sum(F.aggregate(waiting, F.lit(0).cast("long"), lambda s, r: s + r["size"])),
+                                 F.max(F.size(crowded) > 0)).first()
+    parts = max(1, (total or 0) // how.task)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,6 +241,18 @@ def drop_repeats(docs: DataFrame, how: SuffixSettings = SuffixSettings()) -> Dat
                 [dict(zip(("key", "doc_id", "start", "piece"), r, strict=True)) for r in rows],
                 pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())]))
 
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, found in zip(*batch.columns, strict=True):
+                data = text.as_py().encode()
+                for r in found.as_py():
+                    for a in range(r["start"], end := r["start"] + r["size"] - length + 1, 100_000):
+                        places = range(a, min(a + 100_000, end))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([xxhash.xxh3_128_digest(data[k : k + length]) for k in places], pa.binary()),
+                             pa.array([doc_id.as_py()] * len(places), pa.int64()), pa.array(places, pa.int32())],
+                            names=["string", "doc_id", "start"])
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come by key, then in corpus order. Keys are compared together until they fill a shard.
         places, texts, size, last = [], [], 0, None
@@ -283,6 +304,18 @@ def drop_repeats(docs: DataFrame, how: SuffixSettings = SuffixSettings()) -> Dat
         .mapInArrow(merge, "doc_id long, first int, last int"))
     known = runs.select("doc_id", F.explode(F.filter("runs", lambda r: r["again"])).alias("r")).select(
         "doc_id", F.col("r.start").alias("first"), (F.col("r.start") + F.col("r.size")).alias("last"))
+    if any_hot:
+        single = staged(docs.join(runs.select("doc_id", crowded.alias("runs")).filter(F.size("runs") > 0), "doc_id")
+                        .mapInArrow(strings, "string binary, doc_id long, start int"), "strings")
+        place = F.struct("doc_id", "start")
+        firsts = single.groupBy("string").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).filter(
+            "earliest < latest")
+        # Repeats that start at consecutive places have the same difference to their rank: they are one span.
+        rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))
+        known = known.union(
+            single.join(firsts, "string").filter(place > F.col("earliest"))
+            .select("doc_id", "start", (F.col("start") - rank).alias("span")).groupBy("doc_id", "span")
+            .agg(F.min("start").alias("first"), (F.max("start") + length).alias("last")).drop("span"))
     spans = found.union(known).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return docs.join(spans, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
