@@ -61,6 +61,13 @@ def test_near_duplicates_in_a_large_bucket_are_linked_through_any_member(spark):
     assert {r["class_id"] for r in got.collect()} == {0}
 
 
+def test_near_duplicates_may_repeat_a_line_often(spark):
+    """Pairs of a text and its copy with one more line, written 100 times."""
+    rows = [(2 * k + i, prose(200 + k, 300) + i * (prose(300 + k, 10) + "\n") * 100) for k in range(20) for i in (0, 1)]
+    got = by_id(near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(r["class_id"] == i - i % 2 for i, r in got.items())
+
+
 def test_joining_links_equal_brute_force():
     rng = random.Random(8)
     sets = [sorted(rng.sample(range(14), rng.randint(8, 12))) for _ in range(60)]

@@ -3,7 +3,9 @@
 Documents are weighted sets of word shingles.  ProbMinHash lets every shingle arrive at
 the signature's slots as a Poisson process whose rate is its weight, and stops once no
 later arrival can win a slot; the share of equal slots estimates the probability Jaccard
-similarity.  Bands of slots give candidate pairs, whose exact similarity decides.
+similarity.  Texts that repeat shingles get a second signature in which every shingle
+weighs 1, so that texts which differ in how often a line repeats meet as well.  Bands of
+slots give candidate pairs, whose exact similarity decides.
 """
 
 from __future__ import annotations
@@ -65,7 +67,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
 
 
 def signatures(docs: DataFrame, how: NearSettings) -> DataFrame:
-    """One row per document: doc_id, shingles (number), set_a and set_b (a digest of its shingle set), bands."""
+    """One row per document: doc_id, shingles (number), set_a and set_b (a digest of its shingle set), bands.
+
+    Texts without repeated shingles have the same bands with and without weights, so they have them once.
+    """
     size, bands, per_band = how.words, how.bands, how.slots
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,10 +79,17 @@ def signatures(docs: DataFrame, how: NearSettings) -> DataFrame:
             for a, b, data, offsets in text_slices(batch.column(1)):
                 n = b - a
                 text, shingle, count = shingle_sets(data, offsets, size)
-                slots = prob_minhash(text, shingle, count.astype(float), n, bands * per_band)
-                keys = np.tile(salts, (n, 1))
+                again = np.bincount(text, count > 1, n) > 0
+                part = again[text]
+                slots = np.concatenate([
+                    prob_minhash(text, shingle, count.astype(float), n, bands * per_band),
+                    prob_minhash((np.cumsum(again) - 1)[text[part]], shingle[part], np.ones(part.sum()), again.sum(),
+                                 bands * per_band)])
+                keys = np.tile(salts, (len(slots), 1))
                 for k in range(per_band):
                     keys = mix(keys ^ slots[:, k::per_band]) + np.uint64(PRIME)
+                keys = keys[np.argsort(np.append(np.arange(n), np.flatnonzero(again)), kind="stable")]
+                ends = np.append(0, np.cumsum(bands * (1 + again))).astype(np.int32)
                 number = np.bincount(text, minlength=n)
                 digests = []
                 for salt in (1, 2):
@@ -86,8 +98,7 @@ def signatures(docs: DataFrame, how: NearSettings) -> DataFrame:
                     digests.append(pa.array(total.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], pa.array(number), *digests,
-                     pa.ListArray.from_arrays(np.arange(0, n * bands + 1, bands, dtype=np.int32),
-                                              keys.ravel().view(np.int64))],
+                     pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))],
                     names=["doc_id", "shingles", "set_a", "set_b", "bands"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text")).mapInArrow(
@@ -241,7 +252,7 @@ def near_duplicates(docs: DataFrame, how: NearSettings = NearSettings()) -> Data
         signed.filter("shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("node"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")),
         "shingle-sets")
-    buckets = staged(in_buckets(sets.select("node", "shingles", F.explode("bands").alias("band"))), "buckets")
+    buckets = staged(in_buckets(sets.select("node", "shingles", F.explode(F.array_distinct("bands")).alias("band"))), "buckets")
     # The candidates grow with the corpus, so their ids are never broadcast: the texts move to them once.
     lists = staged(shingle_lists(docs.select("doc_id", "text").join(
         buckets.select(F.col("node").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi"), how)
