@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from trackfold.llm import exact, leaks, lines, mixture, near, packing, quality, suffixes
@@ -200,6 +201,16 @@ def test_quality_is_learned_and_scores_empty_texts(spark, data_root):
     assert scores == [0.5, 0.5]
 
 
+def test_training_reads_the_documents_in_parallel(spark, tmp_path):
+    def mark(batches):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        yield from batches
+
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(40)], "doc_id long, text string").repartition(4)
+    quality.train(docs.mapInArrow(mark, docs.schema), docs.selectExpr("doc_id", "doc_id % 2 as label"))
+    assert len(list(tmp_path.iterdir())) == 4
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -137,7 +137,8 @@ def train(docs: DataFrame, labels: DataFrame, how: Trainer = Trainer()) -> np.nd
     sample = docs.join(F.broadcast(labels), "doc_id").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.col("label").cast("double").alias("label"))
-    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary") if spark else None
+    # The tables are read in parallel; only the sample moves to the one task that trains.
+    fitted = sample.repartition(1).mapInArrow(fit, "weights binary") if spark else None
     row = fitted.first()
     return np.frombuffer(bytes(row["weights"]), "<f4").astype(float) if row else np.zeros((1 << bits) + 1)
 
