@@ -49,6 +49,13 @@ def test_exact_duplicates_keep_the_largest_id_even_when_hashes_collide(docs):
         assert got[1]["text_sha256"] == hashlib.sha256(BASE.encode()).hexdigest()
 
 
+def test_texts_that_share_a_chunk_hash_stay_apart(spark):
+    """These two made-up texts collide under the hash in use when it starts from its default seed."""
+    rows = [(1, "first, a sample."), (2, "uucobevb]~0)6<Fo")]
+    got = by_id(exact.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(r["kept"] and r["group_size"] == 1 for r in got.values())
+
+
 def test_near_duplicates_link_edited_copies_only(docs):
     got = by_id(near.near_duplicates(docs))
     assert {i: r["class_id"] for i, r in got.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9}
@@ -192,6 +199,31 @@ def test_packing_gives_every_text_back(docs):
         assert ids[-1] == how.end and coder.decode(ids[:-1]) == (text or "")
 
 
+def test_packing_keeps_units_apart_that_defeat_polynomial_hashes(spark):
+    """A Thue-Morse string and its mirror: any polynomial hash modulo 2**64 takes them for equal."""
+    bits = [bin(k).count("1") % 2 for k in range(1024)]
+    rows = [(i, "".join("ab"[b ^ i] for b in bits)) for i in (0, 1)]
+    vocabulary = packing.default_vocabulary()
+    texts = {t: i for i, t in packing.load_ranks(vocabulary).items()}
+    (packed,) = packing.pack_tokens(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), vocabulary).collect()
+    ids, ends = np.frombuffer(bytes(packed["input_ids"]), "<i4"), packed["cu_seqlens"]
+    for doc_id, a, b in zip(packed["doc_ids"], ends, ends[1:], strict=False):
+        assert b"".join(texts[i] for i in ids[a : b - 1].tolist()).decode() == rows[doc_id][1]
+
+
+def test_packing_survives_a_shared_hash(monkeypatch):
+    data = np.frombuffer(b"one two three one", np.uint8)
+    coder = packing.UnitCoder(packing.load_ranks(packing.default_vocabulary()))
+    want = coder.encode(data, np.array([0, len(data)]))[0].tolist()
+    monkeypatch.setattr(packing, "span_hashes", lambda data, starts, ends: np.zeros(len(starts), np.uint64))
+    assert coder.encode(data, np.array([0, len(data)]))[0].tolist() == want
+
+
+def test_quality_ignores_other_columns_of_the_documents(spark):
+    docs = spark.createDataFrame([(k, f"text {k}", "x", 0.5) for k in range(9)], "doc_id long, text string, label string, score double")
+    assert len(quality.train(docs, docs.selectExpr("doc_id", "doc_id % 2 as label"))) > 1
+
+
 def test_quality_is_learned_and_scores_empty_texts(spark, data_root):
     got = quality.quality_scores(spark, f"{data_root}/sf0.01").join(
         spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").filter("held_out")

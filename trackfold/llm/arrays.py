@@ -29,9 +29,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-#: A random number per byte value, for letters, digits and non-ASCII bytes; 0 for everything between words.
+#: Letters, digits and non-ASCII bytes; everything else stands between words.
 WORD_BYTES = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
-BYTE_VALUES = np.where(WORD_BYTES, mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(PRIME)), np.uint64(0))
+#: Everything but white space.
+VISIBLE_BYTES = np.array([c != 32 and not 9 <= c <= 13 for c in range(256)])
+#: The lowest 0 to 8 bytes of a 64-bit number.
+LOW_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span ``data[start:end]``, from its bytes, eight at a time, and their places."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    size = ends - starts
+    steps = np.maximum((size + 7) >> 3, 1)
+    first = np.cumsum(steps) - steps
+    place = np.arange(first[-1] + steps[-1]) - np.repeat(first, steps)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight = np.ndarray(len(data) + 1, "<u8", padded, 0, (1,))[np.repeat(starts, steps) + 8 * place]
+    eight &= LOW_BYTES[np.minimum(np.repeat(size, steps) - 8 * place, 8)]
+    eight += place.astype(np.uint64) * np.uint64(PRIME)
+    return mix(np.add.reduceat(mix(eight), first) + size.astype(np.uint64) * np.uint64(PRIME))
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +63,18 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def equal_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each span holds the same bytes as the span of equal size that starts at ``others``."""
+    size = ends - starts
+    steps = np.maximum((size + 7) >> 3, 1)
+    place = 8 * (np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps))
+    eight = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), 0, (1,))
+    other = np.repeat(others, steps) + place
+    differ = eight[np.repeat(starts, steps) + place] ^ eight[np.minimum(other, len(data))]
+    differ &= LOW_BYTES[np.minimum(np.repeat(size, steps) - place, 8)]
+    return np.bincount(np.repeat(np.arange(len(starts)), steps), differ > 0, len(starts)) == 0
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into slices of about ``SLICE_BYTES``: first row, end row, bytes, offsets from 0.
 
@@ -65,22 +95,27 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash every word of the texts: word hashes, their first bytes, and where each text's words begin.
+def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, ...]:
+    """Where words start and end, and where each text's words begin among them.
 
-    A word is a run of letters, digits and non-ASCII bytes that lies within one text.
+    A word is a longest run of ``letters`` (a flag per byte value) that lies within one text.
     """
-    inside = WORD_BYTES[data]
-    first = inside.copy()
+    inside = letters[data]
+    first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
     heads = offsets[:-1][offsets[:-1] < len(data)]
     first[heads] = inside[heads]
+    tails = offsets[1:][offsets[1:] > 0] - 1
+    last[tails] = inside[tails]
     starts = np.flatnonzero(first)
-    if not len(starts):
-        return np.empty(0, np.uint64), starts, np.zeros(len(offsets), np.int64)
-    up, down = powers(len(data))
-    hashes = mix(np.add.reduceat(BYTE_VALUES[data] * up[: len(data)], starts) * down[starts])
-    return hashes, starts, np.searchsorted(starts, offsets)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash every word of the texts: word hashes, their first bytes, and where each text's words begin."""
+    starts, ends, bounds = word_spans(data, offsets)
+    return span_hashes(data, starts, ends), starts, bounds
 
 
 def word_ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

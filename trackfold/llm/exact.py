@@ -21,8 +21,8 @@ CHUNK = r"(?s).{1024,8192}?[.\n]|(?s).{1,8192}"
 
 
 def chunk_hash(chunk: Column, k: int) -> Column:
-    """The k-th 64-bit hash of a chunk."""
-    return F.xxhash64(chunk, F.lit(k))
+    """The k-th 64-bit hash of a chunk: k comes first, so chunks that share one hash differ in the next."""
+    return F.xxhash64(F.lit(k), chunk)
 
 
 def chunks(text: Column, pattern: str = CHUNK) -> Column:

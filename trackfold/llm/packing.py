@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackfold.llm.arrays import PRIME, mix, powers, text_slices
+from trackfold.llm.arrays import equal_spans, span_hashes, text_slices
 from trackfold.llm.staged import table
 
 #: How text is split before byte pairs are merged; belongs to the vocabulary file.
@@ -90,9 +90,8 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
-#: Bytes of printable ASCII characters; a number for every byte, to hash by.
+#: Bytes of printable ASCII characters.
 PRINTABLE = np.array([33 <= c <= 126 for c in range(256)])
-EVERY_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(PRIME))
 
 
 class UnitCoder:
@@ -103,61 +102,42 @@ class UnitCoder:
     its units in order.  Known units are forgotten when there are more than ``limit``.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 2_000_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 1_000_000):
         self.coder = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.limit = limit
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys = np.empty(0, np.uint64)  # sorted hashes of the known units
-        self.first = np.empty(0, np.int64)  # where a unit's ids begin in ``ids``
-        self.size = np.empty(0, np.int64)
-        self.ids = np.empty(0, np.int32)
-
-    def _learn(self, keys: np.ndarray, units: list[bytes]) -> None:
-        if len(self.keys) > self.limit:
-            self._forget()
-            return
-        new = [self.coder.encode_ordinary(u.decode()) for u in units]
-        size = np.array([len(n) for n in new])
-        order = np.argsort(np.concatenate([self.keys, keys]), kind="stable")
-        self.keys = np.concatenate([self.keys, keys])[order]
-        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])[order]
-        self.size = np.concatenate([self.size, size])[order]
-        self.ids = np.concatenate([self.ids, np.array([i for n in new for i in n], np.int32)])
+        self.known: dict[bytes, bytes] = {}  # the ids of each unit as 32-bit integers
+
+    def _ids(self, unit: bytes) -> bytes:
+        ids = self.known[unit] = np.array(self.coder.encode_ordinary(unit.decode()), "<i4").tobytes()
+        return ids
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The ids of each text, given as bytes and offsets."""
         n = len(data)
+        if not n:
+            return [np.empty(0, np.int32)] * (len(offsets) - 1)
         visible = PRINTABLE[data]
         visible[1:] |= data[:-1] == 0xC3  # the second byte of an accented Latin letter
         begins = np.zeros(n, bool)
         begins[1:-1] = (data[1:-1] == 32) & visible[:-2] & (PRINTABLE[data[2:]] | (data[2:] == 0xC3))
         begins[offsets[:-1][offsets[:-1] < n]] = True
         starts = np.flatnonzero(begins)
-        if not n:
-            return [np.empty(0, np.int32)] * (len(offsets) - 1)
-        up, down = powers(n)
-        hashes = mix(np.add.reduceat(EVERY_BYTE[data] * up[:n], starts) * down[starts])
-        keys, first, unit = np.unique(hashes, return_index=True, return_inverse=True)
         ends = np.append(starts[1:], n)
-        at = self._find(keys)
-        while len(new := np.flatnonzero(at < 0)):
-            self._learn(keys[new], [data[starts[k] : ends[k]].tobytes() for k in first[new]])
-            at = self._find(keys)
-        at = at[unit]
-        size = self.size[at]
+        _, first, unit = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if not (np.array_equal((ends - starts)[first][unit], ends - starts)
+                and equal_spans(data, starts, ends, starts[first][unit]).all()):
+            first = unit = np.arange(len(starts))  # two different units share a hash, so none are taken as equal
+        if len(self.known) > self.limit:
+            self.known.clear()
+        raw, known = data.tobytes(), self.known
+        ids = [known.get(u) or self._ids(u) for u in
+               (raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True))]
+        sizes = np.array([len(i) for i in ids]) // 4
+        flat, size = np.frombuffer(b"".join(ids), "<i4"), sizes[unit]
         stop = np.cumsum(size)
-        ids = self.ids[np.repeat(self.first[at] - stop + size, size) + np.arange(stop[-1])]
+        tokens = flat[np.repeat((np.cumsum(sizes) - sizes)[unit] - stop + size, size) + np.arange(stop[-1])]
         bounds = np.append(0, stop)[np.searchsorted(starts, offsets)]
-        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-
-    def _find(self, keys: np.ndarray) -> np.ndarray:
-        """Where the keys stand among the known ones; -1 for unknown."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
+        return [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def pack_tokens(docs: DataFrame, vocabulary: str, how: PackSettings = PackSettings()) -> DataFrame:

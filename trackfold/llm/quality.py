@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackfold.llm.arrays import PRIME, mix, text_slices, word_ngrams
+from trackfold.llm.arrays import PRIME, mix, span_hashes, text_slices, word_ngrams, word_spans
 from trackfold.llm.staged import table
 
 #: Byte classes: 0 space, 1 lower case and non-ASCII letters, 2 upper case, 3 digits, 4 symbols.
@@ -43,22 +43,12 @@ def features(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarr
 
     Values are square roots of each feature's share in its text, so that long and short texts compare.
     """
-    n = len(offsets) - 1
     kinds = BYTE_CLASSES[data]
-    inside = kinds > 0
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(data)]
-    first[heads] = inside[heads]
-    starts = np.flatnonzero(first)
+    starts, ends, bounds = word_spans(data, offsets, BYTE_CLASSES > 0)
     if not len(starts):
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    bounds = np.searchsorted(starts, offsets)
     sums = {k: np.add.reduceat((kinds == k).astype(np.int64), starts) for k in (1, 2, 3, 4)}
-    # A hash of the word's bytes that ignores their order is enough here: words are features, not keys.
-    spread = mix(np.arange(1, 257, dtype=np.uint64))
-    spread[BYTE_CLASSES == 0] = 0
-    word = mix(np.add.reduceat(spread[data], starts))
+    word = span_hashes(data, starts, ends)
     again = np.zeros(len(word), np.uint64)
     again[1:] = word[1:] == word[:-1]
     log_len = np.log2(sums[1] + sums[2] + 1).astype(np.uint64)
@@ -134,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, how: Trainer = Trainer()) -> np.nd
         yield pa.record_batch({"weights": pa.array([weights.astype("<f4").tobytes()])})
 
     # The sample's ids and labels have at most about max_rows rows, so they can be sent to every task.
-    sample = docs.join(F.broadcast(labels), "doc_id").select(
+    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.col("label").cast("double").alias("label"))
     # The tables are read in parallel; only the sample moves to the one task that trains.
