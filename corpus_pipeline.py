@@ -25,7 +25,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     weights = quality.train(docs.select("doc_id", "text"), labels)
-    return quality.score(docs, weights, docs.columns).filter("predicted = 1").select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")  # its columns may be named like the score's
+    return quality.score(whole, weights, ["document"]).filter("predicted = 1").select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
