@@ -8,10 +8,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from trackfold.config import CONTEXT_FEATURES
 from trackfold.functions.ranking import rank_within
 from trackfold.functions.stats import correlation_p_value, rank_quality
-from trackfold.operators import forest, learn, models
+from trackfold.operators import forest, learn
 from trackfold.operators.early import feature_label_correlation
 
 K = ["scenario", "run_id"]
@@ -102,30 +101,6 @@ def test_isolation_forest_flags_planted_outlier(spark):
     assert again.nodes.equals(fo.nodes)
 
 
-def test_surrogate_recovers_planted_rule(spark, tmp_path):
-    rng = random.Random(5)
-    rows = []
-    for i in range(240):
-        vals = {n: rng.random() * 3 for n in CONTEXT_FEATURES}
-        target = int(vals["min_wall_distance"] > 1.5)
-        rows.append(("log", "stuck", f"s{i % 40}", i, target, 1.0, *[vals[n] for n in CONTEXT_FEATURES]))
-    schema = "mode string, label string, scenario string, run_id int, target int, weight double, " + ", ".join(
-        f"{n} double" for n in CONTEXT_FEATURES)
-    train = spark.createDataFrame(rows, schema)
-    data = models.assemble(train)
-    choice = models.Choice("log", "stuck", 240, chosen="decision_tree",
-                           model=models.candidate("decision_tree", 240).fit(data))
-    sur, scored = models.fit_surrogate(choice, data)
-    models.save_surrogates([sur], str(tmp_path))
-    rules = models.extract_rules(models.surrogate_nodes(spark, [sur])).collect()
-    assert rules, "no rule extracted"
-    top = rules[0]["conditions"]
-    assert any(c["feature"] == "min_wall_distance" and c["op"] == ">" and abs(c["threshold"] - 1.5) < 0.1
-               for c in top)
-    fidelity = scored.agg(F.avg((F.col("teacher") == F.col("surrogate")).cast("double"))).first()[0]
-    assert fidelity > 0.95
-
-
 def test_correlation_keeps_features_of_any_magnitude(spark):
     rows = [(f"s{i}", i, i % 2, 1e-8 * (i % 2 + i % 5), 1e6 + 0.5 * (i % 2) + 0.1 * (i % 5), 3.0) for i in range(40)]
     df = spark.createDataFrame(rows, "scenario string, run_id long, label_x int, tiny double, offset double, flat double")

@@ -179,6 +179,7 @@ class Settings:
     # learning
     min_positives: int = 5
     folds: int = 5
+    train_rows: int = 100_000  # runs per mode and label that models are fitted on, at most about
     seed: int = 42
     threshold_candidates: int = 50
     threshold_min_side: int = 3

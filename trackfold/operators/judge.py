@@ -54,7 +54,9 @@ def judge_runs(labelled: DataFrame, metrics: DataFrame, numbers: DataFrame, tree
     """
     saved = {r["name"]: r["value"] for r in numbers.collect()}
     moments = {c: (saved[f"{c}.mean"], saved[f"{c}.std"]) for c in OUTLIER_METRICS}
-    forest = saved_forest(trees, saved["outlier_score.cutoff"])
+    forest = None  # the saved fleet may have been too small for one
+    if saved.get("outlier_score.cutoff") is not None:
+        forest = saved_forest(trees, saved["outlier_score.cutoff"], int(saved.get("outlier_forest.sample", 256)))
     scores = score_forest(apply_standardization(metrics, moments), forest)
     outlier = F.when(F.col("outlier"), F.array(F.lit(OUTLIER_LABEL))).otherwise(F.array().cast("array<string>"))
     return labelled.join(scores, K, "left").select(*K, F.concat("labels", outlier).alias("labels"), "outlier_score")

@@ -179,7 +179,7 @@ def describe_rules(rules: DataFrame, booleans=PREDICATE_FEATURES) -> DataFrame:
     return rules.withColumn("fol", fol).withColumn("prose", prose)
 
 
-def rule_matches(conditions_col: str = "conditions") -> F.Column:
+def rule_matches(conditions_col: F.Column | str = "conditions") -> F.Column:
     """True when every condition holds on the row's ``values`` map (feature -> value)."""
     return F.forall(
         conditions_col,

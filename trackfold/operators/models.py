@@ -1,267 +1,210 @@
-"""Anomaly forecasters: candidate classifiers, cross-validated selection, importances and surrogates.
+"""Anomaly forecasters: candidate classifiers, cross-validated selection, importances, surrogates and rules.
 
-One model per feature mode and label.  Training rows are one per run, and every fit
-is an MLlib job that runs on the executors; the driver only loops over the
-``mode x label x candidate x fold`` grid (model-sized) and runs independent fits
-concurrently from a small thread pool.
-
-Readable rules come from a shallow surrogate tree fitted to the chosen model's
-predictions.  The surrogate is saved in MLlib's own format, and its node table
-(``impurityStats``, ``rawCount``, ``split``) is read back as Parquet; root-to-leaf
-paths are then built with one self-join per tree level.
+One model per feature mode and label.  A training table has one row per run, at most about
+``Settings.train_rows`` per mode and label, so each fit is one bounded group: a single Spark
+job fits every (mode, label, candidate, fold) side by side, another refits the winners.
+Fitted models are tables of tree nodes (:mod:`trackfold.operators.trees`).
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.config import CONTEXT_FEATURES
-from trackfold.functions.ranking import rank_within
+from trackfold.operators import trees
 
 K = ["scenario", "run_id"]
 ML = ["mode", "label"]
 CANDIDATES = ("decision_tree", "random_forest", "gradient_boosting")
-
-
-def assemble(df: DataFrame, names=CONTEXT_FEATURES) -> DataFrame:
-    """Add the ``features`` vector (nulls as 0) and a double ``y`` target."""
-    filled = df.fillna(0.0, list(names))
-    out = VectorAssembler(inputCols=list(names), outputCol="features", handleInvalid="keep").transform(filled)
-    return out.withColumn("y", F.col("target").cast("double"))
+NODES = f"mode string, label string, candidate string, {trees.NODE_COLUMNS}"
 
 
 def min_leaf(n: int, floor_: int, share: float) -> int:
     return max(floor_, int(math.floor(share * n)))
 
 
-def candidate(name: str, n: int, seed: int = 42):
-    """The three candidate learners; trees and forests are class-balanced, boosting is not."""
-    leaf = min_leaf(n, 2, 0.02)
-    common = dict(featuresCol="features", labelCol="y", seed=seed, maxBins=256, minInstancesPerNode=leaf)
-    if name == "decision_tree":
-        return DecisionTreeClassifier(maxDepth=5, weightCol="weight", **common)
-    if name == "random_forest":
-        return RandomForestClassifier(numTrees=100, maxDepth=6, weightCol="weight", **common)
-    return GBTClassifier(maxIter=100, maxDepth=4, stepSize=0.1, **common)
-
-
-def positive_f1(pred: DataFrame) -> float:
-    """F1 of the positive class (0 when undefined), from one aggregate."""
-    r = pred.agg(
-        F.count_if((F.col("prediction") == 1) & (F.col("y") == 1)).alias("tp"),
-        F.count_if((F.col("prediction") == 1) & (F.col("y") == 0)).alias("fp"),
-        F.count_if((F.col("prediction") == 0) & (F.col("y") == 1)).alias("fn"),
-    ).first()
-    denom = 2 * r["tp"] + r["fp"] + r["fn"]
-    return 0.0 if denom == 0 else 2.0 * r["tp"] / denom
-
-
-@dataclass
-class Choice:
-    mode: str
-    label: str
-    n: int
-    scores: dict = field(default_factory=dict)  # candidate -> (mean f1, std f1, folds)
-    chosen: str | None = None
-    model: object = None
-
-
-def _fold_f1(data: DataFrame, name: str, fold: int, seed: int) -> float:
-    train = data.filter(F.col("fold") != fold)
-    test = data.filter(F.col("fold") == fold)
-    model = candidate(name, train.count(), seed).fit(train)
-    return positive_f1(model.transform(test))
-
-
-def select_models(data: DataFrame, pairs: list[tuple[str, str]], n_folds: dict, seed: int = 42,
-                  workers: int = 8) -> list[Choice]:
-    """Cross-validate the three candidates for every mode and label; refit each winner on all rows.
-
-    ``data`` holds assembled rows with ``mode``, ``label`` and ``fold``.  Every
-    (mode, label, candidate, fold) fit is an independent MLlib job; they run together
-    from one thread pool.  The best mean positive-class F1 wins, the earlier candidate
-    on ties; a candidate with a failing fit is skipped.
-    """
-    subsets = {p: data.filter((F.col("mode") == p[0]) & (F.col("label") == p[1])).persist() for p in pairs}
-    choices = {p: Choice(p[0], p[1], subsets[p].count()) for p in pairs}
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        futures = {
-            (p, name, f): pool.submit(_fold_f1, subsets[p], name, f, seed)
-            for p in pairs for name in CANDIDATES for f in range(n_folds[p])
-        }
-        for p in pairs:
-            for name in CANDIDATES:
-                try:
-                    f1s = [futures[(p, name, f)].result() for f in range(n_folds[p])]
-                except Exception:  # a learner that cannot fit this table is left out
-                    continue
-                mean = sum(f1s) / len(f1s)
-                std = math.sqrt(sum((x - mean) ** 2 for x in f1s) / len(f1s))
-                choices[p].scores[name] = (mean, std, len(f1s))
-        refits = {}
-        for p, c in choices.items():
-            if c.scores:
-                c.chosen = max(CANDIDATES, key=lambda n: (c.scores.get(n, (-1.0,))[0], -CANDIDATES.index(n)))
-                refits[p] = pool.submit(lambda d, n, k: candidate(n, k, seed).fit(d), subsets[p], c.chosen, c.n)
-        for p, fut in refits.items():
-            choices[p].model = fut.result()
-    return [choices[p] for p in pairs]
-
-
-def fit_all(train_features: DataFrame, folds: DataFrame, seed: int = 42, workers: int = 8) -> list[Choice]:
-    """Select a model for every mode and label present in the training table."""
-    assembled = assemble(train_features).select(*ML, *K, "features", "y", "weight").join(folds, [*ML, *K])
-    sizes = folds.groupBy(*ML).agg(F.max("fold").alias("k")).orderBy(*ML).collect()
-    pairs = [(r["mode"], r["label"]) for r in sizes]
-    n_folds = {(r["mode"], r["label"]): int(r["k"]) + 1 for r in sizes}
-    return select_models(assembled, pairs, n_folds, seed, workers)
-
-
-def selection_table(spark: SparkSession, choices: list[Choice]) -> DataFrame:
-    """One row per mode, label and candidate: mean and std of fold F1, folds, and whether it was chosen."""
-    rows = [
-        (c.mode, c.label, name, float(s[0]), float(s[1]), int(s[2]), name == c.chosen, int(c.n))
-        for c in choices
-        for name, s in c.scores.items()
-    ]
-    return spark.createDataFrame(
-        rows,
-        "mode string, label string, candidate string, mean_f1 double, std_f1 double, folds int, chosen boolean, "
-        "n_rows int",
-    )
+def matrix(rows: pd.DataFrame, names=CONTEXT_FEATURES) -> np.ndarray:
+    """Feature values of the rows; missing ones count as 0."""
+    return np.nan_to_num(rows[list(names)].to_numpy(float), nan=0.0)
 
 
-def score_with(choices: list[Choice], features_by_mode: dict[str, DataFrame], mode_for=None) -> DataFrame:
-    """Predicted class and positive probability of every run under each chosen model.
+def fit(candidate: str, rows: pd.DataFrame, seed: int, names=CONTEXT_FEATURES) -> pd.DataFrame:
+    """Nodes of one candidate; trees and forests are class-balanced by ``weight``, boosting is not."""
+    rows = rows.sort_values(K)
+    x, y, names = matrix(rows, names), rows["target"].to_numpy(float), list(names)
+    leaf = min_leaf(len(rows), 2, 0.02)
+    if candidate == "decision_tree":
+        tree, _ = trees.grow(trees.Binned(x), y, rows["weight"].to_numpy(float), trees.Shape(5, leaf), names)
+        return trees.joined([tree], "mean")
+    if candidate == "random_forest":
+        shape = trees.Shape(6, leaf, max(1, int(math.sqrt(len(names)))))
+        return trees.forest(x, y, rows["weight"].to_numpy(float), shape, names, 100, seed)
+    return trees.boosted(x, y, trees.Shape(4, leaf), names, 100, 0.1)
 
-    ``mode_for`` maps a target mode to the model mode used for it (so scenarios can
-    fall back to log models).  Runs without a model score 0.
+
+def bounded(train: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` rows per mode and label, chosen by a hash of the run; all rows of smaller tables."""
+    sizes = train.groupBy(*ML).agg(F.count(F.lit(1)).alias("_n"))
+    keep = F.pmod(F.xxhash64(*K), F.lit(1_000_000)) / 1e6 * F.col("_n") < most
+    return train.join(F.broadcast(sizes), ML).filter((F.col("_n") <= most) | keep).drop("_n")
+
+
+def cross_validate(train: DataFrame, seed: int = 42) -> DataFrame:
+    """Positive-class F1 of every candidate on every fold: mode, label, candidate, held_out, f1.
+
+    ``train`` has mode, label, run key, target, weight, fold and the context features.
+    """
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows.iloc[0]
+        test = rows["fold"] == first["held_out"]
+        model = trees.Model(fit(first["candidate"], rows[~test], seed), list(CONTEXT_FEATURES))
+        hit, y = model.probability(matrix(rows[test])) >= 0.5, rows.loc[test, "target"].to_numpy() == 1
+        total = hit.sum() + y.sum()
+        return pd.DataFrame([[*first[[*ML, "candidate", "held_out"]], 2.0 * (hit & y).sum() / total if total else 0.0]],
+                            columns=[*ML, "candidate", "held_out", "f1"])
+
+    tasks = train.groupBy(*ML).agg(F.max("fold").alias("last")).select(
+        *ML, F.explode(F.sequence(F.lit(0), "last")).alias("held_out"),
+        F.array(*[F.lit(c) for c in CANDIDATES]).alias("candidates")).select(
+        *ML, "held_out", F.explode("candidates").alias("candidate"))
+    # One row per mode, label, fold and candidate.
+    return train.join(F.broadcast(tasks), ML).groupBy(*ML, "candidate", "held_out").applyInPandas(
+        score, "mode string, label string, candidate string, held_out int, f1 double")
+
+
+def select_models(scores: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Mean and deviation of each candidate's F1, and the chosen one: the best mean, the earlier candidate on ties."""
+    order = F.array_position(F.array(*[F.lit(c) for c in CANDIDATES]), F.col("candidate"))
+    mean = scores.groupBy(*ML, "candidate").agg(
+        F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1"), F.count(F.lit(1)).cast("int").alias("folds"))
+    best = F.row_number().over(Window.partitionBy(*ML).orderBy(F.round("mean_f1", 12).desc(), order))
+    return mean.withColumn("chosen", best == 1).join(sizes, ML).select(
+        *ML, "candidate", "mean_f1", "std_f1", "folds", "chosen", "n_rows")
+
+
+def refit(train: DataFrame, selection: DataFrame, seed: int = 42) -> DataFrame:
+    """Nodes of the chosen candidate of every mode and label, fitted on all its rows."""
+    columns = [c.split()[0] for c in NODES.split(", ")]
+
+    def one(rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows.iloc[0]
+        return fit(first["candidate"], rows, seed).assign(**first[[*ML, "candidate"]])[columns]
+
+    return train.join(F.broadcast(selection.filter("chosen").select(*ML, "candidate")), ML).groupBy(*ML).applyInPandas(one, NODES)
+
+
+def score_with(nodes: DataFrame, features_by_mode: dict[str, DataFrame]) -> DataFrame:
+    """Predicted class and positive probability of every run: mode, label, run key, predicted, probability.
+
+    Each mode's models score the table of the same mode.  The nodes, at most a few thousand per
+    model, are read once and sent to every task.
     """
-    parts = []
-    for c in choices:
-        if c.model is None:
+    needed = ["mode", "label", "combine", "tree", "node", "feature", "threshold", "left_node", "right_node", "value"]
+    table = nodes.select(needed).toPandas()
+    schema = "mode string, label string, scenario string, run_id int, predicted int, probability double"
+    out = nodes.sparkSession.createDataFrame([], schema)
+    for mode, features in features_by_mode.items():
+        models = {label: trees.Model(part, list(CONTEXT_FEATURES)) for label, part in table[table["mode"] == mode].groupby("label")}
+        if not models:
             continue
-        for target_mode, df in features_by_mode.items():
-            source = (mode_for or {}).get(target_mode, target_mode)
-            if source != c.mode:
-                continue
-            scored = c.model.transform(assemble(df.withColumn("target", F.lit(0))))
-            parts.append(
-                scored.select(
-                    F.lit(target_mode).alias("mode"),
-                    F.lit(c.label).alias("label"),
-                    *K,
-                    F.col("prediction").cast("int").alias("predicted"),
-                    vector_to_array("probability")[1].alias("probability"),
-                )
-            )
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+
+        def score(batches: Iterator[pd.DataFrame], mode=mode, models=models) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                x = matrix(rows)
+                for label, model in models.items():
+                    p = model.probability(x)
+                    yield rows[K].assign(mode=mode, label=label, predicted=(p >= 0.5).astype(int), probability=p)[
+                        [*ML, *K, "predicted", "probability"]]
+
+        out = out.unionByName(features.select(*K, *[F.col(n).cast("double").alias(n) for n in CONTEXT_FEATURES]).mapInPandas(
+            score, schema))
     return out
 
 
-def impurity_importance(spark: SparkSession, choices: list[Choice], names=CONTEXT_FEATURES) -> DataFrame:
-    rows = []
-    for c in choices:
-        if c.model is None:
-            continue
-        imp = c.model.featureImportances.toArray()
-        rows += [(c.mode, c.label, names[i], float(imp[i])) for i in range(len(names))]
-    return spark.createDataFrame(rows, "mode string, label string, feature string, impurity double")
+def impurity_importance(nodes: DataFrame) -> DataFrame:
+    """Each feature's share of the impurity that a model's trees remove, every tree counting alike."""
+    tree, model = Window.partitionBy(*ML, "tree"), Window.partitionBy(*ML)
+    share = nodes.filter(F.col("feature") != trees.LEAF).withColumn("share", F.col("gain") / F.sum("gain").over(tree))
+    return share.groupBy(*ML, "feature").agg(F.sum("share").alias("share")).select(
+        *ML, "feature", (F.col("share") / F.sum("share").over(model)).alias("impurity"))
 
 
-def permutation_importance(choice: Choice, data: DataFrame, repeats: int = 10, seed: int = 42,
-                           names=CONTEXT_FEATURES) -> DataFrame:
-    """Mean accuracy drop when one feature's values are shuffled across rows, per feature.
+def permutation_drops(model: trees.Model, x: np.ndarray, y: np.ndarray, repeats: int, seed: int) -> np.ndarray:
+    """The mean drop of accuracy when one feature's values are dealt anew over the rows, per feature."""
+    def accuracy(x: np.ndarray) -> float:
+        return float(((model.probability(x) >= 0.5) == (y == 1)).mean())
 
-    Every (feature, repeat) variant is built in one table: rows are ranked by run key
-    and by a seeded per-variant hash (distributed ranks), and a join on those ranks
-    moves each value to its new row; all variants are scored in one ``transform``.
-    """
-    base = data.select(*K, "y", *names)
-    keyed = rank_within(base.withColumn("_g", F.lit(0)), ["_g"], list(K), "_idx").drop("_g")
-    variants = keyed.withColumn(
-        "_v", F.explode(F.array(*[F.struct(F.lit(n).alias("f"), F.lit(r).alias("r")) for n in names
-                                  for r in range(repeats)]))
-    ).select("*", F.col("_v.f").alias("_f"), F.col("_v.r").alias("_r")).drop("_v")
-    shuffled = rank_within(
-        variants.withColumn("_h", F.xxhash64(F.lit(seed), "_f", "_r", *K)), ["_f", "_r"], ["_h", *K], "_pidx"
-    )
-    source = shuffled.select("_f", "_r", F.col("_pidx").alias("_idx"),
-                             F.coalesce(*[F.when(F.col("_f") == n, F.col(n)) for n in names]).alias("_moved"))
-    moved = variants.join(source, ["_f", "_r", "_idx"], "left")
-    permuted = moved.select(
-        *K, "y", "_f", "_r", *[F.when(F.col("_f") == n, F.col("_moved")).otherwise(F.col(n)).alias(n) for n in names]
-    )
-    pred = choice.model.transform(assemble(permuted.withColumn("target", F.col("y")).drop("y")))
-    acc = pred.groupBy("_f", "_r").agg(F.avg((F.col("prediction") == F.col("y")).cast("double")).alias("acc"))
-    base_acc = choice.model.transform(assemble(base.withColumn("target", F.col("y")).drop("y"))).agg(
-        F.avg((F.col("prediction") == F.col("y")).cast("double"))
-    ).first()[0]
-    return acc.groupBy(F.col("_f").alias("feature")).agg((F.lit(base_acc) - F.avg("acc")).alias("permutation"))
+    base, draw = accuracy(x), np.random.default_rng(seed)
+    drops = np.zeros(x.shape[1])
+    orders = [draw.permutation(len(x)) for _ in range(repeats)]
+    for f in np.unique(model.feature[model.inner]):  # a feature that no node asks for can't matter
+        moved = x.copy()
+        for order in orders:
+            moved[:, f] = x[order, f]
+            drops[f] += (base - accuracy(moved)) / repeats
+    return drops
+
+
+def permutation_importance(nodes: DataFrame, train: DataFrame, repeats: int = 10, seed: int = 42) -> DataFrame:
+    """Permutation importance of every feature for each model on its own training table."""
+    def drops(model: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if model.empty or rows.empty:
+            return pd.DataFrame(columns=[*ML, "feature", "permutation"])
+        rows = rows.sort_values(K)
+        found = permutation_drops(trees.Model(model, list(CONTEXT_FEATURES)), matrix(rows), rows["target"].to_numpy(), repeats, seed)
+        return pd.DataFrame({"mode": model["mode"].iloc[0], "label": model["label"].iloc[0], "feature": CONTEXT_FEATURES,
+                             "permutation": found})
+
+    return nodes.groupBy(*ML).cogroup(train.groupBy(*ML)).applyInPandas(
+        drops, "mode string, label string, feature string, permutation double")
 
 
 def combined_importance(impurity: DataFrame, permutation: DataFrame, top: int = 5) -> DataFrame:
     """Impurity + normalised permutation importance, divided by its max; rank per mode and label."""
     w = Window.partitionBy(*ML)
-    df = impurity.join(permutation, [*ML, "feature"], "left").fillna(0.0, ["permutation"])
+    df = permutation.join(impurity, [*ML, "feature"], "left").fillna(0.0, ["impurity"])
     pmax = F.max("permutation").over(w)
     df = df.withColumn("permutation_norm", F.when(pmax > 0, F.col("permutation") / pmax).otherwise(F.col("permutation")))
     df = df.withColumn("raw", F.col("impurity") + F.col("permutation_norm"))
     rmax = F.max("raw").over(w)
     df = df.withColumn("importance", F.when(rmax > 0, F.col("raw") / rmax).otherwise(F.col("raw")))
-    ranked = df.withColumn(
-        "rank", F.row_number().over(w.orderBy(F.col("importance").desc(), F.col("feature")))
-    )
+    ranked = df.withColumn("rank", F.row_number().over(w.orderBy(F.col("importance").desc(), F.col("feature"))))
     return ranked.withColumn("top", F.col("rank") <= top).select(
-        *ML, "feature", "impurity", "permutation", "importance", F.col("rank").cast("int"), "top"
-    )
+        *ML, "feature", "impurity", "permutation", "importance", F.col("rank").cast("int"), "top")
 
 
 # ---- surrogates and rules ----------------------------------------------------------
-@dataclass
-class Surrogate:
-    mode: str
-    label: str
-    model: object
-    path: str | None = None
+def fit_surrogates(train: DataFrame, teacher: DataFrame) -> DataFrame:
+    """Nodes of a depth-4 tree per mode and label that imitates the teacher's predictions, its classes balanced.
 
+    ``teacher`` has mode, label, run key and predicted.
+    """
+    columns = [c.split()[0] for c in NODES.split(", ")]
 
-def fit_surrogate(choice: Choice, data: DataFrame, seed: int = 42) -> tuple[Surrogate, DataFrame]:
-    """Depth-4 balanced tree fitted to the teacher's predictions; returns it and the scored rows.
+    def one(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(K)
+        y = rows["predicted"].to_numpy(float)
+        weight = len(y) / (2.0 * np.where(y == 1, max((y == 1).sum(), 1), max((y == 0).sum(), 1)))
+        tree, _ = trees.grow(trees.Binned(matrix(rows)), y, weight, trees.Shape(4, min_leaf(len(y), 5, 0.02)), list(CONTEXT_FEATURES))
+        return trees.joined([tree], "mean").assign(candidate="surrogate", **rows.iloc[0][ML])[columns]
 
-    Balancing weights come from the teacher's predicted class counts.
-    """
-    teacher = choice.model.transform(data).select(*K, "features", "y", F.col("prediction").alias("teacher"))
-    counts = {r["teacher"]: r["count"] for r in teacher.groupBy("teacher").count().collect()}
-    n = sum(counts.values())
-    weight = F.lit(0.0)
-    for cls, cnt in counts.items():
-        weight = F.when(F.col("teacher") == cls, F.lit(n / (2.0 * cnt))).otherwise(weight)
-    table = teacher.withColumn("w", weight)
-    tree = DecisionTreeClassifier(
-        featuresCol="features", labelCol="teacher", weightCol="w", maxDepth=4, seed=seed, maxBins=256,
-        minInstancesPerNode=min_leaf(n, 5, 0.02),
-    ).fit(table)
-    scored = tree.transform(table).select(
-        F.lit(choice.mode).alias("mode"), F.lit(choice.label).alias("label"), *K, "y", "teacher",
-        F.col("prediction").alias("surrogate"),
-    )
-    return Surrogate(choice.mode, choice.label, tree), scored
+    return train.join(teacher.select(*ML, *K, "predicted"), [*ML, *K]).groupBy(*ML).applyInPandas(one, NODES)
 
 
-def surrogate_quality(scored: DataFrame, surrogates: list[Surrogate], rules: DataFrame) -> DataFrame:
+def imitation(train: DataFrame, teacher: DataFrame, surrogate: DataFrame) -> DataFrame:
+    """The true target, the teacher's and the surrogate's prediction of every training row."""
+    return train.select(*ML, *K, F.col("target").cast("double").alias("y")).join(
+        teacher.select(*ML, *K, F.col("predicted").cast("double").alias("teacher")), [*ML, *K]).join(
+        surrogate.select(*ML, *K, F.col("predicted").cast("double").alias("surrogate")), [*ML, *K])
+
+
+def surrogate_quality(scored: DataFrame, nodes: DataFrame, rules: DataFrame) -> DataFrame:
     """Fidelity to the teacher, and precision, recall, F1 and accuracy on the true labels (in-sample)."""
     agg = scored.groupBy(*ML).agg(
         F.avg((F.col("surrogate") == F.col("teacher")).cast("double")).alias("fidelity"),
@@ -273,101 +216,35 @@ def surrogate_quality(scored: DataFrame, surrogates: list[Surrogate], rules: Dat
     precision = F.coalesce(F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")), F.lit(0.0))
     f1 = F.coalesce(F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")), F.lit(0.0))
-    spark = scored.sparkSession
-    shape = spark.createDataFrame(
-        [(s.mode, s.label, int(s.model.depth), int(s.model.numNodes)) for s in surrogates],
-        "mode string, label string, tree_depth int, n_nodes int",
-    )
+    shape = nodes.groupBy(*ML).agg(F.max("depth").alias("tree_depth"), F.count_if(F.col("feature") == trees.LEAF).alias("n_leaves"))
     n_rules = rules.groupBy(*ML).agg(F.count(F.lit(1)).alias("n_rules"))
-    return (
-        agg.join(shape, ML, "left")
-        .join(n_rules, ML, "left")
-        .select(
-            *ML,
-            "fidelity",
-            precision.cast("double").alias("precision"),
-            recall.cast("double").alias("recall"),
-            f1.cast("double").alias("f1"),
-            "accuracy",
-            F.coalesce(F.col("n_rules"), F.lit(0)).cast("int").alias("n_rules"),
-            "tree_depth",
-            ((F.col("n_nodes") + 1) / 2).cast("int").alias("n_leaves"),
-        )
-    )
+    return agg.join(shape, ML).join(n_rules, ML, "left").select(
+        *ML, "fidelity", precision.cast("double").alias("precision"), recall.cast("double").alias("recall"),
+        f1.cast("double").alias("f1"), "accuracy", F.coalesce(F.col("n_rules"), F.lit(0)).cast("int").alias("n_rules"),
+        "tree_depth", F.col("n_leaves").cast("int"))
 
 
-def save_surrogates(surrogates: list[Surrogate], folder: str) -> None:
-    for s in surrogates:
-        s.path = f"{folder.rstrip('/')}/surrogate/{s.mode}/{s.label}"
-        s.model.write().overwrite().save(s.path)
-
-
-def surrogate_nodes(spark: SparkSession, surrogates: list[Surrogate]) -> DataFrame:
-    """Node table of every saved surrogate (MLlib's persisted tree format), tagged with mode and label."""
-    parts = []
-    for s in surrogates:
-        nodes = spark.read.parquet(f"{s.path}/data").select(
-            F.lit(s.mode).alias("mode"), F.lit(s.label).alias("label"), "id", "leftChild", "rightChild",
-            "impurityStats", "rawCount", F.col("split.featureIndex").alias("feature_idx"),
-            F.element_at("split.leftCategoriesOrThreshold", 1).alias("threshold"),
-        )
-        parts.append(nodes)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def extract_rules(nodes: DataFrame, max_depth: int = 4, names=CONTEXT_FEATURES, min_share: float = 0.5,
-                  min_rows: int = 3) -> DataFrame:
+def extract_rules(nodes: DataFrame, max_depth: int = 4, min_share: float = 0.5, min_rows: int = 3) -> DataFrame:
     """One rule per leaf with weighted positive share >= ``min_share`` and >= ``min_rows`` rows.
 
     Conditions run from the root to the leaf (left ``<=``, right ``>``).  Rules are
     ranked by confidence, then support, both descending, then leaf order.  A tree
     without positive leaves yields no rule.
     """
-    feat = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("feature_idx") + 1)
-    inner = nodes.filter(F.col("leftChild") >= 0).select(*ML, "id", "leftChild", "rightChild",
-                                                         feat.alias("feature"), "threshold")
-    children = inner.select(
-        *ML, "id", F.col("leftChild").alias("child"),
-        F.struct(F.col("feature"), F.lit("<=").alias("op"), F.col("threshold")).alias("cond"),
-    ).unionByName(
-        inner.select(
-            *ML, "id", F.col("rightChild").alias("child"),
-            F.struct(F.col("feature"), F.lit(">").alias("op"), F.col("threshold")).alias("cond"),
-        )
-    )
+    inner = nodes.filter(F.col("feature") != trees.LEAF)
+    children = None
+    for side, op in (("left_node", "<="), ("right_node", ">")):
+        part = inner.select(*ML, "node", F.col(side).alias("child"), F.struct("feature", F.lit(op).alias("op"), "threshold").alias("cond"))
+        children = part if children is None else children.unionByName(part)
     cond_type = "array<struct<feature:string,op:string,threshold:double>>"
-    paths = nodes.filter(F.col("id") == 0).select(*ML, F.col("id").alias("node"),
-                                                  F.expr(f"CAST(array() AS {cond_type})").alias("conditions"))
-    done = paths
-    frontier = paths
-    for _ in range(max_depth + 1):
-        frontier = frontier.join(children.withColumnRenamed("id", "node"), [*ML, "node"]).select(
-            *ML, F.col("child").alias("node"), F.concat("conditions", F.array(F.col("cond"))).alias("conditions")
-        )
+    frontier = done = nodes.filter(F.col("node") == 0).select(*ML, "node", F.expr(f"CAST(array() AS {cond_type})").alias("conditions"))
+    for _ in range(max_depth):
+        frontier = frontier.join(children, [*ML, "node"]).select(
+            *ML, F.col("child").alias("node"), F.concat("conditions", F.array(F.col("cond"))).alias("conditions"))
         done = done.unionByName(frontier)
-    leaves = nodes.filter(F.col("leftChild") < 0).select(
-        *ML, F.col("id").alias("node"),
-        (F.coalesce(F.try_element_at("impurityStats", F.lit(2)), F.lit(0.0)) / F.aggregate("impurityStats", F.lit(0.0), lambda a, x: a + x)).alias(
-            "confidence"),
-        F.col("rawCount").alias("support"),
-    )
-    rules = done.join(leaves, [*ML, "node"]).filter(
-        (F.col("confidence") >= min_share) & (F.col("support") >= min_rows)
-    )
+    leaves = nodes.filter((F.col("feature") == trees.LEAF) & (F.col("value") >= min_share) & (F.col("support") >= min_rows)).select(
+        *ML, "node", F.col("value").alias("confidence"), "support")
     rank = Window.partitionBy(*ML).orderBy(F.col("confidence").desc(), F.col("support").desc(), F.col("node"))
-    return rules.select(
-        *ML, F.row_number().over(rank).cast("int").alias("rank"), "node", "conditions", "confidence",
-        F.col("support").cast("bigint"), F.size("conditions").cast("int").alias("depth"),
-    )
-
-
-def node_importance(spark: SparkSession, surrogates: list[Surrogate], names=CONTEXT_FEATURES) -> DataFrame:
-    """Impurity importance of each surrogate's features, long form, positive entries only."""
-    rows = []
-    for s in surrogates:
-        imp = s.model.featureImportances.toArray()
-        rows += [(s.mode, s.label, names[i], float(imp[i])) for i in range(len(names)) if imp[i] > 0]
-    return spark.createDataFrame(rows, "mode string, label string, feature string, importance double")
+    return done.join(leaves, [*ML, "node"]).select(
+        *ML, F.row_number().over(rank).cast("int").alias("rank"), "node", "conditions", "confidence", "support",
+        F.size("conditions").cast("int").alias("depth"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfold.config import RULE_LABELS
+from trackfold.config import OUTLIER_LABEL, RULE_LABELS, TRAINED_LABELS
 from trackfold.functions.sequences import SEG, run_totals
 from trackfold.operators.spatial import small
 
@@ -259,3 +259,13 @@ def error_hotspots(samples: DataFrame, run_maps: DataFrame, cell: float = 0.5) -
         F.max("top").alias("max_pos_error"),
         (F.sum("yaw") / F.sum("n")).alias("mean_yaw_error"),
     )
+
+
+def model_scorecard(quality: DataFrame) -> DataFrame:
+    """Every mode and label with the measures of its surrogate, 0 where none was trained."""
+    measures = ["fidelity", "accuracy", "precision", "recall", "f1"]
+    grid = quality.sparkSession.createDataFrame(
+        [(m, lb) for m in ("log", "scenario") for lb in (*TRAINED_LABELS, OUTLIER_LABEL)], "mode string, label string")
+    return grid.join(quality.select("mode", "label", *measures), ["mode", "label"], "left").select(
+        "mode", "label", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in measures],
+        F.col("fidelity").isNotNull().alias("trained"))

@@ -546,31 +546,17 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: Settings |
 
 def score_runs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Predicted class and positive probability of every run under each chosen model."""
-    tr = _training(spark, data_dir, settings)
-    scores = tr.scores
-    if scores is None:
-        return spark.createDataFrame([], "mode string, label string, scenario string, run_id int, "
-                                         "predicted int, probability double")
-    return scores
+    return _training(spark, data_dir, settings).scores
 
 
 def fit_surrogate(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """In-sample predictions of each depth-4 surrogate next to its teacher's and the true label."""
-    tr = _training(spark, data_dir, settings)
-    if not tr.surrogates:
-        return spark.createDataFrame([], "mode string, label string, scenario string, run_id int, y double, "
-                                         "teacher double, surrogate double")
-    return tr.surrogate_scored
+    return _training(spark, data_dir, settings).surrogate_scored
 
 
 def surrogate_quality(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Fidelity, precision, recall, F1, accuracy and shape of each surrogate."""
-    tr = _training(spark, data_dir, settings)
-    if not tr.surrogates:
-        return spark.createDataFrame([], "mode string, label string, fidelity double, precision double, "
-                                         "recall double, f1 double, accuracy double, n_rules int, "
-                                         "tree_depth int, n_leaves int")
-    return tr.quality
+    return _training(spark, data_dir, settings).quality
 
 
 def extract_rules(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -585,32 +571,29 @@ def top_rules(spark: SparkSession, data_dir: str, settings: Settings | None = No
 
 def surrogate_importance(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Feature-by-label impurity importance of the surrogates, zero-filled, ordered by row total."""
+    from trackfold.config import OUTLIER_LABEL, TRAINED_LABELS
     from trackfold.operators import models
 
-    tr = _training(spark, data_dir, settings)
-    if not tr.surrogates:
-        return spark.createDataFrame([], "mode string, feature string, total double")
-    long = models.node_importance(spark, tr.surrogates)
-    labels = sorted({s.label for s in tr.surrogates})
-    wide = long.groupBy("mode", "feature").pivot("label", labels).agg(F.sum("importance")).fillna(0.0, labels)
+    labels = [*TRAINED_LABELS, OUTLIER_LABEL]
+    long = models.impurity_importance(_training(spark, data_dir, settings).surrogate_nodes)
+    wide = long.groupBy("mode", "feature").pivot("label", labels).agg(F.sum("impurity")).fillna(0.0, labels)
     total = sum((F.col(f"`{lb}`") for lb in labels), F.lit(0.0))
     return wide.withColumn("total", total).orderBy(F.col("mode"), F.col("total").desc(), F.col("feature"))
 
 
 def model_scorecard(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Fidelity, accuracy, precision, recall and F1 for every mode and trained label, missing as 0."""
-    from trackfold.config import OUTLIER_LABEL, TRAINED_LABELS
+    from trackfold.operators import reports
 
-    tr = _training(spark, data_dir, settings)
-    grid = spark.createDataFrame(
-        [(m, lb) for m in ("log", "scenario") for lb in (*TRAINED_LABELS, OUTLIER_LABEL)], "mode string, label string"
-    )
-    metrics_ = ["fidelity", "accuracy", "precision", "recall", "f1"]
-    q = surrogate_quality(spark, data_dir, settings)
-    return grid.join(q.select("mode", "label", *metrics_), ["mode", "label"], "left").select(
-        "mode", "label", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in metrics_],
-        F.col("fidelity").isNotNull().alias("trained"),
-    )
+    return reports.model_scorecard(surrogate_quality(spark, data_dir, settings))
+
+
+def test_on_unseen_fleet(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """How well models fitted on the trial fleet predict the anomalies of the main fleet, which they never saw."""
+    from trackfold.plans.training import Training
+    from trackfold.plans.unseen import tested_on
+
+    return tested_on(Training(_trial_fleet(spark, data_dir, settings)), _fleet(spark, data_dir, settings))
 
 
 # ---- early-warning models ------------------------------------------------------------
@@ -648,136 +631,49 @@ def rank_coefficients(spark: SparkSession, data_dir: str, settings: Settings | N
 
 
 # ---- model store and predictions -------------------------------------------------------
-METRIC_RECORD = ["mean_pos_error", "rmse_pos", "mean_yaw_error", "path_efficiency", "duration",
-                 "mean_amcl_uncertainty"]
-
-
 def model_store(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Save every model and table, reload them, and check that reloaded models predict identically."""
-    from trackfold.plans.training import StoredModels
+    """Save every model and table, read them back, and compare: artifact, path, rows, reload_identical."""
+    from trackfold.operators import models
+    from trackfold.plans.staging import shared_dir
+    from trackfold.plans.store import ModelStore, save_models, tables_of
 
     tr = _training(spark, data_dir, settings)
-    paths = tr.saved
-    stored = StoredModels(spark, tr.store)
+    folder = shared_dir(spark, "model-store")
+    save_models(tr, folder)
+    store = ModelStore(spark, folder, own=True)
+    pairs = {name: (table, read_table(spark, folder, name)) for name, table in tables_of(tr).items()}
+    pairs["predictions"] = (tr.scores, models.score_with(store.nodes, tr.features_by_mode))
     rows = []
-    for c in stored.choices:
-        fresh = next(x for x in tr.choices if x.mode == c.mode and x.label == c.label)
-        feats = tr.features_by_mode[c.mode]
-        from trackfold.operators.models import score_with
-
-        a = score_with([fresh], {c.mode: feats}).withColumnRenamed("probability", "p1")
-        b = score_with([c], {c.mode: feats}).withColumnRenamed("probability", "p2")
-        same = a.join(b, ["mode", "label", "scenario", "run_id"]).agg(
-            F.count_if(F.col("p1") != F.col("p2")).alias("diff"), F.count(F.lit(1)).alias("n")).first()
-        rows.append(("teacher", c.mode, c.label, paths[("teacher", c.mode, c.label)][0], c.chosen,
-                     int(same["n"]), same["diff"] == 0))
-    if tr.forest is not None and stored.forest is not None:
-        from trackfold.operators.forest import score_forest
-
-        a = score_forest(tr.z, tr.forest).withColumnRenamed("outlier_score", "s1")
-        b = score_forest(tr.z, stored.forest).withColumnRenamed("outlier_score", "s2")
-        same = a.join(b, ["scenario", "run_id"]).agg(F.count_if(F.col("s1") != F.col("s2")).alias("diff"),
-                                                     F.count(F.lit(1)).alias("n")).first()
-        rows.append(("outlier_forest", None, None, f"{tr.store}/forest", "isolation_forest", int(same["n"]),
-                     same["diff"] == 0))
-    for name in ("rules", "importance", "thresholds", "selection", "baseline"):
-        n = spark.read.parquet(f"{tr.store}/{name}").count()
-        rows.append(("table", None, name, f"{tr.store}/{name}", None, int(n), True))
-    return spark.createDataFrame(
-        rows, "artifact string, mode string, label string, path string, kind string, rows int, "
-              "reload_identical boolean")
-
-
-def predict_scenarios(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Forecast anomalies of every planned scenario with probabilities, top rule, matched rule, confidence.
-
-    Scenario models are used where they exist; labels without one fall back to the log model.
+    for name, (fresh, saved) in pairs.items():
+        same = fresh.exceptAll(saved).isEmpty() and saved.exceptAll(fresh).isEmpty()
+        rows.append((name, f"{folder}/{name}.parquet" if name != "predictions" else None, saved.count(), same))
+    return spark.createDataFrame(rows, "artifact string, path string, rows long, reload_identical boolean")
+
+
+def predict_scenarios(spark: SparkSession, data_dir: str, settings: Settings | None = None,
+                      models: str | None = None) -> DataFrame:
+    """Forecast anomalies of every planned scenario with probabilities, rules and confidence.
+
+    ``models`` is the folder of a model store, by default the saved models in ``data_dir``; nothing is
+    fitted.  Labels without a scenario model use their log model.
     """
-    from trackfold.plans.training import predictions_from
+    from trackfold.plans import predict
+    from trackfold.plans.store import ModelStore
 
-    tr = _training(spark, data_dir, settings)
-    feats = {"scenario": tr.fleet.scenario_features}
-    scen = [c for c in tr.choices if c.model is not None and c.mode == "scenario"]
-    have = {c.label for c in scen}
-    logs = [c for c in tr.choices if c.model is not None and c.mode == "log" and c.label not in have]
-    parts = []
-    if scen:
-        parts.append(predictions_from(scen, tr.rules, feats))
-    if logs:
-        parts.append(predictions_from(logs, tr.rules, feats, {"scenario": "log"}))
-    base = tr.fleet.scenario_features.select(*K)
-    if not parts:
-        pred = base.select(*K, F.array().cast("array<string>").alias("model_labels"),
-                           F.array().cast("array<double>").alias("_probs"),
-                           *[F.create_map().cast("map<string,string>").alias(c)
-                             for c in ("explanations", "fol_rules", "matched_rules")],
-                           F.create_map().cast("map<string,double>").alias("probabilities"))
-    else:
-        pred = parts[0].drop("mode")
-        if len(parts) == 2:
-            other = parts[1].drop("mode")
-            pred = pred.join(other, K, "full").select(
-                *K,
-                *[F.concat(F.coalesce(pred[c], F.array()), F.coalesce(other[c], F.array())).alias(c)
-                  for c in ("model_labels", "_probs")],
-                *[F.map_concat(F.coalesce(pred[c], F.create_map()), F.coalesce(other[c], F.create_map())).alias(c)
-                  for c in ("probabilities", "explanations", "fol_rules", "matched_rules")],
-            )
-        pred = base.join(pred, K, "left")
-    conf = F.coalesce(F.try_divide(F.aggregate("_probs", F.lit(0.0), lambda a, x: a + x), F.size("_probs")),
-                      F.lit(0.0))
-    return pred.select(
-        F.col("scenario").alias("scenario_name"), "run_id", F.lit("scenario").alias("mode"),
-        F.coalesce("model_labels", F.array().cast("array<string>")).alias("predicted_anomalies"),
-        F.coalesce("probabilities", F.create_map().cast("map<string,double>")).alias("anomaly_probabilities"),
-        "explanations", "fol_rules", "matched_rules",
-        F.lit(None).cast("struct<" + ",".join(f"{m}:double" for m in METRIC_RECORD) + ">").alias("metrics"),
-        F.coalesce(conf, F.lit(0.0)).cast("double").alias("confidence"),
-    )
+    return predict.predict_scenarios(_fleet(spark, data_dir, settings), ModelStore(spark, models or data_dir))
 
 
-def predict_logs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+def predict_logs(spark: SparkSession, data_dir: str, settings: Settings | None = None,
+                 models: str | None = None) -> DataFrame:
     """Forecast anomalies of every recorded run: detector labels, then model labels with p >= 0.5.
 
-    Invalid runs are returned with their reason and no labels.  Confidence is the mean
-    probability over the final labels, 1.0 for labels that have no model.
+    ``models`` is the folder of a model store, by default the saved models in ``data_dir``; nothing is
+    fitted.  Invalid runs are returned with their reason and no labels.
     """
-    from trackfold.config import OUTLIER_LABEL
-    from trackfold.plans.training import predictions_from
+    from trackfold.plans import predict
+    from trackfold.plans.store import ModelStore
 
-    tr = _training(spark, data_dir, settings)
-    f = tr.fleet
-    logs = [c for c in tr.choices if c.model is not None and c.mode == "log"]
-    detected = f.labels.select(*K, "labels").join(tr.outliers.select(*K, "outlier"), K, "left").select(
-        *K, F.when(F.coalesce(F.col("outlier"), F.lit(False)),
-                   F.concat("labels", F.array(F.lit(OUTLIER_LABEL)))).otherwise(F.col("labels")).alias("detected"))
-    df = f.validity.select(*K, "valid", "reason").join(detected, K, "left").join(
-        f.run_metrics.select(*K, *METRIC_RECORD), K, "left")
-    if logs:
-        pred = predictions_from(logs, tr.rules, {"log": f.log_features}).drop("mode", "_probs")
-        df = df.join(pred, K, "left")
-    else:
-        df = df.select("*", F.lit(None).cast("array<string>").alias("model_labels"),
-                       *[F.lit(None).cast("map<string,string>").alias(c)
-                         for c in ("explanations", "fol_rules", "matched_rules")],
-                       F.lit(None).cast("map<string,double>").alias("probabilities"))
-    labels = F.array_union(F.coalesce("detected", F.array().cast("array<string>")),
-                           F.coalesce("model_labels", F.array().cast("array<string>")))
-    df = df.withColumn("predicted_anomalies", labels).withColumn(
-        "anomaly_probabilities", F.coalesce("probabilities", F.create_map().cast("map<string,double>")))
-    probs = F.transform("predicted_anomalies",
-                        lambda lb: F.coalesce(F.element_at("anomaly_probabilities", lb), F.lit(1.0)))
-    conf = F.coalesce(F.try_divide(F.aggregate(probs, F.lit(0.0), lambda a, x: a + x),
-                                   F.size("predicted_anomalies")), F.lit(0.0))
-    return df.select(
-        F.col("scenario").alias("scenario_name"), "run_id", F.lit("log").alias("mode"), "valid", "reason",
-        "predicted_anomalies", "anomaly_probabilities",
-        F.coalesce("explanations", F.create_map().cast("map<string,string>")).alias("explanations"),
-        F.coalesce("fol_rules", F.create_map().cast("map<string,string>")).alias("fol_rules"),
-        F.coalesce("matched_rules", F.create_map().cast("map<string,string>")).alias("matched_rules"),
-        F.when(F.col("valid"), F.struct(*METRIC_RECORD)).alias("metrics"),
-        F.when(F.col("valid"), conf).otherwise(F.lit(0.0)).cast("double").alias("confidence"),
-    )
+    return predict.predict_logs(_fleet(spark, data_dir, settings), ModelStore(spark, models or data_dir))
 
 
 def write_predictions(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -792,28 +688,33 @@ def write_predictions(spark: SparkSession, data_dir: str, settings: Settings | N
     return read_prediction_records(spark, out)
 
 
-def train_workflow(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Run the whole training job and report what it produced, one row per item."""
+def train_workflow(spark: SparkSession, data_dir: str, settings: Settings | None = None,
+                   folder: str | None = None) -> DataFrame:
+    """Run the whole training job, save it to ``folder`` (else a new shared one) and report what it produced."""
+    from trackfold.plans.staging import shared_dir
+    from trackfold.plans.store import save_models
+
     tr = _training(spark, data_dir, settings)
     f = tr.fleet
-    paths = tr.saved
+    folder = folder or shared_dir(spark, "model-store")
+    save_models(tr, folder)
     counts = f.validity.agg(F.count(F.lit(1)).alias("runs"), F.count_if("valid").alias("valid")).first()
     rows = [
         ("runs", "all", float(counts["runs"]), None),
         ("runs", "valid", float(counts["valid"]), None),
         ("features", "log", float(f.log_features.count()), None),
         ("features", "scenario", float(f.scenario_features.count()), None),
-        ("outlier_forest", "fitted", 1.0 if tr.forest is not None else 0.0, f"{tr.store}/forest"),
-        ("store", "folder", None, tr.store),
+        ("outlier_forest", "fitted", 1.0 if tr.forest is not None else 0.0, None),
+        ("store", "folder", None, folder),
     ]
-    for c in tr.choices:
-        if c.model is None:
-            continue
-        mean_f1 = c.scores[c.chosen][0]
-        rows.append((f"model:{c.mode}", c.label, float(mean_f1), paths[("teacher", c.mode, c.label)][0]))
-    for r in tr.quality.collect():
-        rows.append((f"surrogate_fidelity:{r['mode']}", r["label"], float(r["fidelity"]), None))
-    return spark.createDataFrame(rows, "item string, name string, value double, detail string")
+    schema = "item string, name string, value double, detail string"
+    # One row per mode and label each.
+    chosen = tr.selection.filter("chosen").select(
+        F.concat(F.lit("model:"), "mode").alias("item"), F.col("label").alias("name"), F.col("mean_f1").alias("value"),
+        F.col("candidate").alias("detail"))
+    fidelity = tr.quality.select(F.concat(F.lit("surrogate_fidelity:"), "mode").alias("item"), F.col("label").alias("name"),
+                                 F.col("fidelity").alias("value"), F.lit(None).cast("string").alias("detail"))
+    return spark.createDataFrame(rows, schema).unionByName(chosen).unionByName(fidelity)
 
 
 # ---- fleet reports and handover ------------------------------------------------------

@@ -1,24 +1,20 @@
-"""The training workflow: labelled sets, model selection, surrogates, rules, store and predictions.
+"""The training workflow: labelled sets, model selection, surrogates and rules.
 
-A :class:`Training` sits on a :class:`~trackfold.plans.fleet.Fleet` and builds each
-artefact once.  Run-level tables (features, labels, training rows) are staged;
-fitted models live on the driver as MLlib model handles and small pandas tables,
-and are saved under the session's shared folder.
+A :class:`Training` sits on a :class:`~trackfold.plans.fleet.Fleet` and builds each artefact
+once.  Everything it fits is a table: models are tables of tree nodes, staged like any other.
 """
 
 from __future__ import annotations
 
-import json
 from functools import cached_property
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfold.config import CONTEXT_FEATURES, OUTLIER_LABEL, OUTLIER_METRICS, TRAINED_LABELS
-from trackfold.operators import detect, early_models, forest, learn, models
+from trackfold.config import OUTLIER_LABEL, OUTLIER_METRICS, TRAINED_LABELS
+from trackfold.operators import detect, forest, learn, models
 from trackfold.plans.fleet import Fleet
-from trackfold.plans.staging import shared_dir, stage
+from trackfold.plans.staging import stage
 
 K = ["scenario", "run_id"]
 ML = ["mode", "label"]
@@ -28,12 +24,11 @@ OUTLIER_COLUMN = "isolation_forest"
 class Training:
     """Everything the training job fits, for one fleet."""
 
-    def __init__(self, fleet: Fleet, with_outlier_label: bool = False, workers: int = 8):
+    def __init__(self, fleet: Fleet, with_outlier_label: bool = False):
         self.fleet = fleet
         self.spark = fleet.spark
         self.s = fleet.settings
         self.with_outlier_label = with_outlier_label
-        self.workers = workers
 
     # ---- outlier forest ------------------------------------------------------
     @cached_property
@@ -84,39 +79,33 @@ class Training:
     def train_features(self) -> DataFrame:
         return stage(learn.with_features(self.training_sets, self.features_by_mode))
 
+    # ---- models ----------------------------------------------------------------
     @cached_property
-    def choices(self) -> list:
-        return models.fit_all(self.train_features, self.folds, self.s.seed, self.workers)
+    def fit_rows(self) -> DataFrame:
+        """The rows that models are fitted on: all, or a sample of very large training tables."""
+        rows = self.train_features.join(self.folds, [*ML, *K])
+        return stage(models.bounded(rows, self.s.train_rows))
 
     @cached_property
-    def assembled(self) -> DataFrame:
-        return models.assemble(self.train_features).persist()
+    def selection(self) -> DataFrame:
+        """Every candidate with its cross-validated F1, and which one was chosen."""
+        sizes = self.training_sets.groupBy(*ML).agg(F.count(F.lit(1)).cast("int").alias("n_rows"))
+        return stage(models.select_models(models.cross_validate(self.fit_rows, self.s.seed), sizes))
 
-    def rows_of(self, mode: str, label: str) -> DataFrame:
-        return self.assembled.filter((F.col("mode") == mode) & (F.col("label") == label))
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """The chosen models, refitted on all their rows, as tree nodes."""
+        return stage(models.refit(self.fit_rows, self.selection, self.s.seed))
 
     @cached_property
-    def selection(self) -> DataFrame:
-        return models.selection_table(self.spark, self.choices)
+    def scores(self) -> DataFrame:
+        return stage(models.score_with(self.nodes, self.features_by_mode))
 
     @cached_property
     def importance(self) -> DataFrame:
-        fitted = [c for c in self.choices if c.model is not None]
-        if not fitted:
-            return self.spark.createDataFrame(
-                [], "mode string, label string, feature string, impurity double, permutation double, "
-                    "importance double, rank int, top boolean")
-        impurity = models.impurity_importance(self.spark, fitted)
-        perms = []
-        for c in fitted:
-            data = self.train_features.filter((F.col("mode") == c.mode) & (F.col("label") == c.label))
-            data = data.withColumn("y", F.col("target").cast("double")).fillna(0.0, list(CONTEXT_FEATURES))
-            perms.append(models.permutation_importance(c, data, 10, self.s.seed).select(
-                F.lit(c.mode).alias("mode"), F.lit(c.label).alias("label"), "feature", "permutation"))
-        perm = perms[0]
-        for p in perms[1:]:
-            perm = perm.unionByName(p)
-        return stage(models.combined_importance(impurity, perm, 5))
+        return stage(models.combined_importance(
+            models.impurity_importance(self.nodes),
+            models.permutation_importance(self.nodes, self.fit_rows, 10, self.s.seed), 5))
 
     @cached_property
     def feature_values(self) -> DataFrame:
@@ -135,176 +124,27 @@ class Training:
 
     # ---- surrogates and rules ------------------------------------------------
     @cached_property
-    def store(self) -> str:
-        return shared_dir(self.spark, "model-store")
-
-    @cached_property
-    def surrogate_fits(self):
-        out = []
-        for c in self.choices:
-            if c.model is None:
-                continue
-            out.append(models.fit_surrogate(c, self.rows_of(c.mode, c.label), self.s.seed))
-        if out:
-            models.save_surrogates([s for s, _ in out], self.store)
-        return out
-
-    @cached_property
-    def surrogates(self) -> list:
-        return [s for s, _ in self.surrogate_fits]
+    def surrogate_nodes(self) -> DataFrame:
+        return stage(models.fit_surrogates(self.fit_rows, self.scores))
 
     @cached_property
     def surrogate_scored(self) -> DataFrame:
-        parts = [d for _, d in self.surrogate_fits]
-        if not parts:  # no label had enough positive runs to train on
-            return self.spark.createDataFrame([], "mode string, label string, scenario string, run_id bigint, "
-                                                  "y double, teacher double, surrogate double")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return stage(out)
+        return stage(models.imitation(self.training_sets, self.scores,
+                                      models.score_with(self.surrogate_nodes, self.features_by_mode)))
 
     @cached_property
     def rules(self) -> DataFrame:
-        if not self.surrogates:
-            return self.spark.createDataFrame(
-                [], "mode string, label string, rank int, node int, "
-                    "conditions array<struct<feature:string,op:string,threshold:double>>, confidence double, "
-                    "support bigint, depth int")
-        nodes = models.surrogate_nodes(self.spark, self.surrogates)
-        return stage(models.extract_rules(nodes, 4))
+        return stage(models.extract_rules(self.surrogate_nodes, 4, self.s.rule_min_share, self.s.rule_min_rows))
 
     @cached_property
     def quality(self) -> DataFrame:
-        return models.surrogate_quality(self.surrogate_scored, self.surrogates, self.rules)
+        return models.surrogate_quality(self.surrogate_scored, self.surrogate_nodes, self.rules)
 
     @cached_property
     def top_rules(self) -> DataFrame:
         ranked = self.rules.filter(F.col("rank") <= self.s.top_rules)
         return learn.describe_rules(ranked).select(*ML, "rank", "fol", "prose", "confidence", "support", "conditions")
 
-    @cached_property
-    def scores(self) -> DataFrame:
-        return models.score_with(self.choices, self.features_by_mode)
-
-    # ---- model store -----------------------------------------------------------
-    @cached_property
-    def saved(self) -> dict:
-        """Save every artefact under the store folder and return where each went."""
-        root = self.store
-        paths = {}
-        for c in self.choices:
-            if c.model is None:
-                continue
-            p = f"{root}/teacher/{c.mode}/{c.label}"
-            c.model.write().overwrite().save(p)
-            paths[("teacher", c.mode, c.label)] = (p, c.chosen)
-        self.surrogate_fits  # saves the surrogates
-        tables = {
-            "rules": self.rules,
-            "importance": self.importance,
-            "thresholds": self.rule_thresholds,
-            "selection": self.selection,
-            "baseline": self.fleet.baseline,
-        }
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}")
-        moments = detect.metric_moments(self.fleet.run_metrics)
-        meta = {"moments": {k: list(v) for k, v in moments.items()}}
-        fo = self.forest
-        if fo is not None:
-            self.spark.createDataFrame(fo.nodes).write.mode("overwrite").parquet(f"{root}/forest")
-            meta["forest"] = {"sample": fo.sample, "columns": fo.columns, "offset": fo.offset}
-        self.spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(
-            f"{root}/meta")
-        return paths
-
 
 def _display_label(c):
     return F.when(c == OUTLIER_COLUMN, F.lit(OUTLIER_LABEL)).otherwise(c)
-
-
-class StoredModels:
-    """Models and tables read back from a store folder, enough to predict in a new process."""
-
-    def __init__(self, spark, root: str):
-        from pyspark.ml.classification import (
-            DecisionTreeClassificationModel,
-            GBTClassificationModel,
-            RandomForestClassificationModel,
-        )
-
-        loaders = {
-            "decision_tree": DecisionTreeClassificationModel,
-            "random_forest": RandomForestClassificationModel,
-            "gradient_boosting": GBTClassificationModel,
-        }
-        self.spark = spark
-        self.root = root
-        self.selection = spark.read.parquet(f"{root}/selection")
-        self.rules = spark.read.parquet(f"{root}/rules")
-        self.baseline = spark.read.parquet(f"{root}/baseline")
-        meta = json.loads(spark.read.json(f"{root}/meta").first()["meta"])
-        self.moments = {k: tuple(v) for k, v in meta["moments"].items()}
-        self.forest = None
-        if "forest" in meta:
-            nodes = spark.read.parquet(f"{root}/forest").toPandas()
-            m = meta["forest"]
-            self.forest = forest.Forest.from_nodes(nodes, m["columns"], m["sample"], m["offset"])
-        self.choices = []
-        for r in self.selection.filter("chosen").collect():
-            c = models.Choice(r["mode"], r["label"], r["n_rows"], chosen=r["candidate"])
-            c.model = loaders[r["candidate"]].load(f"{root}/teacher/{r['mode']}/{r['label']}")
-            self.choices.append(c)
-
-
-def predictions_from(choices, rules: DataFrame, features_by_mode: dict, mode_for: dict | None = None) -> DataFrame:
-    """Model labels (probability >= 0.5) per run with probabilities, top rule and matched rule.
-
-    Returns one row per run of each target mode: ``model_labels``, ``probabilities``
-    (every modelled label), ``explanations`` (label -> top rule text) and
-    ``matched_rules`` (label -> first rule the run satisfies).
-    """
-    scores = models.score_with(choices, features_by_mode, mode_for)
-    if scores is None:
-        return None
-    described = learn.describe_rules(rules)
-    top = described.filter(F.col("rank") == 1).select(F.col("mode").alias("model_mode"), "label",
-                                                      F.col("fol").alias("top_rule"),
-                                                      F.col("prose").alias("top_prose"))
-    source = F.create_map(*[x for k, v in (mode_for or {}).items() for x in (F.lit(k), F.lit(v))]) if mode_for \
-        else None
-    scored = scores.withColumn(
-        "model_mode", F.coalesce(F.element_at(source, F.col("mode")), F.col("mode")) if source is not None
-        else F.col("mode"))
-    scored = scored.join(F.broadcast(top), ["model_mode", "label"], "left")
-    # first rule (by rank) that the run satisfies
-    values = []
-    for mode, df in features_by_mode.items():
-        pairs = [x for n in CONTEXT_FEATURES for x in (F.lit(n), F.col(n).cast("double"))]
-        values.append(df.select(F.lit(mode).alias("mode"), *K, F.create_map(*pairs).alias("values")))
-    vals = values[0]
-    for v in values[1:]:
-        vals = vals.unionByName(v)
-    cand = scored.select("mode", "model_mode", "label", *K).join(vals, ["mode", *K]).join(
-        F.broadcast(described.select(F.col("mode").alias("model_mode"), "label", "rank", "conditions", "fol")),
-        ["model_mode", "label"],
-    ).filter(learn.rule_matches())
-    matched = cand.groupBy("mode", "label", *K).agg(F.min_by("fol", "rank").alias("matched_rule"))
-    scored = scored.join(matched, ["mode", "label", *K], "left")
-    hit = F.col("probability") >= 0.5
-    per_run = scored.groupBy("mode", *K).agg(
-        F.sort_array(F.collect_list(F.when(hit, F.struct("label", "probability")))).alias("_hits"),
-        F.map_from_entries(F.collect_list(F.struct("label", "probability"))).alias("probabilities"),
-        F.map_from_entries(F.collect_list(F.when(hit & F.col("top_prose").isNotNull(),
-                                                 F.struct("label", "top_prose")))).alias("explanations"),
-        F.map_from_entries(F.collect_list(F.when(hit & F.col("top_rule").isNotNull(),
-                                                 F.struct("label", "top_rule")))).alias("fol_rules"),
-        F.map_from_entries(F.collect_list(F.when(hit & F.col("matched_rule").isNotNull(),
-                                                 F.struct("label", "matched_rule")))).alias("matched_rules"),
-    )
-    return per_run.select(
-        "mode", *K, F.transform("_hits", lambda x: x["label"]).alias("model_labels"),
-        F.transform("_hits", lambda x: x["probability"]).alias("_probs"), "probabilities", "explanations",
-        "fol_rules", "matched_rules",
-    )
