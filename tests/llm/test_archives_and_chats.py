@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import zstandard
 
 from trackfold.llm import archive, chat
@@ -38,3 +40,18 @@ def test_chats_with_control_strings_come_back(spark):
         assert [(t["role"], t["text"]) for t in back[conv]["turns"]] == [
             (r or "", t or "") for c, _, r, t in turns if c == conv]
     assert back[1]["trained"] == [turns[1][3]] and back[2]["trained"] == [""]
+
+
+def test_digests_of_chats_equal_the_turns(spark):
+    """Made-up turns, out of order, with nulls, repeats and clashing columns."""
+    turns = [(1, 2, "user", "b"), (1, 1, "assistant", "a</s>\\"), (1, 0, "user", None), (2, 0, "assistant", "é"), (2, 0, "assistant", "é"),
+             (None, 0, "user", "x")]
+    df = spark.createDataFrame([(*t, "v") for t in turns], "conv_id long, turn int, role string, text string, valid string")
+    got = {r["conv_id"]: r for r in chat.conversation_digests(df).collect()}
+    for conv in (1, 2, None):
+        rows = sorted((t, r, x or "") for c, t, r, x in turns if c == conv)
+        loss = "".join(x for _, r, x in rows if r == "assistant")
+        assert (got[conv]["n_turns"], got[conv]["loss_chars"], got[conv]["valid"]) == (len(rows), len(loss), conv != 2)
+        assert got[conv]["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{x}\n" for _, r, x in rows).encode()).hexdigest()
+        assert got[conv]["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
+    assert chat.conversation_digests(df.limit(0)).count() == 0

@@ -104,6 +104,18 @@ def test_leaks_are_found_despite_edits_case_and_punctuation(spark, docs):
     assert {d for d, _, _ in found} <= {1, 2, 3, 9} and all(i in (1, 2) for _, i, _ in found)
 
 
+def test_short_passages_are_found(spark):
+    """A few letters, one edit in 22 characters, and words that only look alike; all made up."""
+    items = [(1, "No!"), (2, "it was"), (3, "nineteen letters ok"), (4, "twenty two letters, ok"), (5, "tea")]
+    texts = [(1, "no"), (2, "Said: no, it was."), (3, "nono it wasp"), (4, "say nineteen letters ok now"),
+             (5, "so twenty twu letters ok"), (6, "steam tea"), (7, None), (8, "tea")]
+    found = leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1),
+                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == {
+        (1, 1, 0), (2, 1, 0), (2, 2, 0), (4, 3, 0), (5, 4, 1), (6, 5, 0), (8, 5, 0)}
+    assert all(texts[r["doc_id"] - 1][1][r["start"] : r["end_at"]].strip(",.").lower() for r in found)
+
+
 def test_repeated_strings_match_brute_force(docs):
     check_repeated_strings(by_id(suffixes.drop_repeats(docs)), DOCS)
 

@@ -76,11 +76,11 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Recover from formatted conversations: conv_id, turns (role and text each), trained (texts), text."""
+    """Recover from formatted conversations: conv_id, turns (role and text each), trained (texts), text, valid."""
     turn = rf"(?s){re.escape(template.opening)}([^\n]*)\n(.*?){re.escape(template.closing)}"
     roles, texts = (F.regexp_extract_all("text", F.lit(turn), F.lit(k)) for k in (1, 2))
     return formatted.select(
-        "conv_id", "text",
+        "conv_id", "text", "valid",
         F.zip_with(roles, texts, lambda r, t: F.struct(template.unescape(r).alias("role"),
                                                        template.unescape(t).alias("text"))).alias("turns"),
         F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: template.unescape(s["text"])).alias("trained"))
@@ -90,7 +90,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations and digest what can be read back, to compare it with the source.
 
     Returns conv_id, n_turns, turns_sha256 (role, line break, text, line break per turn),
-    loss_chars and loss_sha256 (all text under the loss mask), formatted_chars.
+    loss_chars and loss_sha256 (all text under the loss mask), formatted_chars, and valid (whether
+    the roles follow one another as they should).
     """
     formatted = format_conversations(turns)
     back = read_back(formatted)
@@ -103,5 +104,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.length(trained).cast("long").alias("loss_chars"),
         F.sha2(trained, 256).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
+        "valid",
     )
     return digests

@@ -24,7 +24,8 @@ from trackfold.llm.staged import table
 class LeakSettings:
     """What counts as a leaked passage."""
 
-    q: int = 12  # characters per q-gram
+    q: int = 12  # characters per q-gram; passages too short for their edits have shorter ones
+    short: int = 8  # characters of those; passages of fewer than ``q`` characters must occur word for word
     edits: float = 0.05  # edits allowed per character of the passage
     block: int = 10_000  # benchmark items searched for in one pass over the documents
 
@@ -35,20 +36,13 @@ FILTER_BITS = 22
 class PassageIndex:
     """The q-grams of a block of benchmark passages, ready to be looked up in document bytes."""
 
-    def __init__(self, items: list[tuple[int, str]], how: LeakSettings):
-        self.q = how.q
-        self.ids, self.texts, budgets = [], [], []
-        for item, text in items:
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            plain = plain_bytes(data, np.array([0, len(data)]))[0].tobytes().strip()
-            if len(plain) >= how.q:
-                self.ids.append(item)
-                self.texts.append(plain)
-                budgets.append(min(int(len(plain) * how.edits), len(plain) // how.q - 1))
-        self.budget = np.array(budgets, np.int64)
+    def __init__(self, items: list[tuple[int, bytes]], q: int, edits: float):
+        self.q = q
+        self.ids, self.texts = [i for i, _ in items], [t for _, t in items]
+        self.budget = np.array([int(len(t) * edits) for t in self.texts], np.int64)
         self.length = np.array([len(t) for t in self.texts], np.int64)
-        self.bound = self.length + 1 - how.q * (self.budget + 1)
-        grams = [byte_grams(np.frombuffer(t, np.uint8), how.q) for t in self.texts]
+        self.bound = self.length + 1 - q * (self.budget + 1)
+        grams = [byte_grams(np.frombuffer(t, np.uint8), q) for t in self.texts]
         all_grams = np.concatenate(grams) if grams else np.empty(0, np.uint64)
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         at = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, np.int64)
@@ -128,14 +122,46 @@ def align(passage: bytes, text: bytes, low: int, high: int, budget: int) -> tupl
     return (int(start[j]), int(valid[j]), int(cost[j])) if cost[j] <= budget else None
 
 
+class Passages:
+    """All passages of a block, each searched for in the way that its length allows."""
+
+    def __init__(self, items: list[tuple[int, str]], how: LeakSettings):
+        found = []
+        for item, text in items:
+            data = np.frombuffer((text or "").encode(), np.uint8)
+            found.append((item, plain_bytes(data, np.array([0, len(data)]))[0].tobytes().strip()))
+        self.whole = [(i, t) for i, t in found if 0 < len(t) < how.q]
+        rest = [(i, t) for i, t in found if len(t) >= how.q]
+        fits = [len(t) + 1 > how.q * (int(len(t) * how.edits) + 1) for _, t in rest]
+        self.indexes = [PassageIndex([r for r, f in zip(rest, fits, strict=True) if f == long], q, how.edits)
+                        for long, q in ((True, how.q), (False, how.short))]
+
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Every passage found: text, item, start and end in the text, edits."""
+        for index in self.indexes:
+            for t, i, low, high in index.regions(data, offsets) if index.ids else ():
+                text = data[offsets[t] : offsets[t + 1]].tobytes()
+                if hit := align(index.texts[i], text, low, high, int(index.budget[i])):
+                    yield t, index.ids[i], *hit
+        plain = data.tobytes() if self.whole else b""
+        for item, passage in self.whole:
+            at = plain.find(passage)
+            while at >= 0:
+                end, t = at + len(passage), int(np.searchsorted(offsets, at, "right")) - 1
+                first, last = int(offsets[t]), int(offsets[t + 1])
+                if end <= last and (at == first or plain[at - 1] == 32) and (end == last or plain[end] == 32):
+                    yield t, item, at - first, end - first, 0
+                at = plain.find(passage, at + 1)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, how: LeakSettings = LeakSettings()) -> DataFrame:
     """Every place where a document repeats a benchmark passage with few edits.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     Case, punctuation and spacing don't count.  Returns doc_id, item_id, start and end_at
     (byte offsets in the document's UTF-8 text) and edits; clean documents have no row.
-    Null and empty texts match nothing, nor do passages of fewer than ``how.q`` characters,
-    which ordinary text contains by chance.  Repeated rows are reported each.
+    A passage of fewer than ``how.q`` characters must occur word for word; ordinary text may hold
+    it by chance.  Null and empty texts match nothing.  Repeated rows are reported each.
 
     The documents are read once per block of ``how.block`` benchmark items and never shuffled.
     """
@@ -149,17 +175,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: LeakSettings = LeakSe
         sent = sc.broadcast([(r["item_id"], r["text"]) for r in block.collect()])
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            index = PassageIndex(sent.value, how)
+            passages = Passages(sent.value, how)
             for batch in batches:
                 rows = []
                 for a, _, raw, raw_offsets in text_slices(batch.column(1)):
                     data, offsets, places = plain_bytes(raw, raw_offsets)
-                    for t, i, low, high in index.regions(data, offsets):
-                        text = data[offsets[t] : offsets[t + 1]].tobytes()
-                        if hit := align(index.texts[i], text, low, high, int(index.budget[i])):
-                            first, last = places[offsets[t] + hit[0]], places[offsets[t] + hit[1] - 1]
-                            rows.append((batch.column(0)[a + t].as_py(), index.ids[i], int(first - raw_offsets[t]),
-                                         int(last - raw_offsets[t]) + 1, hit[2]))
+                    for t, item, start, end, edits in passages.find(data, offsets):
+                        first, last = places[offsets[t] + start], places[offsets[t] + end - 1]
+                        rows.append((batch.column(0)[a + t].as_py(), item, int(first - raw_offsets[t]),
+                                     int(last - raw_offsets[t]) + 1, edits))
                 columns = list(zip(*rows, strict=True)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  names=["doc_id", "item_id", "start", "end_at", "edits"])
