@@ -36,8 +36,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
-    return without(docs, leaks.find_leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id"))
+    """Drop documents that contain a benchmark passage of five words or more; shorter ones are ordinary language."""
+    passages = table(spark, data_dir, "benchmark").filter(F.size(F.split(F.trim("text"), r"\s+")) >= 5)
+    return without(docs, leaks.find_leaks(docs, passages).select("doc_id"))
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
