@@ -28,7 +28,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("trackfold-tests")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.session.timeZone", "UTC")

@@ -41,22 +41,26 @@ SEQUENCE_JOBS = ("align_poses", "trim_idle", "kinematics", "run_metrics", "label
                  "pose_quality_report", "sample_trajectories")
 
 
-@pytest.mark.parametrize("name", SEQUENCE_JOBS)
-def test_sequence_job_with_runs_cut_into_many_segments(spark, data_root, name):
-    """Order-dependent jobs give the same rows when every run is cut into many small segments."""
-    folder = f"{data_root}/sf0.01"
+@pytest.fixture(scope="module")
+def many_segments(spark):
+    """Every run is cut into many small segments while this lasts; all jobs share one fleet built that way."""
     keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
     old = {k: spark.conf.get(k, None) for k in keys}
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        jobs.forget(spark)
-        got = rows_of(getattr(jobs, name)(spark, folder).collect())
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-        jobs.forget(spark)
+    jobs.forget(spark)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+    jobs.forget(spark)
+
+
+@pytest.mark.parametrize("name", SEQUENCE_JOBS)
+def test_sequence_job_with_runs_cut_into_many_segments(spark, data_root, many_segments, name):
+    """Order-dependent jobs give the same rows when every run is cut into many small segments."""
+    folder = f"{data_root}/sf0.01"
+    got = rows_of(getattr(jobs, name)(spark, folder).collect())
     assert got == rows_of(_duck(folder).sql(STATEMENTS[name]).fetchall())

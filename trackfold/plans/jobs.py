@@ -55,11 +55,16 @@ def _training(spark: SparkSession, data_dir: str, settings: Settings | None = No
 
 
 def forget(spark: SparkSession | None = None) -> None:
-    """Drop the shared fleets and trainings (of one session, or all)."""
+    """Drop the shared fleets and trainings (of one session, or all) and what they hold in memory.
+
+    Call it when files were added to a folder that this session has read before.
+    """
     for store in (_FLEETS, _TRAININGS):
         for key in list(store):
             if spark is None or key[0] == spark.sparkContext.applicationId:
-                del store[key]
+                held = store.pop(key)
+                if isinstance(held, Fleet) and spark is not None:
+                    held.release()
 
 
 # ---- sources -----------------------------------------------------------------
