@@ -55,6 +55,11 @@ def bounded(train: DataFrame, most: int) -> DataFrame:
     return train.join(F.broadcast(sizes), ML).filter((F.col("_n") <= most) | keep).drop("_n")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal groups of rows over all cores: fitting costs far more than the few rows that it reads suggest."""
+    return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def cross_validate(train: DataFrame, seed: int = 42) -> DataFrame:
     """Positive-class F1 of every candidate on every fold: mode, label, candidate, held_out, f1.
 
@@ -74,7 +79,8 @@ def cross_validate(train: DataFrame, seed: int = 42) -> DataFrame:
         F.array(*[F.lit(c) for c in CANDIDATES]).alias("candidates")).select(
         *ML, "held_out", F.explode("candidates").alias("candidate"))
     # One row per mode, label, fold and candidate.
-    return train.join(F.broadcast(tasks), ML).groupBy(*ML, "candidate", "held_out").applyInPandas(
+    group = [*ML, "candidate", "held_out"]
+    return spread(train.join(F.broadcast(tasks), ML), *group).groupBy(*group).applyInPandas(
         score, "mode string, label string, candidate string, held_out int, f1 double")
 
 
@@ -96,7 +102,8 @@ def refit(train: DataFrame, selection: DataFrame, seed: int = 42) -> DataFrame:
         first = rows.iloc[0]
         return fit(first["candidate"], rows, seed).assign(**first[[*ML, "candidate"]])[columns]
 
-    return train.join(F.broadcast(selection.filter("chosen").select(*ML, "candidate")), ML).groupBy(*ML).applyInPandas(one, NODES)
+    chosen = F.broadcast(selection.filter("chosen").select(*ML, "candidate"))  # one row per mode and label
+    return spread(train.join(chosen, ML), *ML).groupBy(*ML).applyInPandas(one, NODES)
 
 
 def score_with(nodes: DataFrame, features_by_mode: dict[str, DataFrame]) -> DataFrame:
