@@ -147,13 +147,15 @@ def early_dynamics(window: DataFrame, zero_dt: float = 1e-6, slow: float = 0.01)
     )
 
 
-def early_uncertainty(window: DataFrame, localizer: DataFrame, covariances: DataFrame) -> DataFrame:
-    """Localizer uncertainty inside each closed opening span: an interval join on run and time."""
+def early_uncertainty(window: DataFrame, beliefs: DataFrame) -> DataFrame:
+    """Localizer uncertainty inside each closed opening span: an interval join on run and time.
+
+    ``beliefs`` has the run key, t and cov (the cleaned covariance) of every localizer row.
+    """
     spans = window.groupBy(*K).agg(F.min("t").alias("t_lo"), F.max("t").alias("t_hi"))
-    beliefs = localizer.select(*K, "seq", "t").join(covariances.select(*K, "seq", "cov"), [*K, "seq"])
     u = F.sqrt(F.col("cov")[0] + F.col("cov")[7])
     inside = (
-        beliefs.join(spans, K)
+        beliefs.select(*K, "t", "cov").join(spans, K)
         .filter((F.col("t") >= F.col("t_lo")) & (F.col("t") <= F.col("t_hi")))
         .select(*K, u.alias("u"))
         .filter(is_finite(F.col("u")))

@@ -111,6 +111,11 @@ class Fleet:
     def covariances(self) -> DataFrame:
         return localizer_src.clean_covariances(self.localizer, self.settings.covariance_default)
 
+    @cached_property
+    def beliefs(self) -> DataFrame:
+        """Cleaned covariances with their times."""
+        return localizer_src.clean_covariances(self.localizer, self.settings.covariance_default, keep=("t",))
+
     # ---- preparation ---------------------------------------------------------
     @cached_property
     def frames(self) -> DataFrame:
@@ -350,7 +355,7 @@ class Fleet:
             early.early_statistics(w),
             early.early_trends(w),
             early.early_dynamics(w, self.settings.zero_dt, self.settings.stuck_speed),
-            early.early_uncertainty(w, self.localizer, self.covariances),
+            early.early_uncertainty(w, self.beliefs),
             self.labels,
         )
         return self._stage(table)

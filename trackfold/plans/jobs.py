@@ -449,7 +449,7 @@ def early_uncertainty(spark: SparkSession, data_dir: str, settings: Settings | N
     from trackfold.operators import early
 
     f = _fleet(spark, data_dir, settings)
-    return early.early_uncertainty(f.early_window, f.localizer, f.covariances)
+    return early.early_uncertainty(f.early_window, f.beliefs)
 
 
 def early_features(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
