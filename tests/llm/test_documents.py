@@ -181,6 +181,31 @@ def test_repeated_passages_of_lines_leave_the_first_occurrence(spark, docs):
     assert all(got[24 + i]["text"] == f"before {4 + i}\nafter {4 + i}\na line alone" for i in range(8))
 
 
+@pytest.mark.parametrize("how", [lines.LineSettings(), lines.LineSettings(least=3, spacing=2, longest=5)])
+def test_chunks_of_lines_equal_brute_force(spark, how):
+    """Texts of few different lines, with long copied parts, one line repeated often, and ids that are null or repeat."""
+    rng = random.Random(5)
+    words = [f"line {k}" for k in range(40)]
+    shared = [rng.choice(words) for _ in range(60)]
+    rows = [(90, "same\n" * 300), (91, "same\n" * 200), (None, "\n".join(shared[:9])), (5, "a\nb\nc\nd"), (5, "x\ny\nz\nv")]
+    for i in range(60, 0, -1):
+        start = rng.randrange(50)
+        own = [f"{i} {rng.choice(words)}" for _ in range(rng.randrange(6))]
+        rows.append((10 + i, "\n".join([*own, *shared[start : start + rng.randrange(20)], *own[:2], rng.choice(words)])))
+    got = {(r["doc_id"], r["text"], r["removed_lines"]) for r in lines.drop_repeated_chunks(
+        spark.createDataFrame(rows, "doc_id long, text string"), how).collect()}
+    seen, want = set(), set()
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0)):
+        cut, gone = text.split("\n"), set()
+        for k in range(len(cut) - how.least + 1):
+            window = tuple(cut[k : k + how.least])
+            if window in seen:
+                gone |= set(range(k, k + how.least))
+            seen.add(window)
+        want.add((doc_id, "\n".join(line for k, line in enumerate(cut) if k not in gone), len(gone)))
+    assert got == want
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 37), f"s{i % 4}" if i % 5 else None, 0) for i in range(800)]
     docs = spark.createDataFrame(rows, SCHEMA)
