@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackfold.config import EARLY_FEATURES, RULE_LABELS
 from trackfold.functions.numeric import hypot, is_finite, nonzero_dt
 from trackfold.functions.sequences import SEG, default_pin, run_totals, segmented, with_neighbours, with_running
+from trackfold.functions.joins import spread_join
 from trackfold.functions.stats import correlation_p_value, exact_median, rank_quality
 
 K = ["scenario", "run_id"]
@@ -155,7 +156,7 @@ def early_uncertainty(window: DataFrame, beliefs: DataFrame) -> DataFrame:
     spans = window.groupBy(*K).agg(F.min("t").alias("t_lo"), F.max("t").alias("t_hi"))
     u = F.sqrt(F.col("cov")[0] + F.col("cov")[7])
     inside = (
-        beliefs.select(*K, "t", "cov").join(spans, K)
+        spread_join(beliefs.select(*K, "t", "cov"), spans, K, F.col("t"))
         .filter((F.col("t") >= F.col("t_lo")) & (F.col("t") <= F.col("t_hi")))
         .select(*K, u.alias("u"))
         .filter(is_finite(F.col("u")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trackfold.config import Settings
 from trackfold.functions.geometry import on_edge, point_segment_distance, ray_crosses, segments_meet
-from trackfold.functions.numeric import hypot
+from trackfold.functions.numeric import hypot, is_finite
 
 K = ["scenario", "run_id"]
 PK = ["scenario", "run_id", "kind"]
@@ -201,16 +201,70 @@ def nearest_obstacle(points: DataFrame, obstacles: DataFrame, settings: Settings
     )
 
 
-def passes_near_obstacle(trimmed: DataFrame, obstacles: DataFrame, d: float = 0.5) -> DataFrame:
+def cells(points: DataFrame, sizes: tuple[float, ...], prefix: str) -> DataFrame:
+    """The occupied cells of each run's points (px, py): one row per finest cell with its extent.
+
+    Columns ``<prefix>0``, ``<prefix>1``, ... number the enclosing cells, one per size, from large to small.
+    """
+    inside = [F.struct(F.floor(F.col("px") / s), F.floor(F.col("py") / s)).alias(f"{prefix}{k}") for k, s in enumerate(sizes)]
+    return points.groupBy(*K, *inside).agg(*[f(c).alias(f"{prefix}_{f.__name__}_{c}") for f in (F.min, F.max) for c in ("px", "py")])
+
+
+def nearest_cells(a: DataFrame, b: DataFrame, sizes: tuple[float, ...]) -> DataFrame:
+    """Pairs of finest cells of ``a`` and ``b`` that may hold a run's closest two points.
+
+    Pairs of large cells are ruled out first: a pair goes if its least possible distance
+    exceeds the greatest possible one of another pair of the run.  Only cells inside the
+    remaining pairs are paired next.
+    """
+    pairs = None
+    for k in range(len(sizes)):
+        sides = []
+        for df, n in ((a, "a"), (b, "b")):
+            extent = [f(f"{n}_{f.__name__}_{c}").alias(f"{n}_{f.__name__}_{c}") for f in (F.min, F.max) for c in ("px", "py")]
+            sides.append(df.groupBy(*K, *[f"{n}{i}" for i in range(max(0, k - 1), k + 1)]).agg(*extent))
+        if pairs is None:
+            found = sides[0].join(sides[1], K)
+        else:
+            found = pairs.join(sides[0], [*K, f"a{k - 1}"]).join(sides[1], [*K, f"b{k - 1}"])
+
+        def apart(c: str):
+            return F.greatest(F.lit(0.0), F.col(f"a_min_{c}") - F.col(f"b_max_{c}"), F.col(f"b_min_{c}") - F.col(f"a_max_{c}"))
+
+        def across(c: str):
+            return F.greatest(F.col(f"a_max_{c}") - F.col(f"b_min_{c}"), F.col(f"b_max_{c}") - F.col(f"a_min_{c}"))
+
+        found = found.select(*K, f"a{k}", f"b{k}", hypot(apart("px"), apart("py")).alias("least"),
+                             hypot(across("px"), across("py")).alias("most"))
+        bound = found.groupBy(*K).agg((F.min("most") * (1 + 1e-9)).alias("bound"))  # a margin for rounding
+        pairs = found.join(bound, K).filter("least <= bound").select(*K, f"a{k}", f"b{k}")
+    return pairs
+
+
+def passes_near_obstacle(trimmed: DataFrame, obstacles: DataFrame, d: float = 0.5,
+                         sizes: tuple[float, ...] = (8.0, 1.0)) -> DataFrame:
     """Runs whose true trajectory came within ``d`` of an obstacle centre, and the closest approach.
 
-    An equi-join on the run key pairs each sample only with its own run's obstacles.
+    Samples meet only the obstacles of cells that may hold the closest pair, found on grids
+    of ``sizes`` metres, so a long run among many obstacles makes no table of all pairs.  A run
+    whose obstacles all lie at infinite or undefined places gets that as its distance.
     """
-    dist = trimmed.select(*K, "gt_x", "gt_y").join(
-        obstacles.select(*K, F.col("x").alias("ox"), F.col("y").alias("oy")), K
-    ).select(*K, hypot(F.col("gt_x") - F.col("ox"), F.col("gt_y") - F.col("oy")).alias("d"))
-    agg = dist.groupBy(*K).agg(F.min("d").alias("min_distance"))
-    return agg.select(*K, (F.col("min_distance") < d).alias("passes_near"), "min_distance")
+    path = trimmed.select(*K, F.col("gt_x").alias("px"), F.col("gt_y").alias("py"))
+    centres = obstacles.select(*K, F.col("x").alias("px"), F.col("y").alias("py"))
+    known = is_finite(F.col("px")) & is_finite(F.col("py"))
+    finest = len(sizes) - 1
+    pairs = nearest_cells(cells(path.filter(known), sizes, "a"), cells(centres.filter(known), sizes, "b"), sizes)
+
+    def inside(points: DataFrame, n: str) -> DataFrame:
+        cell = F.struct(*[F.floor(F.col(c) / sizes[-1]) for c in ("px", "py")])
+        return points.filter(known).select(*K, cell.alias(f"{n}{finest}"), F.col("px").alias(f"{n}x"), F.col("py").alias(f"{n}y"))
+
+    dist = pairs.join(inside(centres, "b"), [*K, f"b{finest}"]).join(inside(path, "a"), [*K, f"a{finest}"])
+    closest = dist.groupBy(*K).agg(F.min(hypot(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by"))).alias("closest"))
+    odd = centres.groupBy(*K).agg(F.min(F.when(~known, F.abs("px") + F.abs("py"))).alias("odd"))
+    best = path.select(*K).distinct().join(odd, K).join(closest, K, "left").select(
+        *K, F.coalesce("closest", "odd").alias("min_distance"))
+    return best.select(*K, (F.col("min_distance") < d).alias("passes_near"), "min_distance")
 
 
 def context_features(run_rows: DataFrame, probe: str, goal: str, measures: DataFrame, run_maps: DataFrame,

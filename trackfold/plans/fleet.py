@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfold.config import RULE_LABELS, Settings
+from trackfold.functions.joins import spread_join
 from trackfold.operators import detect, metrics, prepare
 from trackfold.plans.staging import stage
 from trackfold.sources import behaviors as behaviors_src
@@ -161,7 +162,7 @@ class Fleet:
     @cached_property
     def samples(self) -> DataFrame:
         """Trimmed samples of valid runs with errors and speeds."""
-        return self.samples_all.join(self.valid_runs, K, "left_semi").drop("n_aligned")
+        return spread_join(self.samples_all, self.valid_runs, K, F.col("t"), "left_semi").drop("n_aligned")
 
     # ---- metrics -------------------------------------------------------------
     @cached_property

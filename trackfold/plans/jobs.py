@@ -750,6 +750,23 @@ def adjusted_causes(spark: SparkSession, data_dir: str, settings: Settings | Non
     return causes.adjusted_causes(runs.withColumn("category", runs_src.category_of(F.col("scenario"))))
 
 
+def classify_failures(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """What went wrong first in each failed run of the trial fleet."""
+    from trackfold.operators import causes
+
+    f = _trial_fleet(spark, data_dir, settings)
+    return causes.classify_failures(f.valid_outcomes, anomaly_episodes(spark, data_dir, settings), f.behaviors)
+
+
+def compare_fleets(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Every run metric of the main fleet against the trial fleet, per scenario category."""
+    from trackfold.operators import compare
+
+    old, new = (f.run_metrics.withColumn("category", runs_src.category_of(F.col("scenario")))
+                for f in (_trial_fleet(spark, data_dir, settings), _fleet(spark, data_dir, settings)))
+    return compare.compare_fleets(old, new)
+
+
 def localizer_calibration(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The localizer's stated uncertainty against its true error, per valid run."""
     from trackfold.operators import calibration
