@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackfold.functions.joins import spread_join
-from trackfold.operators import causes, compare, spatial
+from trackfold.operators import causes, compare, prepare, spatial
 
 K = ["scenario", "run_id"]
 
@@ -103,3 +103,13 @@ def test_rows_of_one_long_run_are_joined_in_many_tasks(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_median_above_a_limit_equals_the_median(spark):
+    groups = [[], [1.0], [3.0], [1.0, 3.0], [1.0, 2.5], [1.9, 2.0], [2.0, 2.0, 9.0], [0.0, 2.1, 9.0], [None, 4.0], [None],
+              [1.0, 1.0, 2.9, 3.0], [-9.0, 1.5, 2.6, 3.0]]
+    rows = [(n, v) for n, values in enumerate(groups) for v in values]
+    got = {r[0]: r[1] for r in spark.createDataFrame(rows, "g int, v double").groupBy("g").agg(
+        prepare.median_above(F.col("v"), 2.0)).collect()}
+    known = [[v for v in values if v is not None] for values in groups]
+    assert got == {n: bool(known[n]) and median(known[n]) > 2.0 for n, values in enumerate(groups) if values}

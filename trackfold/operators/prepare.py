@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.config import Settings
 from trackfold.functions.angles import wrap_angle
+from trackfold.functions.joins import spread_join
 from trackfold.functions.numeric import hypot, nonzero_dt
 from trackfold.functions.sequences import SEG, default_pin, run_totals, segmented, with_neighbours, within
 
@@ -161,15 +162,20 @@ def validate_from_counts(runs: DataFrame, line_counts: DataFrame, sample_counts:
     )
 
 
-def normalize_time_units(series: DataFrame, series_keys: list[str], time_col: str = "t") -> DataFrame:
-    """Divide a series' times by 1e9 when its exact median exceeds 1e8 (nanoseconds).
+def median_above(c: Column, limit: float) -> Column:
+    """Does the exact median of a group exceed ``limit``?  An aggregate of four numbers; no values are kept or sorted.
 
-    The median is an exact per-series aggregate joined back on the series key.
+    With as many values above as not, the two middle ones are the nearest on either side.
     """
-    med = series.groupBy(*series_keys).agg(F.median(time_col).alias("median_t"))
-    divided = F.coalesce(F.col("median_t") > 1e8, F.lit(False))
-    return (
-        series.join(med, series_keys, "left")
-        .withColumn("divided", divided)
-        .withColumn("t_s", F.when(F.col("divided"), F.col(time_col) / 1e9).otherwise(F.col(time_col).cast("double")))
-    )
+    above = c > limit
+    n, higher = F.count(c), F.count_if(above)
+    middle = (F.max(F.when(~above, c)).cast("double") + F.min(F.when(above, c)).cast("double")) / 2
+    return F.when(n == 0, False).when(2 * higher == n, middle > limit).otherwise(2 * higher > n)
+
+
+def normalize_time_units(series: DataFrame, series_keys: list[str], time_col: str = "t") -> DataFrame:
+    """Divide a series' times by 1e9 when its exact median exceeds 1e8 (nanoseconds)."""
+    units = series.groupBy(*series_keys).agg(median_above(F.col(time_col), 1e8).alias("divided"))
+    return spread_join(series, units, series_keys, F.col(time_col), "left").withColumn(
+        "divided", F.coalesce("divided", F.lit(False))).withColumn(
+        "t_s", F.when(F.col("divided"), F.col(time_col) / 1e9).otherwise(F.col(time_col).cast("double")))
