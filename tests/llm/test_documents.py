@@ -61,6 +61,31 @@ def test_near_duplicates_link_edited_copies_only(docs):
     assert {i: r["class_id"] for i, r in got.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9}
 
 
+def test_near_duplicate_classes_and_their_sizes_equal_brute_force(spark):
+    """Invented texts and copies with 0 to 8 changed words, on both sides of the limit, among them copies of copies."""
+    rng, rows = random.Random(12), []
+    for k in range(25):
+        words = prose(400 + k, 150).split()
+        for i in range(6):
+            for n in range(rng.randrange(9)):
+                words[rng.randrange(150)] = f"new{k}x{i}x{n}"
+            rows.append((len(rows), " ".join(words)))
+            words = words if i % 2 else prose(400 + k, 150).split()
+    rows += [(900, None), (901, ""), (902, "two words"), (903, "Two words!"), (None, "alone here")]
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for i, w in
+            ((i, (t or "").lower().replace("!", "").split()) for i, t in rows if i is not None) if w}
+    root = {i: i for i, _ in rows}
+    for a in sets:
+        for b in sets:
+            if a < b and root[a] != root[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    got = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["class_id"], r["class_size"]) for r in got} == {
+        i: (r, 1 if i is None else list(root.values()).count(r)) for i, r in root.items()}
+    assert 30 < len(set(root.values())) < 140
+
+
 def test_near_duplicates_in_a_large_bucket_are_linked_through_any_member(spark):
     """Windows of one text, each similar to its neighbours only; a repeated word puts all in the same buckets."""
     stream = prose(6, 700).split()

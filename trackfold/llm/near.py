@@ -235,22 +235,20 @@ def in_buckets(members: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, how: NearSettings = NearSettings()) -> DataFrame:
-    """Classes of near duplicates: doc_id, class_id (the smallest doc_id of the class), links.
+    """Classes of near duplicates: doc_id, class_id (the smallest doc_id of the class), class_size.
 
     ``docs`` has an integer doc_id and text; other columns are ignored.  Two documents are
     linked when the sets of their word shingles (lower case, without punctuation) have a
     Jaccard similarity of ``how.similarity`` or more; classes are the connected documents.
-    ``links`` counts a document's verified links to other texts, which in a large class are
-    those that hold it together, not all; rows with equal shingle sets form a class at once,
-    however many they are, and share their links.  A text of
-    fewer than ``how.words`` words is one shingle; a text without words, or null, is alone.
-    Rows with a null doc_id are returned in classes of their own (null); rows that repeat a
-    doc_id are all returned.
+    ``class_size`` counts the class's rows.  Rows with equal shingle sets form a class at once,
+    however many they are.  A text of fewer than ``how.words`` words is one shingle; a text
+    without words, or null, is alone.  A row with a null doc_id gets the class of the texts equal
+    to it, without being counted there, else null; rows that repeat a doc_id are all returned.
     """
     signed = staged(signatures(docs, how), "signatures")
     sets = staged(
         signed.filter("shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("node"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")),
         "shingle-sets")
     buckets = staged(in_buckets(sets.select("node", "shingles", F.explode(F.array_distinct("bands")).alias("band"))), "buckets")
     # The candidates grow with the corpus, so their ids are never broadcast: the texts move to them once.
@@ -261,15 +259,14 @@ def near_duplicates(docs: DataFrame, how: NearSettings = NearSettings()) -> Data
     found = staged(links_across(buckets, components(links), lists, how.similarity), "similar-across")
     links = links.union(found)
     classes = components(links)
-    ends = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
-    degrees = ends.groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    named = sets.select("set_a", "set_b", "node").join(classes, "node", "left").join(degrees, "node", "left").select(
-        "set_a", "set_b", F.coalesce("root", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    named = sets.join(classes, "node", "left").select("set_a", "set_b", "copies", F.coalesce("root", "node").alias("class_id"))
+    sizes = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
+    named = named.drop("copies").join(sizes, "class_id")
     known = F.when(F.col("shingles") > 0, F.col("set_a"))
     return (
         signed.select("doc_id", known.alias("set_a"), "set_b").join(named, ["set_a", "set_b"], "left")
         .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-                F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+                F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
     )
 
 
