@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from tests.helpers import rows_of
+from trackfold.config import Settings
 from trackfold.plans import jobs
 from trackfold.plans.reference_sql import reference_statements
 
@@ -62,5 +63,5 @@ def many_segments(spark):
 def test_sequence_job_with_runs_cut_into_many_segments(spark, data_root, many_segments, name):
     """Order-dependent jobs give the same rows when every run is cut into many small segments."""
     folder = f"{data_root}/sf0.01"
-    got = rows_of(getattr(jobs, name)(spark, folder).collect())
+    got = rows_of(getattr(jobs, name)(spark, folder, Settings(whole_run_rows=0)).collect())
     assert got == rows_of(_duck(folder).sql(STATEMENTS[name]).fetchall())

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trackfold.functions.sequences import SEG, run_totals, segment, with_neighbours, with_running
+from trackfold.functions.sequences import SEG, WHOLE, by_run, run_totals, segment, with_neighbours, with_running
 from trackfold.functions.stats import exact_median
 
 K = ["scenario", "run_id"]
@@ -118,3 +118,20 @@ def test_exact_median_of_a_hot_group(spark, series):
     assert set(got) == set(exp.index)
     for key, m in exp.items():
         assert got[key] == pytest.approx(m)
+
+
+def test_only_large_runs_are_cut(spark, series):
+    """Small runs stay whole and need no join with a summary; a large one still gets its values across segments."""
+    sdf = spark.createDataFrame(series.astype({"run_id": "int32"})).withColumn("v", F.when(~F.isnan("v"), F.col("v")))
+    sizes = sdf.groupBy(*K).agg(F.count("t").alias("n"))
+    with many_segments(spark):
+        dealt = by_run(sdf, K, ["t"], sizes, whole_rows=1000)
+        assert {r["scenario"] for r in dealt.filter(F.col(SEG) != WHOLE).select("scenario").distinct().collect()} == {"hot"}
+        got = with_running(with_neighbours(dealt, K, "t", ["v"], lags=2), K, ["t"], "rn", "count", F.lit(1))
+        got = run_totals(got, K, {"n": ("count", F.lit(1))}).toPandas()
+        whole = run_totals(by_run(sdf, K, ["t"], sizes, whole_rows=10_000), K, {"n": ("count", F.lit(1))})
+        assert "Join" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    merged = _expected(series).merge(got, on=[*K, "t"], suffixes=("", "_got"))
+    assert len(merged) == len(series) and (merged["rn"] == merged["rn_got"]).all()
+    assert np.array_equal(merged["prev2_v"], merged["prev2_v_got"].astype(float), equal_nan=True)
+    assert (merged["n"] == merged.groupby(K)["t"].transform("size")).all()
