@@ -159,6 +159,8 @@ def test_early_models_find_the_signal(spark):
     got = early_models.evaluate_early_models(table, ("stuck",)).first()
     assert got["folds"] == 5 and got["roc_auc_mean"] > 0.85 and got["ap_mean"] > 0.7 and got["base_rate"] == pytest.approx(1 / 3)
     assert got["verdict"] == "yes" and got["top5"]
+    # Each of a fit's many passes over so few runs is one task, however scattered they came.
+    assert early_models.packed(table.repartition(40)).rdd.getNumPartitions() == 1
     fitted = early_models.coefficient_table(spark, early_models.fit_early_models(table, ("stuck",)))
     first = {r["feature"]: r["sign"] for r in early_models.rank_coefficients(fitted).filter("label_rank <= 2").collect()}
     assert first == {"early_max_pos_error": "+", "early_path_length": "-"}

@@ -12,7 +12,10 @@ step-wise average precision, both from grouped running sums).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +29,8 @@ from trackfold.functions.ranking import rank_within
 from trackfold.functions.stats import rank_quality
 
 K = ["scenario", "run_id"]
+TASK_RUNS = 20_000
+FITS_AT_ONCE = 8
 
 
 @dataclass
@@ -86,10 +91,25 @@ def eligible_labels(features: DataFrame, label_names=RULE_LABELS, min_class: int
     return out
 
 
+def packed(features: DataFrame) -> DataFrame:
+    """``features`` in memory, in as few parts as their number asks for.
+
+    A fit reads its rows hundreds of times, and each time costs one task per part.
+    """
+    return features.repartition(1 + features.count() // TASK_RUNS).persist()
+
+
+def at_once(fit: Callable, cases: Iterable) -> list:
+    """``fit`` of every case in order; several are fitted at the same time, as each keeps few cores busy."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return list(pool.map(fit, cases))
+
+
 def fit_early_models(features: DataFrame, label_names=RULE_LABELS, min_class: int = 12) -> dict:
     """``{label: (preprocess, model)}`` for every label with enough runs in both classes."""
-    data = features.persist()
-    return {n: fit_logistic(data, f"label_{n}") for n in eligible_labels(data, label_names, min_class)}
+    data = packed(features)
+    labels = eligible_labels(data, label_names, min_class)
+    return dict(zip(labels, at_once(lambda n: fit_logistic(data, f"label_{n}"), labels), strict=True))
 
 
 def coefficient_table(spark: SparkSession, models: dict, names=EARLY_FEATURES) -> DataFrame:
@@ -162,34 +182,34 @@ def evaluate_early_models(features: DataFrame, label_names=RULE_LABELS, k: int =
     ``yes`` if AP > 0.3 and ROC > 0.6, ``partial`` if ROC > 0.55, else ``weak``.
     """
     spark = features.sparkSession
-    data = features.persist()
+    data = packed(features)
     labels = eligible_labels(data, label_names, min_class)
+
+    def with_folds(label: str) -> DataFrame:
+        h = F.xxhash64(F.lit(seed), F.lit(label), *K)
+        ranked = rank_within(data.withColumn("_h", h), [f"label_{label}"], ["_h", *K], "_r")
+        return packed(ranked.withColumn("fold", F.pmod(F.col("_r"), F.lit(k)).cast("int")).drop("_h", "_r"))
+
+    folded = dict(zip(labels, at_once(with_folds, labels), strict=True))
+
+    def held_out(case: tuple[str, int]) -> DataFrame:
+        label, f = case
+        pre, model = fit_logistic(folded[label].filter(F.col("fold") != f), f"label_{label}")
+        test = pre.apply(folded[label].filter(F.col("fold") == f))
+        return model.transform(VectorAssembler(inputCols=list(EARLY_FEATURES), outputCol="features").transform(test)).select(
+            F.lit(label).alias("label"), F.lit(f).alias("fold"), vector_to_array("probability")[1].alias("score"),
+            F.col(f"label_{label}").alias("y"))
+
+    scores = at_once(held_out, [(label, f) for label in labels for f in range(k)])
+    per_fold = rank_quality(reduce(DataFrame.unionByName, scores), ["label", "fold"], "score", "y").collect() if scores else []
     rows = []
     for label in labels:
-        target = f"label_{label}"
-        h = F.xxhash64(F.lit(seed), F.lit(label), *K)
-        ranked = rank_within(data.withColumn("_h", h), [target], ["_h", *K], "_r")
-        folded = ranked.withColumn("fold", F.pmod(F.col("_r"), F.lit(k)).cast("int")).drop("_h", "_r").persist()
-        scores = []
-        for f in range(k):
-            train = folded.filter(F.col("fold") != f)
-            test = folded.filter(F.col("fold") == f)
-            pre, model = fit_logistic(train, target)
-            scored = model.transform(
-                VectorAssembler(inputCols=list(EARLY_FEATURES), outputCol="features").transform(pre.apply(test))
-            ).select(F.lit(f).alias("fold"), vector_to_array("probability")[1].alias("score"),
-                     F.col(target).alias("y"))
-            scores.append(scored)
-        all_scores = scores[0]
-        for s in scores[1:]:
-            all_scores = all_scores.unionByName(s)
-        per_fold = rank_quality(all_scores, ["fold"], "score", "y").collect()
-        aucs = [r["roc_auc"] for r in per_fold]
-        aps = [r["average_precision"] for r in per_fold]
-        base = data.agg(F.avg(target)).first()[0]
-        folded.unpersist()
+        aucs = [r["roc_auc"] for r in per_fold if r["label"] == label]
+        aps = [r["average_precision"] for r in per_fold if r["label"] == label]
+        folded[label].unpersist()
         if not aucs:
             continue
+        base = data.agg(F.avg(f"label_{label}")).first()[0]
         m_auc, m_ap = sum(aucs) / len(aucs), sum(aps) / len(aps)
         s_auc = math.sqrt(sum((a - m_auc) ** 2 for a in aucs) / len(aucs))
         s_ap = math.sqrt(sum((a - m_ap) ** 2 for a in aps) / len(aps))
