@@ -32,6 +32,8 @@ from trackfold.sources.runs import with_run_key
 
 K = ["scenario", "run_id"]
 SOURCES = ("poses", "bag_messages", "run_files")
+# A batch takes all files that have arrived, up to this size: every batch computes its runs anew, however few their new rows.
+BATCH_BYTES = 2 << 30
 METRICS_SCHEMA = T.StructType(
     [T.StructField("scenario", T.StringType()), T.StructField("run_id", T.IntegerType())]
     + [T.StructField(c, T.DoubleType()) for c in METRIC_COLUMNS]
@@ -121,7 +123,7 @@ class IncrementalRunMetrics:
     def _stream(self) -> DataFrame:
         parts = []
         for source in SOURCES:
-            s = self.spark.readStream.schema(self.schemas[source]).option("maxFilesPerTrigger", 1).parquet(
+            s = self.spark.readStream.schema(self.schemas[source]).option("maxBytesPerTrigger", BATCH_BYTES).parquet(
                 self.landing[source])
             parts.append(_payload_stream(s, source, self.settings.root))
         return reduce(DataFrame.unionByName, parts)
