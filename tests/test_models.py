@@ -164,3 +164,15 @@ def test_early_models_find_the_signal(spark):
     fitted = early_models.coefficient_table(spark, early_models.fit_early_models(table, ("stuck",)))
     first = {r["feature"]: r["sign"] for r in early_models.rank_coefficients(fitted).filter("label_rank <= 2").collect()}
     assert first == {"early_max_pos_error": "+", "early_path_length": "-"}
+
+
+def test_early_models_of_all_labels_and_folds_share_their_jobs(spark):
+    """80 made-up runs with four labels: the 20 fits must not each read the runs again for every step."""
+    draw = random.Random(3)
+    labels = ("stuck", "oscillation", "goal_failure", "no_initiation")
+    rows = [(f"s{i}", i, *[int(draw.random() < 0.4) for _ in labels], *[draw.gauss(0, 1) for _ in EARLY_FEATURES]) for i in range(80)]
+    table = spark.createDataFrame(rows, "scenario string, run_id int, " + ", ".join(
+        [f"label_{n} int" for n in labels] + [f"{n} double" for n in EARLY_FEATURES]))
+    before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+    assert early_models.evaluate_early_models(table, labels).count() == 4
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before < 80
