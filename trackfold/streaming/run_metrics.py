@@ -3,7 +3,7 @@
 Design:
 
 * The three raw streams (``poses``, ``bag_messages``, ``run_files``) are unioned into
-  one stream of ``(source, scenario, payload)`` rows, so one micro-batch sees every
+  one stream of ``(source, scenario, run_id, payload)`` rows, so one micro-batch sees every
   arrival and one writer owns the metrics table.
 * Each micro-batch first lands its rows in a raw store partitioned by table, scenario
   and batch id.  Landing overwrites exactly that batch's folders, so a batch replayed
@@ -97,6 +97,7 @@ def _payload_stream(stream: DataFrame, source: str, root: str) -> DataFrame:
     return keyed.select(
         F.lit(source).alias("source"),
         F.coalesce(F.col("scenario"), F.lit("")).alias("scenario"),
+        "run_id",
         F.to_json(F.struct(*[F.col(c) for c in stream.columns])).alias("payload"),
     )
 
@@ -149,15 +150,15 @@ class IncrementalRunMetrics:
                                      StructField("batch", LongType())])
                 df = spark.read.schema(schema).parquet(self.raw_dir(source)).filter(F.col("scenario").isin(scenarios))
                 tables[source] = df.drop("scenario", "batch")
-            touched_paths = batch.select(F.get_json_object("payload", "$.path").alias("path")).distinct()
-            touched = with_run_key(touched_paths, self.settings.root).filter(
-                F.col("scenario").isNotNull() & F.col("run_id").isNotNull()).select(*K).distinct()
+            # Kept, as every table of the touched runs is narrowed by it.
+            touched = batch.filter((F.col("scenario") != "") & F.col("run_id").isNotNull()).select(*K).distinct().persist()
             fleet = recompute(spark, tables, touched, self.settings)
             merged = merge_runs(latest_snapshot(spark, self.metrics_dir, before=batch_id), touched,
                                 fleet.run_metrics).persist()
             commit_snapshot(spark, merged, self.metrics_dir, batch_id)
             merged.unpersist()
             fleet.release()
+            touched.unpersist()
         batch.unpersist()
 
     def start(self, available_now: bool = True):
