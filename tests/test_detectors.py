@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from trackfold.operators import detect
+from trackfold.operators import detect, early
 from trackfold.plans.fleet import Fleet
 from trackfold.sources.localizer import clean_covariances
 
@@ -71,3 +72,25 @@ def test_run_metrics_ignore_translation_and_partitioning(spark, data_root):
             "mean_linear_velocity", "duration", "mean_amcl_uncertainty"]
     assert rows_of(base.select(*cols).collect(), 5) == rows_of(shifted.select(*cols).collect(), 5)
     assert base.count() > 0
+
+
+def test_early_uncertainty_reads_each_covariance_once(spark):
+    """Mean and median take the one number they need from a pinned table, so covariance texts are parsed once."""
+    window = spark.createDataFrame([("a", 1, 0.0), ("a", 1, 10.0), ("b", 1, 0.0), ("b", 1, 1.0)], "scenario string, run_id int, t double")
+    # made-up covariance texts; the last is broken and counts as the default matrix
+    texts = [" ".join(str(v) if i in (0, 7) else "0" for i in range(36)) for v in (0.5, 2.0, 4.5)] + ["broken"]
+    rows = [("a", 1, i, float(i), text) for i, text in enumerate(texts)]
+    beliefs = clean_covariances(
+        spark.createDataFrame(rows, "scenario string, run_id int, seq long, t double, cov_text string"), keep=("t",))
+    pinned = []
+
+    def pin(df):
+        pinned.append(df.persist())
+        return pinned[-1]
+
+    out = early.early_uncertainty(window, beliefs, pin=pin)
+    got = {r["scenario"]: r for r in out.collect()}
+    assert got["a"]["early_amcl_median"] == pytest.approx((1.0 + 2.0) / 2)
+    assert got["a"]["early_amcl_max"] == pytest.approx(3.0)
+    assert got["b"]["early_amcl_mean"] is None
+    assert len(pinned) == 1 and pinned[0].columns == ["scenario", "run_id", "u"]
