@@ -10,7 +10,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trackfold.functions.sequences import SEG, WHOLE, by_run, run_totals, segment, with_neighbours, with_running
+from trackfold.functions.sequences import (
+    SEG,
+    WHOLE,
+    by_run,
+    in_steps,
+    parts_by_run,
+    run_totals,
+    segment,
+    together,
+    with_neighbours,
+    with_running,
+)
 from trackfold.functions.stats import exact_median
 
 K = ["scenario", "run_id"]
@@ -135,3 +146,22 @@ def test_only_large_runs_are_cut(spark, series):
     assert len(merged) == len(series) and (merged["rn"] == merged["rn_got"]).all()
     assert np.array_equal(merged["prev2_v"], merged["prev2_v_got"].astype(float), equal_nan=True)
     assert (merged["n"] == merged.groupby(K)["t"].transform("size")).all()
+
+
+def test_steps_over_large_runs_read_each_step_once(spark, series):
+    """Steps that each join segments with their summaries don't repeat the steps before them."""
+    sdf = spark.createDataFrame(series.astype({"run_id": "int32"})).withColumn("v", F.when(~F.isnan("v"), F.col("v")))
+    sizes = sdf.groupBy(*K).agg(F.count("t").alias("n"))
+
+    def step(i):
+        return lambda df: run_totals(with_neighbours(df, K, "t", ["v"], prefix=f"s{i}_"), K, {f"n{i}": ("count", F.lit(1))})
+
+    with many_segments(spark):
+        parts = in_steps(parts_by_run(sdf, K, ["t"], sizes, whole_rows=1000), K, [step(i) for i in range(4)])
+        # Whole runs only meet the list of large ones, to leave them out.
+        assert parts[0]._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+        assert [p.is_cached for p in parts] == [False, True]
+        got = together(parts).toPandas()
+    merged = _expected(series).merge(got, on=[*K, "t"], suffixes=("", "_got"))
+    assert len(merged) == len(series) and (merged["n3"] == merged.groupby(K)["t"].transform("size")).all()
+    assert np.array_equal(merged["prev1_v"], merged["s3_prev1_v"].astype(float), equal_nan=True)
