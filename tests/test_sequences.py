@@ -23,6 +23,7 @@ from trackfold.functions.sequences import (
     with_running,
 )
 from trackfold.functions.stats import exact_median
+from trackfold.sources.runs import log_sizes
 
 K = ["scenario", "run_id"]
 
@@ -165,3 +166,13 @@ def test_steps_over_large_runs_read_each_step_once(spark, series):
     merged = _expected(series).merge(got, on=[*K, "t"], suffixes=("", "_got"))
     assert len(merged) == len(series) and (merged["n3"] == merged.groupby(K)["t"].transform("size")).all()
     assert np.array_equal(merged["prev1_v"], merged["s3_prev1_v"].astype(float), equal_nan=True)
+
+
+def test_paths_are_matched_once_per_file(spark):
+    """Sizes of logs come from one look at each file's path, not at that of every row."""
+    rows = [(f"/data/r/hall/{run}/poses.csv", line) for run in ("1", "01", "2", "x", "99999999999") for line in range(3)]
+    log = spark.createDataFrame([*rows, ("/data/r/hall/1/other.csv", 0)], "path string, line long")
+    sizes = log_sizes(log, "/data/r", "poses.csv")
+    assert sorted(map(tuple, sizes.collect())) == [("hall", 1, 6), ("hall", 2, 3)]
+    plan = sizes._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "RLIKE" not in plan[plan.index("Aggregate [path"):]
