@@ -23,6 +23,7 @@ from trackfold.functions.sequences import (
     with_running,
 )
 from trackfold.functions.stats import exact_median
+from trackfold.plans.fleet import Fleet
 from trackfold.sources.runs import log_sizes
 
 K = ["scenario", "run_id"]
@@ -176,3 +177,12 @@ def test_paths_are_matched_once_per_file(spark):
     assert sorted(map(tuple, sizes.collect())) == [("hall", 1, 6), ("hall", 2, 3)]
     plan = sizes._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" in plan and "RLIKE" not in plan[plan.index("Aggregate [path"):]
+
+
+def test_whole_runs_are_dealt_over_all_tasks(spark):
+    """Work on whole runs keeps its number of tasks, however well the rows compress."""
+    poses = spark.createDataFrame([("/data/nav_runs/hall/1/poses.csv", line) for line in range(9)], "path string, line long")
+    rows = spark.range(9).selectExpr("concat('hall', id % 1) AS scenario", "int(1 + id % 1) AS run_id", "double(id) AS t", "-1 AS seg")
+    dealt = Fleet(spark, None, tables={"poses": poses}).per_run(rows, lambda df: with_running(df, K, ["t"], "n", "count", F.lit(1)))
+    assert dealt.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
+    assert sorted(r["n"] for r in dealt.collect()) == list(range(1, 10))
