@@ -6,6 +6,7 @@ import math
 import random
 
 from trackfold.operators import spatial
+from trackfold.plans.fleet import Fleet
 from trackfold.sources.floor_plans import floor_plan_edges, read_floor_plans
 
 K = ["scenario", "run_id"]
@@ -93,3 +94,25 @@ def test_floor_plan_validity_and_area(spark):
     assert got["tri"]["door_x1"] is None and got["tri"]["door_width"] == 0.0
     assert math.isclose(got["tri"]["area"], 4.5)
     assert math.isclose(got["1.01"]["door_width"], 1.0) and math.isclose(got["1.01"]["door_cy"], 2.5)
+
+
+def test_context_features_join_few_tables_in_one_stage(spark):
+    """The sort buffers of all joins between two staged tables lie in one task's memory."""
+    run = "/data/nav_runs/hall/1"
+    config = "test_scenario: {start_pose: {position: {y: 2.5}}, goal_poses: [{position: {x: 3.0, y: 2.5}}]}"
+    fleet = Fleet(spark, None, tables={
+        "run_files": spark.createDataFrame([(f"{run}/scenario.config", 70)], "path string, size_bytes long"),
+        "scenario_configs": spark.createDataFrame([(f"{run}/scenario.config", config)], "path string, text string"),
+        "floor_plans": _plans(spark),
+        "map_aliases": spark.createDataFrame([("m", "hall", 0)], "map_key string, scenario_pattern string, alias_order int"),
+    })
+    joins, stage = [], fleet._stage
+
+    def counted(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return stage(df)
+
+    fleet._stage = counted
+    row = fleet.scenario_features.first()
+    assert (row["goal_through_door"], row["has_static_obstacles"], row["in_corridor"]) == (True, False, False)
+    assert max(joins) <= 8, joins
