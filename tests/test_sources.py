@@ -50,6 +50,15 @@ def test_configs_defaults_and_failures(spark):
     assert (obs[2]["entity_name"], obs[2]["width"], obs[2]["height"], obs[2]["x"]) == ("unknown", 0.5, 2.0, 2.0)
 
 
+def test_configs_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    rows = [(f"{ROOT}/scn/{i}/scenario.config", MINIMAL) for i in range(40)]
+    spark.createDataFrame(rows, "path string, text string").coalesce(1).write.parquet(str(tmp_path / "configs"))
+    parsed = parse_configs(spark.read.parquet(str(tmp_path / "configs")), ROOT)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" in plan[plan.index("MapInPandas"):], plan
+    assert parsed.filter("parsed").count() == len(rows)
+
+
 def test_prediction_records_keep_nulls(spark, tmp_path):
     rows = [("scn", None, "scenario", ["stuck"], {"stuck": 0.7}, {"stuck": "IF a THEN stuck"}, {}, {}, None, 0.7)]
     df = spark.createDataFrame(rows, RECORD_SCHEMA)
